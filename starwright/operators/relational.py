@@ -35,12 +35,12 @@ def on_days(df: DataFrame, col: str, first, last) -> DataFrame:
 
 def present_in(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Rows whose key occurs in ``keys`` (an uncorrelated ``IN``)."""
-    return df.join(keys.select(key), key, "left_semi")
+    return df.join(keys.select(key), key, "left_semi").select(*df.columns)
 
 
 def missing_from(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Rows whose key does not occur in ``keys``."""
-    return df.join(keys.select(key).where(F.col(key).isNotNull()), key, "left_anti")
+    return df.join(keys.select(key).where(F.col(key).isNotNull()), key, "left_anti").select(*df.columns)
 
 
 def update_where_in(

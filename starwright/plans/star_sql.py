@@ -33,11 +33,11 @@ v AS (
 r AS (
   SELECT customer_number, version,
     min(snapshot_date) AS effective_date, max(snapshot_date) AS last_day,
-    any_value(last_name) AS customer_name,
-    arg_min(customer_street_address, snapshot_date) AS customer_street_address,
-    arg_min(customer_zip_code, snapshot_date) AS customer_zip_code,
-    arg_min(customer_city, snapshot_date) AS customer_city,
-    arg_min(customer_state, snapshot_date) AS customer_state
+    first(last_name) AS customer_name,
+    first(customer_street_address ORDER BY snapshot_date) AS customer_street_address,
+    first(customer_zip_code ORDER BY snapshot_date) AS customer_zip_code,
+    first(customer_city ORDER BY snapshot_date) AS customer_city,
+    first(customer_state ORDER BY snapshot_date) AS customer_state
   FROM v GROUP BY customer_number, version
 )
 SELECT CAST(row_number() OVER (ORDER BY r.effective_date, r.customer_number) AS BIGINT) AS customer_sk,
@@ -68,8 +68,8 @@ v AS (
 ),
 r AS (
   SELECT product_code, version, min(snapshot_date) AS effective_date, max(snapshot_date) AS last_day,
-    arg_min(product_name, snapshot_date) AS product_name,
-    arg_min(product_category, snapshot_date) AS product_category
+    first(product_name ORDER BY snapshot_date) AS product_name,
+    first(product_category ORDER BY snapshot_date) AS product_category
   FROM v GROUP BY product_code, version
 )
 SELECT CAST(row_number() OVER (ORDER BY r.effective_date, r.product_code) AS BIGINT) AS product_sk,

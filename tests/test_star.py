@@ -25,5 +25,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, tiny, job, sql):
-    assert_same_rows(job(spark, tiny), duck_rows(tiny, sql))
+def test_matches_reference_sql(spark, odd, job, sql):
+    assert_same_rows(job(spark, odd), duck_rows(odd, sql))
