@@ -13,6 +13,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..session import new_path
 
@@ -51,7 +52,12 @@ def create_partitioned_table(
         f"CREATE TABLE IF NOT EXISTS {table} ({schema_ddl}) USING {fmt} "
         f"PARTITIONED BY ({_ident(partition_col)}) LOCATION '{location}'"
     )
-    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    try:
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    except Exception as exc:
+        # a new table has no folder yet, so there is nothing to recover
+        if "does not exist" not in str(exc) and "FileNotFound" not in str(exc):
+            raise
 
 
 def replace_partitions(
@@ -73,27 +79,29 @@ def replace_partitions(
     out = df.select(*cols)
     if rebalance:
         out = out.repartition(F.col(partition_col))
+    wanted = set(days) if days is not None else set()
+    if wanted:
+        # the slice feeds both the write and the check for emptied days
+        out = out.persist()
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         out.write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    if days is not None:
-        wanted = {d for d in days}
         if wanted:
-            present = {
-                r[0]
-                for r in out.where(F.col(partition_col).isin(list(wanted))).select(partition_col).distinct().collect()
-            }
+            present = {r[0] for r in out.select(partition_col).distinct().collect()}
             for day in sorted(wanted - present):
                 remove_partition(spark, table, partition_col, day)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        if wanted:
+            out.unpersist()
 
 
 def remove_partition(spark: SparkSession, table: str, partition_col: str, day: dt.date) -> None:
     """Empty one day of a partitioned table and drop it from the catalog."""
-    data_cols = [c for c in spark.table(table).columns if c != partition_col]
-    empty = spark.table(table).select(*data_cols).where(F.lit(False))
+    fields = [f for f in spark.table(table).schema.fields if f.name != partition_col]
+    data_cols = [f.name for f in fields]
+    empty = spark.createDataFrame([], T.StructType(fields))
     view = f"_empty_{abs(hash((table, day))) % 10**9}"
     empty.createOrReplaceTempView(view)
     try:
