@@ -80,3 +80,14 @@ FROM g
 JOIN c ON c.k = CAST(floor(g.uc * (SELECT count(*) FROM c)) AS BIGINT) + 1
 JOIN p ON p.k = CAST(floor(g.up * (SELECT count(*) FROM p)) AS BIGINT) + 1
 """
+
+DAILY_LINE_TOTALS_SQL = """
+SELECT CAST(order_date AS DATE) AS order_day, count(*) AS lines, CAST(sum(order_amount) AS DECIMAL(28,2)) AS amount
+FROM (SELECT DISTINCT * FROM sales_order) GROUP BY 1
+"""
+
+# Products on at least 1% of all order lines.
+HEAVY_PRODUCTS_SQL = """
+SELECT product_code, CAST(count(*) AS DOUBLE) AS lines_est FROM sales_order GROUP BY product_code
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM sales_order)
+"""
