@@ -336,6 +336,7 @@ def dimension_history(
     day_col: str = "snapshot_date",
     validate: bool = True,
     key_kwargs: dict | None = None,
+    cache: list | None = None,
 ) -> DataFrame:
     """The dimension after loading the extracts of ``days`` in order, in one pass.
 
@@ -350,6 +351,10 @@ def dimension_history(
       are those of the key's last extract;
     * loads number their new rows in (load day, natural key) order, so the
       surrogate key is the row's position in that order.
+
+    With ``cache`` (a list), the distinct extract rows and the closed versions
+    are persisted so validation, counting and numbering share one pass; the
+    caller unpersists them once the result is written.
     """
     days = sorted(as_date(d) for d in days)
     if not days:
@@ -361,6 +366,9 @@ def dimension_history(
         .select(F.col(day_col).alias("_day"), *spec.extract_columns)
         .distinct()
     )
+    if cache is not None:
+        rows = rows.persist()
+        cache.append(rows)
     if validate:
         validate_extract(rows, spec, by=["_day"])
     nexts = {d: days[i + 1] if i + 1 < len(days) else None for i, d in enumerate(days)}
@@ -401,6 +409,9 @@ def dimension_history(
         F.col("_open._day").alias("effective_date"),
         F.coalesce(F.col("_next_day"), F.lit(OPEN_END)).alias("expiry_date"),
     )
+    if cache is not None:
+        closed = closed.persist()
+        cache.append(closed)
     keyed = row_sequence(closed, ["effective_date", key], name=spec.surrogate_key, **(key_kwargs or {}))
     types = {a: snapshots.schema[a].dataType for a in spec.attributes}
     return _dim_select(keyed, spec, types)

@@ -2,9 +2,10 @@
 
 Order lines are far more numerous than dimension rows, and a few keys can carry a
 large share of them (one customer may place a tenth of all lines). Lookups on
-such keys are split: lines of the hot keys join a broadcast copy of just those
-keys' dimension rows, whose size is counted first, and the remaining lines take
-the ordinary shuffle join. Nothing is broadcast whose size has not been bounded.
+such keys are salted: a hot key's lines spread over many join tasks, and only
+that key's few dimension rows are copied to each. Nothing is broadcast by hand
+except the calendar, whose size follows from its date range; Spark may still
+broadcast a small dimension on its own size estimate.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ from ..functions.dates import date_key
 
 HOT_SHARE = 0.01          # a key holding at least this share of lines is split off
 HOT_SAMPLE_ROWS = 200_000  # lines sampled to find hot keys
-HOT_DIM_ROWS = 2_000_000   # largest dimension slice that may be broadcast
 
 
 def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE, sample_rows: int = HOT_SAMPLE_ROWS, seed: int = 11) -> list:
@@ -44,35 +44,78 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE, sample_rows: int
     return [r[key] for r in rows]
 
 
+def hot_keys_by(df: DataFrame, keys: Sequence[str], share: float = HOT_SHARE, sample_rows: int = HOT_SAMPLE_ROWS, seed: int = 11) -> dict:
+    """Hot values of several key columns from one sampled pass.
+
+    Only the plan depends on the answer, never the result, so raw (not yet
+    deduplicated) rows serve; each key column yields at most ``1 / share``
+    values.
+    """
+    total = df.count()
+    if total == 0:
+        return {k: [] for k in keys}
+    fraction = min(1.0, sample_rows / total)
+    sampled = df.select(*keys)
+    if fraction < 1.0:
+        sampled = sampled.sample(False, fraction, seed)
+    n = max(1, int(total * fraction))
+    pairs = sampled.select(
+        F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.col(k).cast("string").alias("v")) for k in keys])).alias("p")
+    ).select("p.k", "p.v")
+    rows = (
+        pairs.where(F.col("v").isNotNull())
+        .groupBy("k", "v")
+        .count()
+        .where(F.col("count") >= F.lit(share * n))
+        .collect()
+    )
+    out = {k: [] for k in keys}
+    for r in rows:
+        out[r["k"]].append(r["v"])
+    types = {f.name: f.dataType for f in df.schema.fields}
+    for k in keys:
+        if out[k]:
+            cast = df.sparkSession.createDataFrame([(v,) for v in out[k]], "v string").select(F.col("v").cast(types[k]))
+            out[k] = [r[0] for r in cast.collect()]
+    return out
+
+
 def skew_aware_join(
     facts: DataFrame,
     dim: DataFrame,
     key: str,
     residual: Column | None = None,
     hot: Sequence | None = None,
-    dim_limit: int = HOT_DIM_ROWS,
+    salts: int | None = None,
 ) -> DataFrame:
-    """Inner join on ``key`` (plus a residual condition) that splits hot keys.
+    """Inner join on ``key`` (plus a residual condition) that spreads hot keys.
 
+    Rows of hot keys get a salt from a hash of the row, and only the hot keys'
+    dimension rows are copied once per salt (at most ``1 / HOT_SHARE`` keys, so
+    the copy is bounded); the join runs on ``(key, salt)`` in one pass over the
+    facts, and a hot key's rows spread over ``salts`` tasks instead of one.
     ``residual`` refers to columns by their plain names; the dimension's
     columns other than ``key`` must not clash with the facts' columns.
     """
-    on = [key]
-
-    def plain(left: DataFrame, right: DataFrame) -> DataFrame:
-        j = left.join(right, on, "inner")
-        return j.where(residual) if residual is not None else j
-
     if hot is None:
         hot = hot_keys(facts, key)
     if not hot:
-        return plain(facts, dim)
-    hot_dim = dim.where(F.col(key).isin(hot))
-    if hot_dim.count() > dim_limit:
-        return plain(facts, dim)
-    hot_part = plain(facts.where(F.col(key).isin(hot)), F.broadcast(hot_dim))
-    cold_part = plain(facts.where(~F.col(key).isin(hot) | F.col(key).isNull()), dim.where(~F.col(key).isin(hot)))
-    return cold_part.unionByName(hot_part)
+        j = facts.join(dim, [key], "inner")
+        return j.where(residual) if residual is not None else j
+    if salts is None:
+        salts = max(2, min(512, int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))))
+    is_hot = F.col(key).isin(list(hot))
+    salted_facts = facts.withColumn(
+        "_salt", F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(salts))).otherwise(F.lit(0))
+    )
+    salted_dim = dim.withColumn(
+        "_salt",
+        F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
+    )
+    j = salted_facts.join(salted_dim, [key, "_salt"], "inner")
+    if residual is not None:
+        j = j.where(residual)
+    return j.drop("_salt")
 
 
 def valid_at(time_col: str, effective: str = "effective_date", expiry: str = "expiry_date") -> Column:
@@ -128,15 +171,20 @@ def build_fact(
     dim_order: DataFrame,
     calendar: DataFrame | None = None,
     calendar_days: int | None = None,
+    hot: dict | None = None,
 ) -> DataFrame:
     """Sales fact rows: order, customer, product and date keys valid at order time.
 
     ``lines`` are distinct order lines. A line without a valid customer or
-    product version, or outside the calendar, produces no row.
+    product version, or outside the calendar, produces no row. ``hot`` maps
+    ``customer_number`` and ``product_code`` to their hot values (see
+    :func:`hot_keys_by`); it is estimated from ``lines`` when not given.
     """
     base = lines.select("order_number", "customer_number", "product_code", "order_date", "order_amount")
-    with_customer = asof_lookup(base, dim_customer, "customer_number", ["customer_sk"])
-    with_product = asof_lookup(with_customer, dim_product, "product_code", ["product_sk"])
+    if hot is None:
+        hot = hot_keys_by(base, ["customer_number", "product_code"])
+    with_customer = asof_lookup(base, dim_customer, "customer_number", ["customer_sk"], hot=hot.get("customer_number", []))
+    with_product = asof_lookup(with_customer, dim_product, "product_code", ["product_sk"], hot=hot.get("product_code", []))
     with_order = with_product.join(dim_order.select("order_number", "order_sk"), "order_number", "inner")
     if calendar is not None:
         dated = date_lookup(with_order, calendar, "order_date", ["date_sk"], calendar_days)

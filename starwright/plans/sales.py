@@ -22,7 +22,7 @@ from ..operators.dimensions import (
     order_dimension,
     validate_extract,
 )
-from ..operators.facts import build_fact
+from ..operators.facts import build_fact, hot_keys_by
 from ..schemas import CUSTOMER_ATTRS, ORDER_LINE_COLUMNS, PRODUCT_ATTRS
 from ..session import new_path
 from ..sources import tables
@@ -70,14 +70,23 @@ def customer_history(spark: SparkSession, source_dir: str, through=None) -> Data
     """Customer dimension after all extracts (through a day, if given), one pass, staged."""
     snaps = tables.customer_snapshots(spark, source_dir)
     days = [d for d in snapshot_days(snaps) if through is None or d <= through]
-    return stage(dimension_history(snaps, CUSTOMER, days), "dim-customer")
+    return _staged_history(snaps, CUSTOMER, days, "dim-customer")
 
 
 def product_history(spark: SparkSession, source_dir: str, through=None) -> DataFrame:
     """Product dimension after all extracts (through a day, if given), one pass, staged."""
     snaps = tables.product_snapshots(spark, source_dir)
     days = [d for d in snapshot_days(snaps) if through is None or d <= through]
-    return stage(dimension_history(snaps, PRODUCT, days), "dim-product")
+    return _staged_history(snaps, PRODUCT, days, "dim-product")
+
+
+def _staged_history(snaps: DataFrame, spec: DimSpec, days, purpose: str) -> DataFrame:
+    cache: list = []
+    try:
+        return stage(dimension_history(snaps, spec, days, cache=cache), purpose)
+    finally:
+        for frame in cache:
+            frame.unpersist()
 
 
 def first_load_state(spark: SparkSession, source_dir: str, spec: DimSpec, snaps: DataFrame):
@@ -96,11 +105,17 @@ def sales_calendar(spark: SparkSession):
     return date_dimension(spark), calendar_size()
 
 
+def line_hot_keys(spark: SparkSession, source_dir: str) -> dict:
+    """Customers and products holding a large share of the raw order lines."""
+    return hot_keys_by(tables.order_lines(spark, source_dir), ["customer_number", "product_code"])
+
+
 def star_fact(spark: SparkSession, source_dir: str, customers=None, products=None, orders=None) -> DataFrame:
     """Every distinct order line resolved against the final dimensions."""
     lines = distinct_lines(spark, source_dir)
+    hot = line_hot_keys(spark, source_dir)
     customers = customers if customers is not None else customer_history(spark, source_dir)
     products = products if products is not None else product_history(spark, source_dir)
     orders = orders if orders is not None else stage(order_dimension(lines), "dim-order")
     calendar, days = sales_calendar(spark)
-    return build_fact(lines, customers, products, orders, calendar, days)
+    return build_fact(lines, customers, products, orders, calendar, days, hot=hot)

@@ -35,7 +35,7 @@ from ..operators.dimensions import (
     extract_for_day,
     merge_dimension,
 )
-from ..operators.facts import build_fact, product_pairs
+from ..operators.facts import build_fact, hot_keys_by, product_pairs
 from ..schemas import COM_SALES_ORDER, FACT_SALES_ORDER, LOAD_CONTROL, OPEN_END, ORDER_LINE_COLUMNS, SALES_ORDER
 from ..sources.storage import create_partitioned_table, replace_partitions
 from .order_jobs import rebuild_days
@@ -164,10 +164,10 @@ class Warehouse:
 
     # ------------------------------------------------------------ loads
 
-    def _write_facts(self, lines: DataFrame, customers, products, orders, days) -> None:
+    def _write_facts(self, lines: DataFrame, customers, products, orders, days, hot: dict) -> None:
         calendar = date_dimension(self.spark)
         rebuilt = lines.where(days_filter(F.col("order_date"), days))
-        fact = build_fact(rebuilt, customers, products, orders, calendar, calendar_size())
+        fact = build_fact(rebuilt, customers, products, orders, calendar, calendar_size(), hot=hot)
         replace_partitions(fact, self.fact_table, "order_date", days)
         written = self.fact().where(F.col("order_date").isin(list(days)))
         replace_partitions(product_pairs(written), self.pairs_table, "order_date", days)
@@ -229,7 +229,8 @@ class Warehouse:
             o_path, added = self._write_state(extend_order_dimension(known, lines, start, end), "dim_order", run_id)
             orders = known.unionByName(added)
             days = sorted(r[0] for r in rebuild_days(staged_lines, load_date, start, end).collect())
-            self._write_facts(lines, customers, products, orders, days)
+            hot = hot_keys_by(staged_lines, ["customer_number", "product_code"])
+            self._write_facts(lines, customers, products, orders, days, hot)
         except Exception:
             self._log(run_id, load_date, start, end, "failed")
             raise
@@ -282,5 +283,6 @@ class Warehouse:
         )
         o_path, orders = self._write_state(orders_df, "dim_order", run_id)
         days = sorted(r[0] for r in lines.select(F.to_date("order_date")).distinct().collect())
-        self._write_facts(lines, customers, products, orders, days)
+        hot = hot_keys_by(staged_lines, ["customer_number", "product_code"])
+        self._write_facts(lines, customers, products, orders, days, hot)
         self._log(run_id, through, start, end, "succeeded", (c_path, p_path, o_path))
