@@ -89,7 +89,8 @@ def replace_partitions(
         out.write.insertInto(table, overwrite=True)
         if wanted:
             present = {r[0] for r in out.select(partition_col).distinct().collect()}
-            for day in sorted(wanted - present):
+            stale = (wanted - present) & existing_partitions(spark, table, partition_col)
+            for day in sorted(stale):
                 remove_partition(spark, table, partition_col, day)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
@@ -97,6 +98,17 @@ def replace_partitions(
             out.unpersist()
 
 
+def existing_partitions(spark: SparkSession, table: str, partition_col: str) -> set:
+    """Days the catalog lists for a table partitioned by one date column."""
+    days = set()
+    for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
+        for part in row[0].split("/"):
+            name, _, value = part.partition("=")
+            if name == partition_col and value and value != "__HIVE_DEFAULT_PARTITION__":
+                days.add(dt.date.fromisoformat(value))
+    return days
+
+
 def remove_partition(spark: SparkSession, table: str, partition_col: str, day: dt.date) -> None:
     """Empty one day of a partitioned table and drop it from the catalog."""
     fields = [f for f in spark.table(table).schema.fields if f.name != partition_col]
