@@ -194,14 +194,15 @@ def generated_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def distinct_customers_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimated distinct customers ordering per day (HyperLogLog++, 1% error).
+    """Estimated distinct customers ordering per day (HyperLogLog++, 0.5% standard error).
 
-    Each task keeps a fixed-size sketch per day, so the shuffle carries sketches,
-    not customer numbers.
+    Each task keeps a fixed-size sketch per day (about 48 KB at this precision),
+    so the shuffle carries sketches, not customer numbers; a 0.5% standard
+    error keeps every day far inside a 5% tolerance.
     """
     lines = tables.order_lines(spark, source_dir)
     return lines.groupBy(F.to_date("order_date").alias("order_day")).agg(
-        F.approx_count_distinct("customer_number", 0.01).cast("double").alias("customers_est")
+        F.approx_count_distinct("customer_number", 0.005).cast("double").alias("customers_est")
     )
 
 
