@@ -20,6 +20,7 @@ from ..functions.dates import date_key
 
 HOT_SHARE = 0.01          # a key holding at least this share of lines is split off
 HOT_SAMPLE_ROWS = 200_000  # lines sampled to find hot keys
+FACT_KEYS = ["customer_number", "product_code", "order_number"]  # join keys of the fact build
 
 
 def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE, sample_rows: int = HOT_SAMPLE_ROWS, seed: int = 11) -> list:
@@ -182,10 +183,12 @@ def build_fact(
     """
     base = lines.select("order_number", "customer_number", "product_code", "order_date", "order_amount")
     if hot is None:
-        hot = hot_keys_by(base, ["customer_number", "product_code"])
+        hot = hot_keys_by(base, FACT_KEYS)
     with_customer = asof_lookup(base, dim_customer, "customer_number", ["customer_sk"], hot=hot.get("customer_number", []))
     with_product = asof_lookup(with_customer, dim_product, "product_code", ["product_sk"], hot=hot.get("product_code", []))
-    with_order = with_product.join(dim_order.select("order_number", "order_sk"), "order_number", "inner")
+    with_order = skew_aware_join(
+        with_product, dim_order.select("order_number", "order_sk"), "order_number", hot=hot.get("order_number", [])
+    )
     if calendar is not None:
         dated = date_lookup(with_order, calendar, "order_date", ["date_sk"], calendar_days)
         day_key = F.col("date_sk").cast("int")
@@ -202,24 +205,24 @@ def build_fact(
     )
 
 
-def product_pairs(fact: DataFrame) -> DataFrame:
+def product_pairs(fact: DataFrame, hot: Sequence | None = None) -> DataFrame:
     """Each unordered pair of an order's fact rows with different products.
 
     Oriented so ``product_sk1 < product_sk2``; rows with the same product never
     pair. An aliased self equi-join on ``order_sk`` with a ``<`` residual, so no
-    pair is produced twice and nothing is counted.
+    pair is produced twice and nothing is counted. Orders with a large share
+    of rows are salted like any hot join key (``hot``, estimated when not
+    given): each row of the left side goes to one salt and the right side is
+    copied to all, so every pair still appears once.
     """
-    cols = ["order_sk", "product_sk", "order_amount", "order_date_sk", "customer_sk", "order_date"]
-    a = fact.select(*cols).alias("a")
-    b = fact.select("order_sk", "product_sk", "order_amount").alias("b")
-    j = a.join(b, (F.col("a.order_sk") == F.col("b.order_sk")) & (F.col("a.product_sk") < F.col("b.product_sk")))
-    return j.select(
-        F.col("a.order_date_sk").alias("date_sk"),
-        F.col("a.customer_sk").alias("customer_sk"),
-        F.col("a.order_sk").alias("order_sk"),
-        F.col("a.product_sk").alias("product_sk1"),
-        F.col("a.order_amount").alias("amount1"),
-        F.col("b.product_sk").alias("product_sk2"),
-        F.col("b.order_amount").alias("amount2"),
-        F.col("a.order_date").alias("order_date"),
+    a = fact.select(
+        "order_sk",
+        F.col("product_sk").alias("product_sk1"),
+        F.col("order_amount").alias("amount1"),
+        F.col("order_date_sk").alias("date_sk"),
+        "customer_sk",
+        "order_date",
     )
+    b = fact.select("order_sk", F.col("product_sk").alias("product_sk2"), F.col("order_amount").alias("amount2"))
+    j = skew_aware_join(a, b, "order_sk", F.col("product_sk1") < F.col("product_sk2"), hot=hot)
+    return j.select("date_sk", "customer_sk", "order_sk", "product_sk1", "amount1", "product_sk2", "amount2", "order_date")

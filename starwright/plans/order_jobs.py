@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import as_date, in_window, month_start, on_days, ts_literal
 from ..functions.draws import uniform
 from ..functions.keys import row_sequence
+from ..operators.facts import hot_keys_by, skew_aware_join
 from ..schemas import AMOUNT, ORDER_LINE_COLUMNS, TOTAL
 from ..sources import tables
 from . import sales
@@ -39,14 +40,15 @@ def pair_order_counts(lines: DataFrame) -> DataFrame:
     """For each pair of different products, the number of orders containing both.
 
     Each order is first reduced to its distinct products, then joined to itself
-    on the order with ``code_1 < code_2``; the pair counts combine partially
-    before the final shuffle on the pair.
+    on the order with ``code_1 < code_2`` (orders holding a large share of
+    lines are salted); the pair counts combine partially before the final
+    shuffle on the pair.
     """
     basket = lines.select("order_number", "product_code").distinct()
-    a, b = basket.alias("a"), basket.alias("b")
-    pairs = a.join(
-        b, (F.col("a.order_number") == F.col("b.order_number")) & (F.col("a.product_code") < F.col("b.product_code"))
-    ).select(F.col("a.product_code").alias("product_code_1"), F.col("b.product_code").alias("product_code_2"))
+    a = basket.select("order_number", F.col("product_code").alias("product_code_1"))
+    b = basket.select("order_number", F.col("product_code").alias("product_code_2"))
+    hot = hot_keys_by(lines, ["order_number"])["order_number"]
+    pairs = skew_aware_join(a, b, "order_number", F.col("product_code_1") < F.col("product_code_2"), hot=hot)
     return pairs.groupBy("product_code_1", "product_code_2").agg(F.count(F.lit(1)).alias("orders"))
 
 

@@ -22,7 +22,7 @@ from ..operators.dimensions import (
     order_dimension,
     validate_extract,
 )
-from ..operators.facts import build_fact, hot_keys_by
+from ..operators.facts import FACT_KEYS, build_fact, hot_keys_by
 from ..schemas import CUSTOMER_ATTRS, ORDER_LINE_COLUMNS, PRODUCT_ATTRS
 from ..session import new_path
 from ..sources import tables
@@ -106,8 +106,8 @@ def sales_calendar(spark: SparkSession):
 
 
 def line_hot_keys(spark: SparkSession, source_dir: str) -> dict:
-    """Customers and products holding a large share of the raw order lines."""
-    return hot_keys_by(tables.order_lines(spark, source_dir), ["customer_number", "product_code"])
+    """Customers, products and orders holding a large share of the raw order lines."""
+    return hot_keys_by(tables.order_lines(spark, source_dir), FACT_KEYS)
 
 
 def star_fact(spark: SparkSession, source_dir: str, customers=None, products=None, orders=None) -> DataFrame:

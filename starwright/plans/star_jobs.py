@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import date_key, month_name
 from ..functions.keys import assign_keys, max_key
 from ..operators import dimensions as dims
-from ..operators.facts import asof_lookup, date_lookup, product_pairs
+from ..operators.facts import asof_lookup, date_lookup, hot_keys_by, product_pairs
 from ..operators.relational import current_rows
 from ..schemas import ORDER_LINE_COLUMNS, TOTAL
 from ..sources import tables
@@ -113,7 +113,7 @@ def sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 def sales_product_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pairs of an order's fact rows with different products, with both amounts."""
     fact = stage(sales.star_fact(spark, source_dir), "fact")
-    return product_pairs(fact)
+    return product_pairs(fact, hot=hot_keys_by(fact, ["order_sk"])["order_sk"])
 
 
 def lines_with_customer_version(spark: SparkSession, source_dir: str) -> DataFrame:

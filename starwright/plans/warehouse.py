@@ -35,7 +35,7 @@ from ..operators.dimensions import (
     extract_for_day,
     merge_dimension,
 )
-from ..operators.facts import build_fact, hot_keys_by, product_pairs
+from ..operators.facts import FACT_KEYS, build_fact, hot_keys_by, product_pairs
 from ..schemas import COM_SALES_ORDER, FACT_SALES_ORDER, LOAD_CONTROL, OPEN_END, ORDER_LINE_COLUMNS, SALES_ORDER
 from ..sources.storage import create_partitioned_table, replace_partitions
 from .order_jobs import rebuild_days
@@ -170,7 +170,8 @@ class Warehouse:
         fact = build_fact(rebuilt, customers, products, orders, calendar, calendar_size(), hot=hot)
         replace_partitions(fact, self.fact_table, "order_date", days)
         written = self.fact().where(F.col("order_date").isin(list(days)))
-        replace_partitions(product_pairs(written), self.pairs_table, "order_date", days)
+        hot_orders = hot_keys_by(written, ["order_sk"])["order_sk"]
+        replace_partitions(product_pairs(written, hot=hot_orders), self.pairs_table, "order_date", days)
 
     def run_daily(
         self,
@@ -229,7 +230,7 @@ class Warehouse:
             o_path, added = self._write_state(extend_order_dimension(known, lines, start, end), "dim_order", run_id)
             orders = known.unionByName(added)
             days = sorted(r[0] for r in rebuild_days(staged_lines, load_date, start, end).collect())
-            hot = hot_keys_by(staged_lines, ["customer_number", "product_code"])
+            hot = hot_keys_by(staged_lines, FACT_KEYS)
             self._write_facts(lines, customers, products, orders, days, hot)
         except Exception:
             self._log(run_id, load_date, start, end, "failed")
@@ -271,9 +272,8 @@ class Warehouse:
             F.to_date(F.min("entry_date")).alias("_first_day"), F.to_date(F.min("order_date")).alias("effective_date")
         )
         # the window of an order is the first extract day on or after its first entry day
-        window_day = F.lit(None).cast("date")
-        for d in reversed(c_days):
-            window_day = F.when(F.col("_first_day") <= F.lit(d), F.lit(d)).otherwise(window_day)
+        extract_days = F.array(*[F.lit(d) for d in c_days]) if c_days else F.array().cast("array<date>")
+        window_day = F.array_min(F.filter(extract_days, lambda d: d >= F.col("_first_day")))
         windowed = firsts.select("order_number", "effective_date", window_day.alias("_window_day")).where(
             F.col("_window_day").isNotNull()
         )
@@ -283,6 +283,6 @@ class Warehouse:
         )
         o_path, orders = self._write_state(orders_df, "dim_order", run_id)
         days = sorted(r[0] for r in lines.select(F.to_date("order_date")).distinct().collect())
-        hot = hot_keys_by(staged_lines, ["customer_number", "product_code"])
+        hot = hot_keys_by(staged_lines, FACT_KEYS)
         self._write_facts(lines, customers, products, orders, days, hot)
         self._log(run_id, through, start, end, "succeeded", (c_path, p_path, o_path))

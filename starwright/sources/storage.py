@@ -71,14 +71,15 @@ def replace_partitions(
 
     Days listed in ``days`` that end up with no rows are removed as well, so a
     rebuilt day that lost all its rows does not keep stale ones. Rows are
-    rebalanced on the partition column first, so each day is written by few
-    tasks and does not scatter into many small files.
+    rebalanced on the partition column first (adaptive execution splits a
+    large day over several tasks and merges small ones), so days neither
+    scatter into many small files nor land whole in one task.
     """
     spark = df.sparkSession
     cols = [c for c in spark.table(table).columns]
     out = df.select(*cols)
     if rebalance:
-        out = out.repartition(F.col(partition_col))
+        out = out.hint("rebalance", partition_col)
     wanted = set(days) if days is not None else set()
     if wanted:
         # the slice feeds both the write and the check for emptied days
@@ -134,7 +135,7 @@ def write_partitions(df: DataFrame, path: str, partition_col: str, mode: str = "
     ``replace`` overwrites only the partitions present in ``df`` (dynamic
     partition overwrite); ``append`` adds files.
     """
-    writer = df.repartition(F.col(partition_col)).write.partitionBy(partition_col).format("parquet")
+    writer = df.hint("rebalance", partition_col).write.partitionBy(partition_col).format("parquet")
     if mode == "append":
         writer.mode("append").save(path)
     elif mode == "replace":

@@ -110,3 +110,24 @@ def test_bootstrap_lists_every_table(spark, tiny):
     assert listing["sales_order"].rows == lines
     assert listing["dim_date"].rows == 14611
     assert listing["fact_sales_order"].rows == 0
+
+
+def test_salted_pairs_equal_plain_pairs(spark, tiny):
+    from starwright.operators.facts import product_pairs
+
+    fact = sales.star_fact(spark, tiny)
+    orders = [r[0] for r in fact.groupBy("order_sk").count().orderBy(F.col("count").desc()).limit(3).collect()]
+    assert sorted(rows_of(product_pairs(fact, hot=orders))) == sorted(rows_of(product_pairs(fact, hot=[])))
+
+
+def test_reloading_an_extract_changes_nothing(spark, odd):
+    from starwright.operators.dimensions import extract_for_day, merge_dimension
+    from starwright.sources.storage import stage
+
+    snaps = spark.read.parquet(f"{odd}/customer_snapshot.parquet")
+    days = sales.snapshot_days(snaps)
+    state = sales.customer_history(spark, odd, through=days[3])
+    again = stage(merge_dimension(state, extract_for_day(snaps, sales.CUSTOMER, days[3]), sales.CUSTOMER, days[3]))
+    assert sorted(rows_of(again), key=repr) == sorted(rows_of(state), key=repr)
+    nxt = merge_dimension(state, extract_for_day(snaps, sales.CUSTOMER, days[4]), sales.CUSTOMER, days[4])
+    assert sorted(rows_of(nxt), key=repr) == sorted(rows_of(sales.customer_history(spark, odd, through=days[4])), key=repr)
