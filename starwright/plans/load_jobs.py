@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import as_date, midnight
 from ..session import new_path
 from ..sources import tables
+from ..operators.facts import FACT_KEYS, hot_keys_by
 from .sales import snapshot_days
 from .warehouse import Warehouse
 
@@ -29,8 +30,9 @@ def backfill(spark: SparkSession, source_dir: str) -> Warehouse:
     """Run the daily load for every extract day in order, from an empty warehouse."""
     customers, products, lines = _sources(spark, source_dir)
     wh = Warehouse.open(spark, new_path(spark, "warehouse"))
+    hot = hot_keys_by(lines, FACT_KEYS)
     for day in snapshot_days(customers):
-        wh.run_daily(customers, products, lines, day)
+        wh.run_daily(customers, products, lines, day, hot=hot)
     return wh
 
 
@@ -101,7 +103,8 @@ def resumed_loads(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse.open(spark, new_path(spark, "warehouse"))
     if after is not None:
         wh.seed_from_history(customers, products, lines, after, window_end=done["window_end"])
+    hot = hot_keys_by(lines, FACT_KEYS)
     for day, _, _ in plan:
-        wh.run_daily(customers, products, lines, day)
+        wh.run_daily(customers, products, lines, day, hot=hot)
     performed = wh.control().where((F.col("status") == "succeeded") & (~F.col("run_id").contains("-seed-")))
     return performed.select("load_date", "window_start", "window_end")

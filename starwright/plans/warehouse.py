@@ -46,6 +46,20 @@ class LoadError(RuntimeError):
     """A daily load was refused before it changed anything."""
 
 
+@dataclass(frozen=True)
+class LoadWindow:
+    """Entry-time window of one load: ``start <= entry_date < end``; no start means unbounded."""
+
+    start: dt.datetime | None
+    end: dt.datetime
+
+
+def load_window(load_date, previous: LoadWindow | None = None) -> LoadWindow:
+    """The window a load of ``load_date`` processes: from the previous end to the next midnight."""
+    end = midnight(as_date(load_date) + dt.timedelta(days=1))
+    return LoadWindow(previous.end if previous is not None else None, end)
+
+
 def _ddl(schema) -> str:
     return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
 
@@ -170,7 +184,11 @@ class Warehouse:
         fact = build_fact(rebuilt, customers, products, orders, calendar, calendar_size(), hot=hot)
         replace_partitions(fact, self.fact_table, "order_date", days)
         written = self.fact().where(F.col("order_date").isin(list(days)))
-        hot_orders = hot_keys_by(written, ["order_sk"])["order_sk"]
+        hot_orders = []
+        if hot.get("order_number"):
+            hot_orders = [
+                r[0] for r in orders.where(F.col("order_number").isin(hot["order_number"])).select("order_sk").collect()
+            ]
         replace_partitions(product_pairs(written, hot=hot_orders), self.pairs_table, "order_date", days)
 
     def run_daily(
@@ -180,6 +198,7 @@ class Warehouse:
         staged_lines: DataFrame,
         load_date,
         allow_empty: bool = False,
+        hot: dict | None = None,
     ) -> DataFrame:
         """One daily load; returns the fact rows of the days it rebuilt.
 
@@ -194,6 +213,9 @@ class Warehouse:
            from all distinct lines entered before the window end; replace those
            fact and pair partitions and drop rebuilt days left empty.
         5. Record the run as succeeded, last, so a failed run can be retried.
+
+        ``hot`` (see :func:`hot_keys_by`) may be passed by a caller running many
+        loads over the same staged lines; it only steers the join plan.
         """
         spark = self.spark
         load_date = as_date(load_date)
@@ -201,10 +223,10 @@ class Warehouse:
         if last is not None and load_date < last["load_date"]:
             raise LoadError(f"load day {load_date} is before the last completed load {last['load_date']}")
         if last is not None and load_date == last["load_date"]:
-            start, end = last["window_start"], last["window_end"]
+            window = LoadWindow(last["window_start"], last["window_end"])
         else:
-            start = last["window_end"] if last is not None else None
-            end = midnight(load_date + dt.timedelta(days=1))
+            window = load_window(load_date, LoadWindow(None, last["window_end"]) if last is not None else None)
+        start, end = window.start, window.end
         run_id = f"{load_date.isoformat()}-{uuid.uuid4().hex[:8]}"
         self._log(run_id, load_date, start, end, "started")
         try:
@@ -230,7 +252,8 @@ class Warehouse:
             o_path, added = self._write_state(extend_order_dimension(known, lines, start, end), "dim_order", run_id)
             orders = known.unionByName(added)
             days = sorted(r[0] for r in rebuild_days(staged_lines, load_date, start, end).collect())
-            hot = hot_keys_by(staged_lines, FACT_KEYS)
+            if hot is None:
+                hot = hot_keys_by(staged_lines, FACT_KEYS)
             self._write_facts(lines, customers, products, orders, days, hot)
         except Exception:
             self._log(run_id, load_date, start, end, "failed")

@@ -159,3 +159,18 @@ def write_bucketed(df: DataFrame, table: str, key: str, buckets: int, location:
         .saveAsTable(table)
     )
     return df.sparkSession.table(table)
+
+
+def seed(spark: SparkSession, rows: list, schema, key: str | None = None, existing: DataFrame | None = None) -> DataFrame:
+    """A few literal rows as a typed table; with ``key``, numbered like an auto-increment column.
+
+    ``rows`` leave out ``key``; new keys continue above the largest key in ``existing``.
+    """
+    from ..functions.keys import assign_keys
+
+    if key is None:
+        return spark.createDataFrame(rows, schema)
+    fields = [f for f in schema.fields if f.name != key]
+    df = spark.createDataFrame(rows, T.StructType(fields))
+    keyed = assign_keys(df, existing, key, [f.name for f in fields])
+    return keyed.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])

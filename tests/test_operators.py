@@ -131,3 +131,18 @@ def test_reloading_an_extract_changes_nothing(spark, odd):
     assert sorted(rows_of(again), key=repr) == sorted(rows_of(state), key=repr)
     nxt = merge_dimension(state, extract_for_day(snaps, sales.CUSTOMER, days[4]), sales.CUSTOMER, days[4])
     assert sorted(rows_of(nxt), key=repr) == sorted(rows_of(sales.customer_history(spark, odd, through=days[4])), key=repr)
+
+
+def test_load_window_and_seed(spark):
+    from starwright.plans.warehouse import LoadWindow, load_window
+    from starwright.schemas import PRODUCT
+    from starwright.sources.storage import seed
+
+    first = load_window("2024-01-01")
+    assert first == LoadWindow(None, dt.datetime(2024, 1, 2))
+    assert load_window(dt.date(2024, 1, 8), first) == LoadWindow(dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 9))
+    # Three product rows made up for the test; codes continue above an existing 7.
+    existing = spark.createDataFrame([(7, "x", "y")], PRODUCT)
+    got = seed(spark, [("hard disk", "storage"), ("lcd panel", "monitor"), ("floppy", "Storage")], PRODUCT,
+               key="product_code", existing=existing)
+    assert sorted(rows_of(got)) == [(8, "floppy", "Storage"), (9, "hard disk", "storage"), (10, "lcd panel", "monitor")]
