@@ -6,21 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..schemas import ORDER_LINE_COLUMNS
 from ..sources import feed, tables
+from ..sources.storage import stage
+
+
+def parsed_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every export line classified and typed, stored once in the staging area.
+
+    Later steps filter the stored columns, so the parse runs once per line
+    instead of being repeated inside each pushed-down filter.
+    """
+    return stage(feed.parse_lines(tables.order_feed(spark, source_dir)), "parsed-feed")
 
 
 def parsed_feed_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct good order lines parsed from the export files."""
-    return feed.good_records(feed.parse_lines(tables.order_feed(spark, source_dir)))
+    return feed.good_records(parsed_feed(spark, source_dir))
 
 
 def feed_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export lines that fail to parse, with the first failing check."""
-    return feed.rejects(feed.parse_lines(tables.order_feed(spark, source_dir)))
+    return feed.rejects(parsed_feed(spark, source_dir))
 
 
 def feed_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per export file: lines, headers, blanks, good lines, rejects, distinct good records."""
-    return feed.file_summary(feed.parse_lines(tables.order_feed(spark, source_dir)))
+    return feed.file_summary(parsed_feed(spark, source_dir))
 
 
 def staged_lines_with_feed(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -30,5 +40,5 @@ def staged_lines_with_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     yet are added, so a second merge adds nothing.
     """
     staged = tables.order_lines(spark, source_dir).select(*ORDER_LINE_COLUMNS).distinct()
-    records = feed.good_records(feed.parse_lines(tables.order_feed(spark, source_dir)))
+    records = feed.good_records(parsed_feed(spark, source_dir))
     return staged.unionByName(feed.new_lines(staged, records))

@@ -38,40 +38,48 @@ def _timestamp(text: Column) -> Column:
 
 
 def parse_lines(feed: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``kind`` (blank, header, good, rejected), ``reason`` and typed fields."""
+    """Add ``kind`` (blank, header, good, rejected), ``reason`` and typed fields.
+
+    Built as three narrow projections (split and trim, type, classify) so each
+    expression stays small enough for generated code.
+    """
     text = F.regexp_replace(F.col(line_col), "\r$", "")
-    fields = F.split(text, "\t", -1)
-    f = [F.trim(F.get(fields, i)) for i in range(6)]
-    n_fields = F.size(fields)
+    split = feed.select("*", text.alias("_text")).select("*", F.split(F.col("_text"), "\t", -1).alias("_fields"))
+    trimmed = split.select(
+        "*",
+        F.size("_fields").alias("_n"),
+        *[F.trim(F.get(F.col("_fields"), i)).alias(f"_f{i}") for i in range(6)],
+    )
+    f = [F.col(f"_f{i}") for i in range(6)]
+    typed = trimmed.select(
+        "*",
+        *[F.when(x.rlike(_DIGITS), x.try_cast("long")).alias(name) for x, name in zip(f[:3], ORDER_LINE_COLUMNS[:3])],
+        _timestamp(f[3]).alias("order_date"),
+        _timestamp(f[4]).alias("entry_date"),
+        F.when(f[5].rlike(_AMOUNT), f[5].try_cast(AMOUNT)).alias("order_amount"),
+    )
     any_null = F.lit(False)
     for x in f:
         any_null = any_null | F.coalesce((x == F.lit(NULL_TOKEN)) | (x == F.lit("")), F.lit(False))
-    ids = [F.when(x.rlike(_DIGITS), x.try_cast("long")) for x in f[:3]]
-    times = [_timestamp(x) for x in f[3:5]]
-    amount = F.when(f[5].rlike(_AMOUNT), f[5].try_cast(AMOUNT))
     reason = (
-        F.when(n_fields != 6, "fields")
+        F.when(F.col("_n") != 6, "fields")
         .when(any_null, "null")
-        .when(ids[0].isNull() | ids[1].isNull() | ids[2].isNull(), "number")
-        .when(times[0].isNull() | times[1].isNull(), "timestamp")
-        .when(amount.isNull(), "amount")
+        .when(F.col("order_number").isNull() | F.col("customer_number").isNull() | F.col("product_code").isNull(), "number")
+        .when(F.col("order_date").isNull() | F.col("entry_date").isNull(), "timestamp")
+        .when(F.col("order_amount").isNull(), "amount")
     )
     kind = (
-        F.when(F.trim(text) == "", "blank")
-        .when(F.trim(F.get(fields, 0)) == HEADER_FIRST_FIELD, "header")
+        F.when(F.trim(F.col("_text")) == "", "blank")
+        .when(F.col("_f0") == HEADER_FIRST_FIELD, "header")
         .when(reason.isNull(), "good")
         .otherwise("rejected")
     )
-    return feed.select(
-        "*",
-        kind.alias("kind"),
-        F.when(kind == "rejected", reason).alias("reason"),
-        ids[0].alias("order_number"),
-        ids[1].alias("customer_number"),
-        ids[2].alias("product_code"),
-        times[0].alias("order_date"),
-        times[1].alias("entry_date"),
-        amount.alias("order_amount"),
+    classified = typed.select("*", kind.alias("kind"), reason.alias("_reason"))
+    return classified.select(
+        *feed.columns,
+        "kind",
+        F.when(F.col("kind") == "rejected", F.col("_reason")).alias("reason"),
+        *ORDER_LINE_COLUMNS,
     )
 
 
