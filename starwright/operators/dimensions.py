@@ -226,6 +226,7 @@ def merge_dimension(
     key_kwargs: dict | None = None,
     cache: list | None = None,
     validate: bool = True,
+    allow_empty: bool = True,
 ) -> DataFrame:
     """Apply one day's extract to a dimension and return its next state.
 
@@ -241,7 +242,8 @@ def merge_dimension(
 
     ``extract`` must hold distinct rows. With ``validate`` the same pass counts
     null keys and keys with two different rows, and the load is refused
-    (:class:`ExtractError`) before anything is written.
+    (:class:`ExtractError`) before anything is written; so is an empty
+    extract unless ``allow_empty``, since it would expire every member.
     """
     key = spec.natural_key
     load_date = as_date(load_date)
@@ -306,7 +308,12 @@ def merge_dimension(
         F.count_if(F.col("_from_extract") & ~scd2_same).alias("_opened"),
         F.count_if(F.col("_from_extract") & F.col(key).isNull()).alias("_null_keys"),
         F.count_if(F.col("_from_extract") & F.col(key).isNotNull() & (F.col("_in_extract") > 1)).alias("_conflicts"),
+        F.count_if(F.col("_from_extract")).alias("_extract_rows"),
     ).first()
+    if not allow_empty and not stats["_extract_rows"]:
+        for frame in cache or []:
+            frame.unpersist()
+        raise ExtractError(f"{key}: extract of {load_date} is empty; loading it would expire every member")
     if validate and (stats["_null_keys"] or stats["_conflicts"]):
         for frame in cache or []:
             frame.unpersist()
@@ -472,7 +479,16 @@ def extend_order_dimension(
         F.min("entry_date").alias("_first_entry"), F.to_date(F.min("order_date")).alias("effective_date")
     )
     fresh = firsts.where(in_window(F.col("_first_entry"), start, end)).join(dim.select(key), key, "left_anti")
-    keyed = assign_keys(fresh, dim, sk, [key], **key_kwargs)
+    # one pass gives both the key base and the number of new orders
+    stats = (
+        fresh.select(F.lit(1).alias("_new"), F.lit(None).cast("long").alias("_sk"))
+        .unionByName(dim.select(F.lit(0).alias("_new"), F.col(sk).cast("long").alias("_sk")))
+        .agg(F.sum("_new").alias("n"), F.max("_sk").alias("base"))
+        .first()
+    )
+    keyed = row_sequence(
+        fresh, [key], name=sk, start=int(stats["base"] or 0) + 1, total=int(stats["n"] or 0), **key_kwargs
+    )
     return keyed.select(
         F.col(sk).cast("long"),
         F.col(key).cast("long"),

@@ -142,7 +142,10 @@ class Warehouse:
         return self._read_state(last["product_state"] if last else None, PRODUCT, snapshot_schema)
 
     def order_dimension(self) -> DataFrame:
-        paths = sorted({r["order_state"] for r in self.completed() if r["order_state"]})
+        return self._orders_of(self.completed())
+
+    def _orders_of(self, done: list) -> DataFrame:
+        paths = sorted({r["order_state"] for r in done if r["order_state"]})
         if not paths:
             return self.spark.createDataFrame(
                 [], "order_sk bigint, order_number bigint, version int, effective_date date, expiry_date date"
@@ -219,7 +222,8 @@ class Warehouse:
         """
         spark = self.spark
         load_date = as_date(load_date)
-        last = self.last_completed()
+        done = self.completed()
+        last = done[-1] if done else None
         if last is not None and load_date < last["load_date"]:
             raise LoadError(f"load day {load_date} is before the last completed load {last['load_date']}")
         if last is not None and load_date == last["load_date"]:
@@ -232,23 +236,17 @@ class Warehouse:
         try:
             c_extract = extract_for_day(customer_snapshots, CUSTOMER, load_date)
             p_extract = extract_for_day(product_snapshots, PRODUCT, load_date)
-            if not allow_empty:
-                for name, ext in (("customer", c_extract), ("product", p_extract)):
-                    if ext.limit(1).count() == 0:
-                        raise ExtractError(f"{name} extract of {load_date} is empty; it would expire every member")
             staged: list = []
-            c_state = merge_dimension(
-                self.customer_dimension(customer_snapshots.schema), c_extract, CUSTOMER, load_date, cache=staged
-            )
+            c_prev = self._read_state(last["customer_state"] if last else None, CUSTOMER, customer_snapshots.schema)
+            p_prev = self._read_state(last["product_state"] if last else None, PRODUCT, product_snapshots.schema)
+            c_state = merge_dimension(c_prev, c_extract, CUSTOMER, load_date, cache=staged, allow_empty=allow_empty)
             c_path, customers = self._write_state(c_state, "dim_customer", run_id)
-            p_state = merge_dimension(
-                self.product_dimension(product_snapshots.schema), p_extract, PRODUCT, load_date, cache=staged
-            )
+            p_state = merge_dimension(p_prev, p_extract, PRODUCT, load_date, cache=staged, allow_empty=allow_empty)
             p_path, products = self._write_state(p_state, "dim_product", run_id)
             for frame in staged:
                 frame.unpersist()
             lines = staged_lines.select(*ORDER_LINE_COLUMNS).where(F.col("entry_date") < ts_literal(end)).distinct()
-            known = self.order_dimension()
+            known = self._orders_of(done)
             o_path, added = self._write_state(extend_order_dimension(known, lines, start, end), "dim_order", run_id)
             orders = known.unionByName(added)
             days = sorted(r[0] for r in rebuild_days(staged_lines, load_date, start, end).collect())
