@@ -4,7 +4,10 @@ A plain ``row_number()`` over the whole table sorts every row in one task. Here
 rows are cut into ordered ranges whose bounds are fixed once as literals (from a
 bounded sample), each range is numbered in its own task, and the count of rows
 in earlier ranges is added. Because the ordering must be unique, the numbers do
-not depend on the sample, the range count or the input partitioning.
+not depend on the sample, the range count or the input partitioning. The range
+count is capped (8192 by default), so the sample brought to the driver and the
+bound literals stay bounded however large the table; past the cap, ranges just
+grow, and each is still an ordinary spillable sort in one task.
 """
 
 from __future__ import annotations
@@ -24,8 +27,13 @@ def _literal_struct(values: Sequence, types: Sequence) -> Column:
     )
 
 
+NESTED_LIMIT = 64  # up to this many bounds, a nested CASE; beyond, a binary search over an array
+
+
 def _range_expr(key: Column, bounds: list, types: list) -> Column:
     """Index of the range a row falls in: how many bounds are <= its key."""
+    if len(bounds) > NESTED_LIMIT:
+        return _array_search(key, bounds, types)
 
     def search(lo: int, hi: int) -> Column:
         # rows reaching here have bounds[lo-1] <= key < bounds[hi] (when they exist)
@@ -39,6 +47,25 @@ def _range_expr(key: Column, bounds: list, types: list) -> Column:
     return search(0, len(bounds))
 
 
+def _array_search(key: Column, bounds: list, types: list) -> Column:
+    """Binary search of ``key`` in a literal array of sorted bounds, in log2(n) + 1 steps."""
+    arr = F.array(*[_literal_struct(b, types) for b in bounds])
+    steps = math.ceil(math.log2(len(bounds) + 1)) + 1
+    init = F.struct(F.lit(0).alias("lo"), F.lit(len(bounds)).alias("hi"))
+
+    def step(acc: Column, _: Column) -> Column:
+        lo, hi = acc["lo"], acc["hi"]
+        mid = F.floor((lo + hi) / 2).cast("int")
+        active = lo < hi
+        above = key >= F.element_at(arr, mid + 1)
+        return F.struct(
+            F.when(active & above, mid + 1).otherwise(lo).alias("lo"),
+            F.when(active & ~above, mid).otherwise(hi).alias("hi"),
+        )
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), init, step)["lo"]
+
+
 def row_sequence(
     df: DataFrame,
     order_by: Sequence[str],
@@ -46,6 +73,8 @@ def row_sequence(
     start: int = 1,
     rows_per_range: int = 1_000_000,
     samples_per_range: int = 32,
+    max_ranges: int = 8192,
+    max_samples: int = 200_000,
     seed: int = 7,
     total: int | None = None,
 ) -> DataFrame:
@@ -60,7 +89,7 @@ def row_sequence(
     order_by = list(order_by)
     if total is None:
         total = df.count()
-    n_ranges = max(1, math.ceil(total / rows_per_range))
+    n_ranges = min(max_ranges, max(1, math.ceil(total / rows_per_range)))
     key = F.struct(*[F.col(c).alias(f"c{i}") for i, c in enumerate(order_by)])
     ordering = [F.col(c).asc_nulls_first() for c in order_by]
     if n_ranges == 1:
@@ -68,7 +97,8 @@ def row_sequence(
         return df.withColumn(name, (F.row_number().over(window) + F.lit(start - 1)).cast("long"))
     else:
         types = [df.schema[c].dataType for c in order_by]
-        fraction = min(1.0, n_ranges * samples_per_range / total)
+        per_range = max(2, min(samples_per_range, max_samples // n_ranges))
+        fraction = min(1.0, n_ranges * per_range / total)
         sample = (
             df.select(*order_by).sample(False, fraction, seed).orderBy(*order_by).collect()
         )

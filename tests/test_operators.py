@@ -14,10 +14,10 @@ from tests.conftest import rows_of
 ORDER = ["order_number", "product_code", "entry_date", "order_amount", "customer_number", "order_date"]
 
 
-@pytest.mark.parametrize("rows_per_range", [50, 997, 10**6])
+@pytest.mark.parametrize("rows_per_range", [50, 997, 5000, 10**6])
 def test_row_sequence_does_not_depend_on_ranges(spark, odd, rows_per_range):
     lines = sales.distinct_lines(spark, odd).repartition(13)
-    got = row_sequence(lines, ORDER, name="seq", rows_per_range=rows_per_range, samples_per_range=4)
+    got = row_sequence(lines, ORDER, name="seq", rows_per_range=rows_per_range, samples_per_range=4, max_ranges=700)
     want = lines.withColumn("seq", F.row_number().over(Window.orderBy(*ORDER)).cast("long"))
     assert sorted(rows_of(got)) == sorted(rows_of(want))
 
