@@ -88,14 +88,8 @@ def resume_plan(runs: DataFrame, extract_days: list[dt.date]):
     return after, done, plan
 
 
-def resumed_loads(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Restart the daily loads after a stop and report the loads the restart ran.
-
-    The restart point is the latest load day with a succeeded run in the run
-    log; failed or unfinished runs are redone. The warehouse as those loads
-    left it is rebuilt in one pass, then each remaining extract day runs as a
-    daily load and is logged with its status.
-    """
+def resume(spark: SparkSession, source_dir: str) -> Warehouse:
+    """Rebuild the state the run log says was reached, then run the remaining days."""
     customers, products, lines = _sources(spark, source_dir)
     runs = tables.load_runs(spark, source_dir)
     days = snapshot_days(customers)
@@ -106,5 +100,17 @@ def resumed_loads(spark: SparkSession, source_dir: str) -> DataFrame:
     hot = hot_keys_by(lines, FACT_KEYS)
     for day, _, _ in plan:
         wh.run_daily(customers, products, lines, day, hot=hot)
+    return wh
+
+
+def resumed_loads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Restart the daily loads after a stop and report the loads the restart ran.
+
+    The restart point is the latest load day with a succeeded run in the run
+    log; failed or unfinished runs are redone. The warehouse as those loads
+    left it is rebuilt in one pass, then each remaining extract day runs as a
+    daily load and is logged with its status.
+    """
+    wh = resume(spark, source_dir)
     performed = wh.control().where((F.col("status") == "succeeded") & (~F.col("run_id").contains("-seed-")))
     return performed.select("load_date", "window_start", "window_end")

@@ -85,3 +85,28 @@ def test_rewriting_days_touches_only_them(spark):
     replace_partitions(spark.createDataFrame([(1, d[0]), (2, d[1]), (3, d[2])], ddl), table, "order_date")
     replace_partitions(spark.createDataFrame([(20, d[1])], ddl), table, "order_date", [d[1], d[2]])
     assert sorted(rows_of(spark.table(table))) == [(1, d[0]), (20, d[1])]
+
+
+def test_snapshot_import_replaces_and_refuses_conflicts(spark):
+    # Customer rows made up for the test; key 2 has two different rows in the second copy.
+    ddl = "customer_number bigint, customer_name string"
+    target = new_path(spark, "staging-test")
+    first = imports.ingest_snapshot(spark.createDataFrame([(1, "a"), (2, "b"), (2, "b")], ddl), target, "customer_number")
+    assert sorted(rows_of(first)) == [(1, "a"), (2, "b")]
+    again = imports.ingest_snapshot(spark.createDataFrame([(3, "c")], ddl), target, "customer_number")
+    assert rows_of(again) == [(3, "c")]
+    with pytest.raises(imports.ImportRefused):
+        imports.ingest_snapshot(spark.createDataFrame([(2, "b"), (2, "B")], ddl), target, "customer_number")
+    assert rows_of(spark.read.parquet(target)) == [(3, "c")]
+
+
+def test_bucketed_table_is_orc_with_eight_buckets(spark, tiny):
+    df = storage_jobs.bucketed_customer_dimension(spark, tiny)
+    table = [t for t in spark.catalog.listTables() if t.name.startswith("dim_customer_orc")][-1].name
+    info = {r[0].strip(): (r[1] or "").strip() for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    assert info["Provider"].lower() == "orc"
+    assert info["Num Buckets"] == "8"
+    assert "customer_sk" in info["Bucket Columns"]
+    from starwright.plans import sales
+
+    assert sorted(rows_of(df), key=repr) == sorted(rows_of(sales.customer_history(spark, tiny)), key=repr)

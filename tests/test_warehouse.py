@@ -175,3 +175,11 @@ BACKFILL_CASES = [
 @pytest.mark.parametrize("job,sql", BACKFILL_CASES, ids=[c[0].__name__ for c in BACKFILL_CASES])
 def test_load_series_matches_reference_sql(spark, tiny, job, sql):
     assert_same_rows(job(spark, tiny), duck_rows(tiny, sql))
+
+
+def test_resumed_warehouse_equals_uninterrupted(spark, tiny):
+    wh = load_jobs.resume(spark, tiny)
+    assert_same_rows(wh.fact(), duck_rows(tiny, load_sql.BACKFILLED_FACT_SQL))
+    assert_same_rows(wh.pairs(), duck_rows(tiny, load_sql.BACKFILLED_PAIRS_SQL))
+    statuses = [r.status for r in wh.control().collect()]
+    assert statuses.count("started") == statuses.count("succeeded")
