@@ -88,35 +88,40 @@ def skew_aware_join(
     residual: Column | None = None,
     hot: Sequence | None = None,
     salts: int | None = None,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner join on ``key`` (plus a residual condition) that spreads hot keys.
+    """Inner or left join on ``key`` (plus a residual condition) that spreads hot keys.
 
     Rows of hot keys get a salt from a hash of the row, and only the hot keys'
     dimension rows are copied once per salt (at most ``1 / HOT_SHARE`` keys, so
     the copy is bounded); the join runs on ``(key, salt)`` in one pass over the
     facts, and a hot key's rows spread over ``salts`` tasks instead of one.
-    ``residual`` refers to columns by their plain names; the dimension's
-    columns other than ``key`` must not clash with the facts' columns.
+    The residual is part of the join condition, so a left join keeps fact rows
+    it does not match. ``residual`` refers to columns by their plain names; the
+    dimension's columns other than ``key`` must not clash with the facts'.
     """
+    if how not in ("inner", "left"):
+        raise ValueError(how)
     if hot is None:
         hot = hot_keys(facts, key)
-    if not hot:
-        j = facts.join(dim, [key], "inner")
-        return j.where(residual) if residual is not None else j
-    if salts is None:
-        salts = max(2, min(512, int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))))
-    is_hot = F.col(key).isin(list(hot))
-    salted_facts = facts.withColumn(
-        "_salt", F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(salts))).otherwise(F.lit(0))
-    )
-    salted_dim = dim.withColumn(
-        "_salt",
-        F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
-    )
-    j = salted_facts.join(salted_dim, [key, "_salt"], "inner")
+    f, d = facts.alias("_f"), dim.alias("_d")
+    if hot:
+        if salts is None:
+            salts = max(2, min(512, int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))))
+        is_hot = F.col(key).isin(list(hot))
+        f = facts.withColumn(
+            "_salt", F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(salts))).otherwise(F.lit(0))
+        ).alias("_f")
+        d = dim.withColumn(
+            "_salt", F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0))))
+        ).alias("_d")
+    cond = F.col(f"_f.{key}") == F.col(f"_d.{key}")
+    if hot:
+        cond = cond & (F.col("_f._salt") == F.col("_d._salt"))
     if residual is not None:
-        j = j.where(residual)
-    return j.drop("_salt")
+        cond = cond & residual
+    j = f.join(d, cond, how)
+    return j.select(*[F.col(f"_f.{c}") for c in facts.columns], *[F.col(f"_d.{c}") for c in dim.columns if c != key])
 
 
 def valid_at(time_col: str, effective: str = "effective_date", expiry: str = "expiry_date") -> Column:

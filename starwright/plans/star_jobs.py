@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import date_key, month_name
 from ..functions.keys import assign_keys, max_key
 from ..operators import dimensions as dims
-from ..operators.facts import asof_lookup, date_lookup, hot_keys_by, product_pairs
+from ..operators.facts import asof_lookup, date_lookup, hot_keys_by, product_pairs, skew_aware_join, valid_at
 from ..operators.relational import current_rows
 from ..schemas import ORDER_LINE_COLUMNS, TOTAL
 from ..sources import tables
@@ -140,25 +140,23 @@ def unmatched_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Two left joins with the validity range in the join condition flag whether
     any version matched; a line never multiplies because at most one version
-    of a key is valid at a time.
+    of a key is valid at a time. Hot customers and products are salted as in
+    the fact build.
     """
     lines = sales.distinct_lines(spark, source_dir)
+    hot = sales.line_hot_keys(spark, source_dir)
     customers = sales.customer_history(spark, source_dir).select(
         "customer_number", F.col("effective_date").alias("_ce"), F.col("expiry_date").alias("_cx")
     )
     products = sales.product_history(spark, source_dir).select(
         "product_code", F.col("effective_date").alias("_pe"), F.col("expiry_date").alias("_px")
     )
-    t = F.col("order_date")
-    c_ok = (F.col("_ce").cast("timestamp_ntz") <= t) & (t < F.col("_cx").cast("timestamp_ntz"))
-    p_ok = (F.col("_pe").cast("timestamp_ntz") <= t) & (t < F.col("_px").cast("timestamp_ntz"))
-    a = lines.alias("l")
-    with_c = a.join(customers.alias("c"), (F.col("l.customer_number") == F.col("c.customer_number")) & c_ok, "left").select(
-        "l.*", F.col("c._ce").isNotNull().alias("_has_customer")
-    )
-    with_p = with_c.alias("l").join(products.alias("p"), (F.col("l.product_code") == F.col("p.product_code")) & p_ok, "left").select(
-        "l.*", F.col("p._pe").isNotNull().alias("_has_product")
-    )
+    with_c = skew_aware_join(
+        lines, customers, "customer_number", valid_at("order_date", "_ce", "_cx"), hot=hot["customer_number"], how="left"
+    ).select(*ORDER_LINE_COLUMNS, F.col("_ce").isNotNull().alias("_has_customer"))
+    with_p = skew_aware_join(
+        with_c, products, "product_code", valid_at("order_date", "_pe", "_px"), hot=hot["product_code"], how="left"
+    ).select(*ORDER_LINE_COLUMNS, "_has_customer", F.col("_pe").isNotNull().alias("_has_product"))
     return with_p.where(~F.col("_has_customer") | ~F.col("_has_product")).select(
         *ORDER_LINE_COLUMNS, F.when(~F.col("_has_customer"), "customer").otherwise("product").alias("reason")
     )
