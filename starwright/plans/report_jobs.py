@@ -22,9 +22,8 @@ from .sales import CUSTOMER
 
 
 def _star(spark: SparkSession, source_dir: str):
-    customers = sales.customer_history(spark, source_dir)
-    products = sales.product_history(spark, source_dir)
-    fact = sales.star_fact(spark, source_dir, customers=customers, products=products)
+    customers, products, orders, hot = sales.star_inputs(spark, source_dir)
+    fact = sales.star_fact(spark, source_dir, customers=customers, products=products, orders=orders, hot=hot)
     return fact, customers, products
 
 

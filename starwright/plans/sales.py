@@ -7,6 +7,7 @@ operators underneath take column names and a :class:`DimSpec`.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,10 +111,28 @@ def line_hot_keys(spark: SparkSession, source_dir: str) -> dict:
     return hot_keys_by(tables.order_lines(spark, source_dir), FACT_KEYS)
 
 
-def star_fact(spark: SparkSession, source_dir: str, customers=None, products=None, orders=None) -> DataFrame:
+def star_inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame, dict]:
+    """Customer and product histories, the order dimension and the hot keys, staged.
+
+    The four are independent, so their Spark jobs are submitted from separate
+    threads and the scheduler runs them side by side.
+    """
+    lines = distinct_lines(spark, source_dir)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        c = pool.submit(customer_history, spark, source_dir)
+        p = pool.submit(product_history, spark, source_dir)
+        o = pool.submit(lambda: stage(order_dimension(lines), "dim-order"))
+        h = pool.submit(line_hot_keys, spark, source_dir)
+        return c.result(), p.result(), o.result(), h.result()
+
+
+def star_fact(spark: SparkSession, source_dir: str, customers=None, products=None, orders=None, hot=None) -> DataFrame:
     """Every distinct order line resolved against the final dimensions."""
     lines = distinct_lines(spark, source_dir)
-    hot = line_hot_keys(spark, source_dir)
+    if customers is None and products is None and orders is None:
+        customers, products, orders, hot = star_inputs(spark, source_dir)
+    elif hot is None:
+        hot = line_hot_keys(spark, source_dir)
     customers = customers if customers is not None else customer_history(spark, source_dir)
     products = products if products is not None else product_history(spark, source_dir)
     orders = orders if orders is not None else stage(order_dimension(lines), "dim-order")

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -239,19 +240,27 @@ class Warehouse:
             staged: list = []
             c_prev = self._read_state(last["customer_state"] if last else None, CUSTOMER, customer_snapshots.schema)
             p_prev = self._read_state(last["product_state"] if last else None, PRODUCT, product_snapshots.schema)
-            c_state = merge_dimension(c_prev, c_extract, CUSTOMER, load_date, cache=staged, allow_empty=allow_empty)
-            c_path, customers = self._write_state(c_state, "dim_customer", run_id)
-            p_state = merge_dimension(p_prev, p_extract, PRODUCT, load_date, cache=staged, allow_empty=allow_empty)
-            p_path, products = self._write_state(p_state, "dim_product", run_id)
-            for frame in staged:
-                frame.unpersist()
             lines = staged_lines.select(*ORDER_LINE_COLUMNS).where(F.col("entry_date") < ts_literal(end)).distinct()
             known = self._orders_of(done)
-            o_path, added = self._write_state(extend_order_dimension(known, lines, start, end), "dim_order", run_id)
+
+            def merge(prev, extract, spec, name):
+                state = merge_dimension(prev, extract, spec, load_date, cache=staged, allow_empty=allow_empty)
+                return self._write_state(state, name, run_id)
+
+            # the three dimensions do not depend on each other; their jobs run side by side
+            with ThreadPoolExecutor(max_workers=4) as pool:
+                c_job = pool.submit(merge, c_prev, c_extract, CUSTOMER, "dim_customer")
+                p_job = pool.submit(merge, p_prev, p_extract, PRODUCT, "dim_product")
+                o_job = pool.submit(
+                    lambda: self._write_state(extend_order_dimension(known, lines, start, end), "dim_order", run_id)
+                )
+                h_job = pool.submit(lambda: hot if hot is not None else hot_keys_by(staged_lines, FACT_KEYS))
+                (c_path, customers), (p_path, products), (o_path, added) = c_job.result(), p_job.result(), o_job.result()
+                hot = h_job.result()
+            for frame in staged:
+                frame.unpersist()
             orders = known.unionByName(added)
             days = sorted(r[0] for r in rebuild_days(staged_lines, load_date, start, end).collect())
-            if hot is None:
-                hot = hot_keys_by(staged_lines, FACT_KEYS)
             self._write_facts(lines, customers, products, orders, days, hot)
         except Exception:
             self._log(run_id, load_date, start, end, "failed")
@@ -286,9 +295,16 @@ class Warehouse:
         start = midnight(prior[-1] + dt.timedelta(days=1)) if prior else None
         run_id = f"{through.isoformat()}-seed-{uuid.uuid4().hex[:8]}"
         self._log(run_id, through, start, end, "started")
-        c_path, customers = self._write_state(dimension_history(customer_snapshots, CUSTOMER, c_days), "dim_customer", run_id)
-        p_path, products = self._write_state(dimension_history(product_snapshots, PRODUCT, p_days), "dim_product", run_id)
         lines = staged_lines.select(*ORDER_LINE_COLUMNS).where(F.col("entry_date") < ts_literal(end)).distinct()
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            c_job = pool.submit(
+                lambda: self._write_state(dimension_history(customer_snapshots, CUSTOMER, c_days), "dim_customer", run_id)
+            )
+            p_job = pool.submit(
+                lambda: self._write_state(dimension_history(product_snapshots, PRODUCT, p_days), "dim_product", run_id)
+            )
+            h_job = pool.submit(hot_keys_by, staged_lines, FACT_KEYS)
+            (c_path, customers), (p_path, products), hot = c_job.result(), p_job.result(), h_job.result()
         firsts = lines.groupBy("order_number").agg(
             F.to_date(F.min("entry_date")).alias("_first_day"), F.to_date(F.min("order_date")).alias("effective_date")
         )
@@ -304,6 +320,5 @@ class Warehouse:
         )
         o_path, orders = self._write_state(orders_df, "dim_order", run_id)
         days = sorted(r[0] for r in lines.select(F.to_date("order_date")).distinct().collect())
-        hot = hot_keys_by(staged_lines, FACT_KEYS)
         self._write_facts(lines, customers, products, orders, days, hot)
         self._log(run_id, through, start, end, "succeeded", (c_path, p_path, o_path))
