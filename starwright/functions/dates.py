@@ -23,10 +23,13 @@ def midnight(value) -> dt.datetime:
 
 
 def ts_literal(value) -> Column:
-    """A time-zone-free timestamp literal."""
+    """A time-zone-free timestamp literal.
+
+    Built from ISO text, so the session time zone never shifts it.
+    """
     if not isinstance(value, dt.datetime):
         value = midnight(value)
-    return F.lit(value).cast("timestamp_ntz")
+    return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def day_start(col: Column) -> Column:

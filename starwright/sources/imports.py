@@ -87,9 +87,9 @@ def ingest_increment(
         mark = existing
     newest = source.agg(F.max(check_col)).first()[0]
     col = F.col(check_col)
-    cond = col <= F.lit(newest).cast("timestamp_ntz") if newest is not None else F.lit(False)
+    cond = col <= ts_literal(newest) if newest is not None else F.lit(False)
     if mark is not None:
-        cond = cond & (col > F.lit(mark).cast("timestamp_ntz"))
+        cond = cond & (col > ts_literal(mark))
     rows = source.where(cond).distinct()
     rows.write.mode("append").parquet(target)
     new_mark = newest if newest is not None and (mark is None or newest > mark) else mark
@@ -97,7 +97,7 @@ def ingest_increment(
         save_mark(spark, mark_path, new_mark)
     appended = spark.read.parquet(target)
     if mark is not None:
-        appended = appended.where(F.col(check_col) > F.lit(mark).cast("timestamp_ntz"))
+        appended = appended.where(F.col(check_col) > ts_literal(mark))
     return appended, new_mark
 
 
