@@ -10,7 +10,6 @@ broadcast a small dimension on its own size estimate.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.compare import changed
 from ..functions.dates import month_start
 from ..operators.quality import dimension_checks
-from ..schemas import OPEN_END, TOTAL
+from ..schemas import TOTAL
 from ..sources import tables
 from ..sources.storage import stage
 from . import sales

@@ -17,7 +17,6 @@ from ..operators.dimensions import (
     DimSpec,
     dimension_history,
     extract_for_day,
-    load_series,
     merge_dimension,
     empty_dimension,
     order_dimension,

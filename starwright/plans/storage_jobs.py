@@ -8,8 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.dates import midnight
-from ..schemas import CUSTOMER, CUSTOMER_ATTRS, FACT_SALES_ORDER, ORDER_LINE_COLUMNS, PRODUCT, PRODUCT_ATTRS
+from ..schemas import CUSTOMER, FACT_SALES_ORDER, ORDER_LINE_COLUMNS, PRODUCT
 from ..session import new_path
 from ..sources import imports, tables, text
 from ..sources.storage import create_partitioned_table, replace_partitions, write_bucketed

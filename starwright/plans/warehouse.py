@@ -29,7 +29,6 @@ from ..functions.dates import as_date, midnight, ts_literal
 from ..functions.keys import row_sequence
 from ..operators.calendar import calendar_size, date_dimension
 from ..operators.dimensions import (
-    ExtractError,
     dimension_history,
     empty_dimension,
     extend_order_dimension,
