@@ -38,3 +38,22 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, odd, job, sql):
     assert_same_rows(job(spark, odd), duck_rows(odd, sql))
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (order_jobs.lines_in_load_window, order_sql.LINES_IN_LOAD_WINDOW_SQL),
+        (order_jobs.lines_placed_in_february, order_sql.LINES_PLACED_IN_FEBRUARY_SQL),
+        (order_jobs.days_to_rebuild, order_sql.DAYS_TO_REBUILD_SQL),
+        (order_jobs.late_order_lines, order_sql.LATE_LINES_SQL),
+    ],
+    ids=lambda x: getattr(x, "__name__", "sql"),
+)
+def test_results_do_not_depend_on_session_time_zone(spark, odd, job, sql):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert_same_rows(job(spark, odd), duck_rows(odd, sql))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
