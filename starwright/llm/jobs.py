@@ -7,7 +7,19 @@ from pyspark.sql import functions as F
 
 from ..sources.storage import stage
 from ..sources.tables import read_table
-from . import bpe, decontaminate, minhash, personal, quality
+from . import (
+    bpe,
+    chat,
+    decontaminate,
+    language,
+    likelihood,
+    minhash,
+    personal,
+    pieces,
+    quality,
+    toxicity,
+)
+from .common import fold
 
 
 def token_digests(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -84,3 +96,43 @@ def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(F.array_join(strict, ",").cast("binary"), 256).alias("base_sha256"),
         F.array_join(listed(F.col("spans")), ",").alias("spans"),
     )
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chance that each text is toxic, learned from the labels of four fifths of the documents."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    held_out = fold(F.col("doc_id"), 5) == 0
+    scorer = toxicity.fit(docs, read_table(spark, source_dir, "labels").where(~held_out))
+    return toxicity.score(docs, scorer).select(
+        "doc_id",
+        F.coalesce(held_out, F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def piece_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of greedy word pieces of every text."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    return pieces.count_pieces(docs, pieces.load_vocabulary())
+
+
+def speaker_perspectives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every conversation rendered once for each speaker, with the spans to learn from."""
+    return chat.perspectives(read_table(spark, source_dir, "conversations"))
+
+
+def text_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language of every text, learned from the labelled texts of two thirds of the documents."""
+    docs = read_table(spark, source_dir, "documents")
+    held_out = fold(F.col("doc_id"), 3) == 1
+    field = language.fit(docs.where(~held_out).select("lang", "text"))
+    found = language.identify(docs.select("doc_id", "text"), field)
+    return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def text_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pseudo-likelihood of every text under a network trained on all of them."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    tokens = likelihood.Tokens(likelihood.frequent_words(docs))
+    return likelihood.score(docs, tokens, likelihood.train(docs, tokens))

@@ -56,7 +56,8 @@ def shingles(text: str | None) -> np.ndarray:
     total = np.zeros(len(words) - width + 1, np.uint64)
     for k in range(width):
         total = total * np.uint64(0x9E3779B97F4A7C15) + words[k : len(words) - width + 1 + k]
-    return np.unique(mixed(total))
+    found = np.sort(mixed(total))
+    return found[np.append(True, found[1:] != found[:-1])]
 
 
 def minima(values: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
