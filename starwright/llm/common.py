@@ -31,7 +31,11 @@ def slices(texts: pa.Array, limit: int = SLICE_CHARS) -> Iterator[tuple[int, int
 
 
 def map_texts(
-    df: DataFrame, text: str, compute: Callable[[list], Sequence], fields: list[tuple[str, T.DataType]]
+    df: DataFrame,
+    text: str,
+    compute: Callable[[list], Sequence],
+    fields: list[tuple[str, T.DataType]],
+    limit: int = SLICE_CHARS,
 ) -> DataFrame:
     """Replace column ``text`` by the columns that ``compute`` makes of it, row by row.
 
@@ -50,7 +54,7 @@ def map_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.schema.get_field_index(text)
-            for start, stop in slices(batch.column(at)):
+            for start, stop in slices(batch.column(at), limit):
                 part = batch.slice(start, stop - start)
                 made = compute(part.column(at).to_pylist())
                 others = [part.column(i) for i in range(part.num_columns) if i != at]

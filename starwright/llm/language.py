@@ -23,6 +23,8 @@ BUCKET_BITS, ORDERS = 18, (2, 3, 4)
 BUCKETS = 2**BUCKET_BITS
 #: Labelled texts the model is fitted on, about, at most, and their greatest length in characters.
 FIT_DOCUMENTS, FIT_CHARS = 3_000, 4_000
+#: Characters handled at once; the passes over word positions serve all texts of a slice.
+SLICE_CHARS = 4_000_000
 UNKNOWN = "und"
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -65,8 +67,8 @@ class Field:
     def _sums(self, found: list[np.ndarray], starts: np.ndarray) -> np.ndarray:
         return np.add.reduceat(sum(self.weights[column] for column in found), starts, axis=0)
 
-    def marginals(self, emissions: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Chance of each label for each word, and expected moves; ``sizes`` has the words of each text."""
+    def marginals(self, emissions: np.ndarray, sizes: np.ndarray, learn: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """Chance of each label for each word, and (to learn) expected moves; ``sizes`` has the words of each text."""
         order = np.argsort(-sizes, kind="stable")
         first = (np.cumsum(sizes) - sizes)[order]
         sizes = sizes[order]
@@ -84,8 +86,9 @@ class Field:
             at = first[: active[t]] + t
             late = local[at] * back[at]
             new = late @ moves.T
-            scale = (ahead[at - 1] * new).sum(axis=1, keepdims=True)
-            expected += (ahead[at - 1] / scale).T @ late * moves
+            if learn:
+                scale = (ahead[at - 1] * new).sum(axis=1, keepdims=True)
+                expected += (ahead[at - 1] / scale).T @ late * moves
             back[at - 1] = new / new.sum(axis=1, keepdims=True)
         both = ahead * back
         return both / both.sum(axis=1, keepdims=True), expected
@@ -105,7 +108,7 @@ class Field:
         owner = np.repeat(np.arange(len(unique)), np.diff([*starts, len(found[0])]))
         for _ in range(rounds):
             emissions = self._sums(found, starts)
-            chance, expected = self.marginals(emissions[ids], sizes)
+            chance, expected = self.marginals(emissions[ids], sizes, learn=True)
             for k in range(kinds):
                 by_word = np.bincount(ids, target[:, k] - chance[:, k], len(unique))[owner]
                 slope = sum(np.bincount(column, by_word, BUCKETS) for column in found) / len(ids)
@@ -151,4 +154,4 @@ def identify(docs: DataFrame, field: Field, text: str = "text") -> DataFrame:
     """Replace ``text`` by ``lang_pred`` and ``score``, the share of words in that language."""
     shared = docs.sparkSession.sparkContext.broadcast(field)
     fields = [("lang_pred", T.StringType()), ("score", T.DoubleType())]
-    return map_texts(docs, text, lambda texts: shared.value.predict(texts), fields)
+    return map_texts(docs, text, lambda texts: shared.value.predict(texts), fields, SLICE_CHARS)

@@ -22,7 +22,9 @@ from ..sources.storage import stage
 from .common import map_texts, slices
 
 #: Words with a token of their own, and groups for the others; token 0 is the edge of a text.
-FREQUENT, GROUPS = 191, 64
+FREQUENT, GROUPS = 95, 32
+#: Words whose token a task remembers before it starts afresh.
+REMEMBERED = 500_000
 VOCABULARY = 1 + FREQUENT + GROUPS
 SIDE, WIDTH, HIDDEN = 2, 8, 32
 #: Every text is trained on at each of its STRIDE-th words, from one end to the other.
@@ -42,7 +44,11 @@ class Tokens(dict):
         return Tokens, (self.frequent,)
 
     def __missing__(self, word: str) -> int:
-        return 1 + FREQUENT + sum(ord(c) * 31**i for i, c in enumerate(word[-2:])) % GROUPS
+        if len(self) > REMEMBERED:
+            self.clear()
+            self.update((w, 1 + i) for i, w in enumerate(self.frequent))
+        self[word] = token = 1 + FREQUENT + sum(ord(c) * 31**i for i, c in enumerate(word[-2:])) % GROUPS
+        return token
 
     def windows(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Targets, their neighbours, and the number of words of each text."""
@@ -118,7 +124,7 @@ def frequent_words(docs: DataFrame, text: str = "text") -> list[str]:
     return [r[0] for r in counts.orderBy(F.desc("count"), "word").limit(FREQUENT).collect()]
 
 
-def train(docs: DataFrame, tokens: Tokens, text: str = "text", rounds: int = 2) -> Network:
+def train(docs: DataFrame, tokens: Tokens, text: str = "text", rounds: int = 1) -> Network:
     """Train over all texts, ``rounds`` times; without any words the network stays as it began."""
     network = Network.new()
     for _ in range(rounds):
