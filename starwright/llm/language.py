@@ -22,7 +22,7 @@ from .common import map_texts, mixed, word_hashes
 BUCKET_BITS, ORDERS = 18, (2, 3, 4)
 BUCKETS = 2**BUCKET_BITS
 #: Labelled texts the model is fitted on, about, at most, and their greatest length in characters.
-FIT_DOCUMENTS, FIT_CHARS = 3_000, 4_000
+FIT_DOCUMENTS, FIT_CHARS = 1_200, 3_000
 #: Characters handled at once; the passes over word positions serve all texts of a slice.
 SLICE_CHARS = 4_000_000
 UNKNOWN = "und"
@@ -93,7 +93,7 @@ class Field:
         both = ahead * back
         return both / both.sum(axis=1, keepdims=True), expected
 
-    def fit(self, texts: list[list[str]], truth: list[int], rounds: int = 25, rate: float = 0.5, penalty: float = 1e-5):
+    def fit(self, texts: list[list[str]], truth: list[int], rounds: int = 15, rate: float = 0.5, penalty: float = 1e-5):
         """Raise the likelihood of the labels by adaptive gradient steps."""
         unique = {w: i for i, w in enumerate(dict.fromkeys(w for t in texts for w in t))}
         found, starts = features(list(unique))

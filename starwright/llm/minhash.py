@@ -35,7 +35,7 @@ from .common import map_texts, mixed, word_hashes
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 25, 5
-PIVOT_ROUNDS = 2
+PIVOT_ROUNDS = 1
 #: Size of the blocks that are compared with each other in the last step.
 BLOCK_ROWS, BLOCK_BYTES = 1000, 16_000_000
 
@@ -90,8 +90,8 @@ def components(edges: DataFrame) -> DataFrame:
     """Connected components of ``edges`` (a, b) as (node, component), the least node reachable.
 
     Alternates large-star (every larger neighbour moves to the least neighbour)
-    and small-star (smaller neighbours move to the least one) until the edges
-    stay the same; then each component is a star around its least node. Only the
+    and small-star (smaller neighbours move to the least one) until each component
+    is a star around its least node. Only the
     smallest neighbour of a node is aggregated, never its neighbour list.
     """
 
@@ -110,17 +110,18 @@ def components(edges: DataFrame) -> DataFrame:
             )
         return out.where("a <> b").distinct()
 
-    def mark(edges: DataFrame) -> tuple:
-        return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-
-    edges = stage(edges.select("a", "b").where("a <> b").distinct(), "edges")
-    before = mark(edges)
-    while before[0]:
+    def settled(edges: DataFrame) -> bool:
+        """Whether every node has one edge to a lower node, or only edges to higher ones."""
+        ends = edges.select(F.col("a").alias("n"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+            edges.select("b", F.lit(0), F.lit(1))
+        )
+        each = ends.groupBy("n").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+        return each.where("up > 1 or up + down > 1").isEmpty()
+
+    low_first = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    edges = stage(low_first.where("a <> b").distinct(), "edges")
+    while not settled(edges):
         edges = stage(star(star(edges, True), False), "edges")
-        after = mark(edges)
-        if after == before:
-            break
-        before = after
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     )
@@ -197,22 +198,16 @@ def _block_links(members: DataFrame, percent: int) -> DataFrame:
     similar = _sets_near(percent)
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        node, part = group["node"].tolist(), group["component"].tolist()
+        node = group["node"].tolist()
+        part = np.unique(group["component"], return_inverse=True)[1]
         sign = np.stack([np.frombuffer(x, np.uint32) for x in group["signature"]])
         bands = sign.reshape(len(sign), BANDS, ROWS)
         band = int(group["band"].iloc[0])
         crossing = group["i"].iloc[0] != group["j"].iloc[0]
-        own = group["own"].to_numpy()
-        root = {c: c for c in part}
-
-        def top(c: int) -> int:
-            while root[c] != c:
-                root[c] = c = root[root[c]]
-            return c
-
+        own, payload = group["own"].to_numpy(), group["payload"].tolist()
         links = []
         for x in range(1, len(node)):
-            apart = np.fromiter((top(c) != top(part[x]) for c in part[:x]), bool, x)
+            apart = part[:x] != part[x]
             if crossing:
                 apart &= own[:x] != own[x]
             ys = np.flatnonzero(apart)
@@ -220,8 +215,8 @@ def _block_links(members: DataFrame, percent: int) -> DataFrame:
             # pairs that agree on an earlier band meet in that band's bucket
             ys = ys[~(bands[ys, :band] == bands[x, :band]).all(axis=2).any(axis=1)]
             for y in ys.tolist():
-                if top(part[x]) != top(part[y]) and similar(group["payload"].iat[x], group["payload"].iat[y]):
-                    root[top(part[x])] = top(part[y])
+                if part[x] != part[y] and similar(payload[x], payload[y]):
+                    part[part == part[y]] = part[x]
                     links.append((node[x], node[y]))
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
@@ -235,13 +230,13 @@ def _links(classes: DataFrame, sets: Callable[[DataFrame], DataFrame], percent:
     prints = live.select("node", F.col("signature").alias("payload"))
     full = stage(sets(live), "sets")
     likely = _signatures_near(percent)
-    found = live.select("node", F.col("node").alias("component"))
-    stars = None
+    stars = found = None
     for turn in range(PIVOT_ROUNDS + 1):
-        # buckets that still hold several components
-        state = members.join(found, "node")
-        parts = state.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        members = stage(state.join(stage(parts.where("low < high").select("bucket"), "open"), "bucket"), "members")
+        if turn:
+            # buckets that still hold several components
+            state = members.join(found, "node")
+            parts = state.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+            members = stage(state.join(stage(parts.where("low < high").select("bucket"), "open"), "bucket"), "members")
         if members.isEmpty():
             break
         if turn < PIVOT_ROUNDS:
@@ -250,7 +245,7 @@ def _links(classes: DataFrame, sets: Callable[[DataFrame], DataFrame], percent:
             pivots = members.groupBy("bucket").agg(F.min(F.struct(order.alias("rank"), "node")).alias("pivot"))
             pivots = stage(pivots.select("bucket", F.col("pivot.node").alias("b")), "pivots")
             pairs = members.join(pivots, "bucket").where("node <> b").select(F.col("node").alias("a"), "b").distinct()
-            links = _agree(stage(_agree(pairs, prints, likely), "likely"), full, _sets_near(percent))
+            links = _agree(_agree(pairs, prints, likely), full, _sets_near(percent))
         else:
             links = _block_links(members.join(live.select("node", "signature"), "node").join(full, "node"), percent)
         stars = components(links if stars is None else stars.union(links))
