@@ -22,6 +22,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,7 +38,7 @@ from ..operators.dimensions import (
 )
 from ..operators.facts import FACT_KEYS, build_fact, hot_keys_by, product_pairs
 from ..schemas import COM_SALES_ORDER, FACT_SALES_ORDER, LOAD_CONTROL, OPEN_END, ORDER_LINE_COLUMNS, SALES_ORDER
-from ..sources.storage import create_partitioned_table, replace_partitions
+from ..sources.storage import create_partitioned_table, is_missing, replace_partitions
 from .order_jobs import rebuild_days
 from .sales import CUSTOMER, PRODUCT
 
@@ -116,7 +117,9 @@ class Warehouse:
     def control(self) -> DataFrame:
         try:
             return self.spark.read.schema(LOAD_CONTROL).parquet(f"{self.root}/control/*")
-        except Exception:
+        except AnalysisException as exc:
+            if not is_missing(exc):
+                raise
             return self.spark.createDataFrame([], LOAD_CONTROL)
 
     def completed(self) -> list:
@@ -186,13 +189,20 @@ class Warehouse:
         rebuilt = lines.where(days_filter(F.col("order_date"), days))
         fact = build_fact(rebuilt, customers, products, orders, calendar, calendar_size(), hot=hot)
         replace_partitions(fact, self.fact_table, "order_date", days)
-        written = self.fact().where(F.col("order_date").isin(list(days)))
+        # an order can have lines on other days too; its pairs across days belong to the table of all of them
+        stored = self.fact()
+        touched = stored.where(F.col("order_date").isin(list(days))).select("order_sk").distinct()
+        spanned = stored.join(touched, "order_sk", "left_semi").select("order_date").distinct()
+        pair_days = sorted({r[0] for r in spanned.collect()} | set(days))
+        paired = stored.where(F.col("order_date").isin(pair_days)).select("order_sk").distinct()
+        written = stored.join(paired, "order_sk", "left_semi")
         hot_orders = []
         if hot.get("order_number"):
             hot_orders = [
                 r[0] for r in orders.where(F.col("order_number").isin(hot["order_number"])).select("order_sk").collect()
             ]
-        replace_partitions(product_pairs(written, hot=hot_orders), self.pairs_table, "order_date", days)
+        pairs = product_pairs(written, hot=hot_orders).where(F.col("order_date").isin(pair_days))
+        replace_partitions(pairs, self.pairs_table, "order_date", pair_days)
 
     def run_daily(
         self,

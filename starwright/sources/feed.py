@@ -24,9 +24,9 @@ from ..schemas import AMOUNT, ORDER_LINE_COLUMNS
 
 HEADER_FIRST_FIELD = "order_number"
 NULL_TOKEN = "\\N"
-_DIGITS = r"^[0-9]+$"
-_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-5][0-9]:[0-5][0-9]$"
-_AMOUNT = r"^[0-9]+(\.[0-9]{1,2})?$"
+_DIGITS = r"^[0-9]+\z"
+_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-5][0-9]:[0-5][0-9]\z"
+_AMOUNT = r"^[0-9]+(\.[0-9]{1,2})?\z"
 
 
 def _timestamp(text: Column) -> Column:
@@ -43,7 +43,7 @@ def parse_lines(feed: DataFrame, line_col: str = "line") -> DataFrame:
     Built as three narrow projections (split and trim, type, classify) so each
     expression stays small enough for generated code.
     """
-    text = F.regexp_replace(F.col(line_col), "\r$", "")
+    text = F.regexp_replace(F.col(line_col), r"\r\z", "")
     split = feed.select("*", text.alias("_text")).select("*", F.split(F.col("_text"), "\t", -1).alias("_fields"))
     trimmed = split.select(
         "*",

@@ -9,10 +9,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import ts_literal
+from .storage import is_missing
 
 
 class ImportRefused(RuntimeError):
@@ -48,7 +50,9 @@ def read_mark(spark: SparkSession, mark_path: str, default=None):
     """The saved import mark, or ``default`` when none was saved yet."""
     try:
         row = spark.read.parquet(mark_path).agg(F.max("mark")).first()
-    except Exception:
+    except AnalysisException as exc:
+        if not is_missing(exc):
+            raise
         return default
     return row[0] if row and row[0] is not None else default
 
@@ -60,7 +64,9 @@ def save_mark(spark: SparkSession, mark_path: str, value: dt.datetime) -> None:
 def _target_max(spark: SparkSession, target: str, check_col: str):
     try:
         return spark.read.parquet(target).agg(F.max(check_col)).first()[0]
-    except Exception:
+    except AnalysisException as exc:
+        if not is_missing(exc):
+            raise
         return None
 
 

@@ -11,6 +11,7 @@ import datetime as dt
 import re
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +27,11 @@ def _ident(name: str) -> str:
     return name
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing is stored there yet, and for no other reason."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def stage(df: DataFrame, purpose: str = "stage", fmt: str = "parquet") -> DataFrame:
     """Materialise a result once in the shared scratch folder and read it back.
 

@@ -2,27 +2,26 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from ..sources.storage import is_missing
 
-def table_stream(spark: SparkSession, source_dir: str, name: str, max_files: int = 1) -> DataFrame:
+
+def table_stream(spark: SparkSession, source_dir: str, name: str, max_files: int = 1000) -> DataFrame:
     """Stream the Parquet files of table ``name`` in ``source_dir`` as they appear.
 
-    A table is the file ``<name>.parquet`` plus any files ``<name>-*.parquet``
-    that arrive later.
+    A table is ``<name>.parquet``, one file or a folder of part files, plus any
+    files or folders ``<name>-*.parquet`` that arrive later.
 
     The schema is taken from the files present now (a stream needs it up front);
     each micro-batch takes at most ``max_files`` new files.
     """
-    pattern = f"{{{name}.parquet,{name}-*.parquet}}"
-    schema = spark.read.parquet(f"{source_dir.rstrip('/')}/{pattern}").schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(source_dir)
-    )
+    pattern = f"{source_dir.rstrip('/')}/{{{name}.parquet,{name}-*.parquet}}"
+    schema = spark.read.parquet(pattern).schema
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(pattern)
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
@@ -39,10 +38,13 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str]
 
 def read_batches(spark: SparkSession, root: str, schema, before: int | None = None) -> DataFrame:
     """Rows of all committed batches (optionally only those before ``before``)."""
+    stored = schema if "batch" in schema.fieldNames() else T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
     try:
-        df = spark.read.schema(schema.add("batch", "long") if "batch" not in schema.fieldNames() else schema).parquet(root)
-    except Exception:
-        return spark.createDataFrame([], schema)
+        df = spark.read.schema(stored).parquet(root)
+    except AnalysisException as exc:
+        if not is_missing(exc):
+            raise
+        return spark.createDataFrame([], stored)
     if before is not None:
         df = df.where(F.col("batch") < before)
     return df

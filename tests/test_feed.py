@@ -55,3 +55,18 @@ def test_merge_twice_adds_nothing(spark, tiny):
     staged = feed_jobs.staged_lines_with_feed(spark, tiny)
     records = feed.good_records(feed.parse_lines(spark.read.parquet(f"{tiny}/order_feed.parquet")))
     assert feed.new_lines(staged, records).count() == 0
+
+
+def test_lines_with_stray_carriage_returns_are_rejected(spark):
+    from starwright.sources.feed import parse_lines
+
+    # Made-up order lines with deliberately broken ends of fields.
+    day = "2024-01-02 10:00:00"
+    lines = {
+        f"1\t2\t3\t{day}\t{day}\t5.00\r": (None, "good"),
+        f"1\t2\t3\t{day}\t{day}\t5.00\r\r": ("amount", "rejected"),
+        f"7\r\t2\t3\t{day}\t{day}\t5.00": ("number", "rejected"),
+        f"1\t2\t3\t{day}\t{day}\r\t5.00": ("timestamp", "rejected"),
+    }
+    got = parse_lines(spark.createDataFrame([(x,) for x in lines], "line string")).select("line", "reason", "kind")
+    assert {r[0]: (r[1], r[2]) for r in got.collect()} == lines

@@ -143,6 +143,6 @@ def test_load_window_and_seed(spark):
     assert load_window(dt.date(2024, 1, 8), first) == LoadWindow(dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 9))
     # Three product rows made up for the test; codes continue above an existing 7.
     existing = spark.createDataFrame([(7, "x", "y")], PRODUCT)
-    got = seed(spark, [("hard disk", "storage"), ("lcd panel", "monitor"), ("floppy", "Storage")], PRODUCT,
+    got = seed(spark, [("garden hose", "outdoor"), ("oak shelf", "furniture"), ("candle", "decor")], PRODUCT,
                key="product_code", existing=existing)
-    assert sorted(rows_of(got)) == [(8, "floppy", "Storage"), (9, "hard disk", "storage"), (10, "lcd panel", "monitor")]
+    assert sorted(rows_of(got)) == [(8, "candle", "decor"), (9, "garden hose", "outdoor"), (10, "oak shelf", "furniture")]
