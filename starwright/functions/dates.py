@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 
 def as_date(value) -> dt.date:
+    """A date, timestamp or text as a date; text may leave out leading zeros (``2018-1-1``)."""
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):
         return value
-    return dt.date.fromisoformat(str(value))
+    year, month, day = str(value).strip().split("-")
+    return dt.date(int(year), int(month), int(day))
 
 
 def midnight(value) -> dt.datetime:

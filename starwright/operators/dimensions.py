@@ -24,9 +24,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.compare import changed, same
-from ..functions.dates import as_date
+from ..functions.dates import as_date, in_window
 from ..functions.keys import row_sequence
 from ..schemas import OPEN_END
+from ..sources.storage import stage
 
 
 class ExtractError(ValueError):
@@ -454,7 +455,8 @@ def load_series(
 def order_dimension(lines: DataFrame, key: str = "order_number", sk: str = "order_sk", **key_kwargs) -> DataFrame:
     """One never-expiring row per order, effective on the day of its earliest line."""
     orders = lines.groupBy(key).agg(F.to_date(F.min("order_date")).alias("effective_date"))
-    keyed = row_sequence(orders, [key], name=sk, **key_kwargs)
+    # stored first, as the numbering reads its input several times
+    keyed = row_sequence(stage(orders, "orders"), [key], name=sk, **key_kwargs)
     return keyed.select(
         F.col(sk).cast("long"),
         F.col(key).cast("long"),
@@ -464,21 +466,26 @@ def order_dimension(lines: DataFrame, key: str = "order_number", sk: str = "orde
     )
 
 
+def unknown_orders(dim: DataFrame, staged: DataFrame, start, end, key: str = "order_number") -> DataFrame:
+    """Orders with a line entered in ``[start, end)`` that the dimension does not hold yet.
+
+    Only lines of the window are read: an order with earlier lines is known from
+    an earlier load. Repeated lines make no difference.
+    """
+    entered = staged.where(in_window(F.col("entry_date"), start, end))
+    firsts = entered.groupBy(key).agg(F.to_date(F.min("order_date")).alias("effective_date"))
+    known = dim.select(F.col(key).alias("_known"))
+    return firsts.join(known, F.col(key).eqNullSafe(F.col("_known")), "left_anti")
+
+
 def extend_order_dimension(
     dim: DataFrame, staged: DataFrame, start, end, key: str = "order_number", sk: str = "order_sk", **key_kwargs
 ) -> DataFrame:
-    """New order rows for one load window; the caller appends them.
+    """New order rows for one load window (see :func:`unknown_orders`); the caller appends them.
 
-    An order is added when its earliest entry time among ``staged`` lines lies in
-    ``[start, end)`` and the dimension does not know it yet. Keys continue above
-    the current maximum in order-number order.
+    Keys continue above the current maximum in order-number order.
     """
-    from ..functions.dates import in_window
-
-    firsts = staged.groupBy(key).agg(
-        F.min("entry_date").alias("_first_entry"), F.to_date(F.min("order_date")).alias("effective_date")
-    )
-    fresh = firsts.where(in_window(F.col("_first_entry"), start, end)).join(dim.select(key), key, "left_anti")
+    fresh = stage(unknown_orders(dim, staged, start, end, key), "new-orders")
     # one pass gives both the key base and the number of new orders
     stats = (
         fresh.select(F.lit(1).alias("_new"), F.lit(None).cast("long").alias("_sk"))

@@ -16,8 +16,9 @@ from ..operators import dimensions as dims
 from ..operators.facts import asof_lookup, date_lookup, hot_keys_by, product_pairs, skew_aware_join, valid_at
 from ..operators.relational import current_rows
 from ..schemas import ORDER_LINE_COLUMNS, TOTAL
+from ..session import new_path
 from ..sources import tables
-from ..sources.storage import stage
+from ..sources.storage import stage, write_partitions
 from . import sales
 from .sales import CUSTOMER, PRODUCT
 
@@ -40,7 +41,7 @@ def product_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def order_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """One never-expiring row per order, keyed in order-number order."""
-    return dims.order_dimension(sales.distinct_lines(spark, source_dir))
+    return dims.order_dimension(tables.order_lines(spark, source_dir))
 
 
 # ---------------------------------------------------------------- one load, step by step
@@ -104,15 +105,22 @@ def customer_key_assignment_step(spark: SparkSession, source_dir: str) -> DataFr
 # ---------------------------------------------------------------- facts
 
 
+def _stored_by_day(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` with one partition per order day, and return the stored table."""
+    path = new_path(df.sparkSession, purpose)
+    write_partitions(df, path, "order_date")
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each distinct order line with the keys valid when it was placed."""
-    return sales.star_fact(spark, source_dir)
+    """Each distinct order line with the keys valid when it was placed, stored by order day."""
+    return _stored_by_day(sales.star_fact(spark, source_dir), "fact")
 
 
 def sales_product_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Pairs of an order's fact rows with different products, with both amounts."""
+    """Pairs of an order's fact rows with different products, with both amounts, stored by order day."""
     fact = stage(sales.star_fact(spark, source_dir), "fact")
-    return product_pairs(fact, hot=hot_keys_by(fact, ["order_sk"])["order_sk"])
+    return _stored_by_day(product_pairs(fact, hot=hot_keys_by(fact, ["order_sk"])["order_sk"]), "pairs")
 
 
 def lines_with_customer_version(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ from ..operators.dimensions import (
 )
 from ..operators.facts import FACT_KEYS, build_fact, hot_keys_by, product_pairs
 from ..schemas import COM_SALES_ORDER, FACT_SALES_ORDER, LOAD_CONTROL, OPEN_END, ORDER_LINE_COLUMNS, SALES_ORDER
-from ..sources.storage import create_partitioned_table, is_missing, replace_partitions
+from ..sources.storage import create_partitioned_table, is_missing, replace_partitions, stage
 from .order_jobs import rebuild_days
 from .sales import CUSTOMER, PRODUCT
 
@@ -209,11 +209,11 @@ class Warehouse:
         customer_snapshots: DataFrame,
         product_snapshots: DataFrame,
         staged_lines: DataFrame,
-        load_date,
+        load_date=None,
         allow_empty: bool = False,
         hot: dict | None = None,
     ) -> DataFrame:
-        """One daily load; returns the fact rows of the days it rebuilt.
+        """One daily load (of today, if no day is given); returns the fact rows of the days it rebuilt.
 
         1. Refuse a load day before the last completed one. Repeating the last
            day reuses its recorded window, and changes nothing.
@@ -231,7 +231,7 @@ class Warehouse:
         loads over the same staged lines; it only steers the join plan.
         """
         spark = self.spark
-        load_date = as_date(load_date)
+        load_date = dt.date.today() if load_date is None else as_date(load_date)
         done = self.completed()
         last = done[-1] if done else None
         if last is not None and load_date < last["load_date"]:
@@ -261,7 +261,7 @@ class Warehouse:
                 c_job = pool.submit(merge, c_prev, c_extract, CUSTOMER, "dim_customer")
                 p_job = pool.submit(merge, p_prev, p_extract, PRODUCT, "dim_product")
                 o_job = pool.submit(
-                    lambda: self._write_state(extend_order_dimension(known, lines, start, end), "dim_order", run_id)
+                    lambda: self._write_state(extend_order_dimension(known, staged_lines, start, end), "dim_order", run_id)
                 )
                 h_job = pool.submit(lambda: hot if hot is not None else hot_keys_by(staged_lines, FACT_KEYS))
                 (c_path, customers), (p_path, products), (o_path, added) = c_job.result(), p_job.result(), o_job.result()
@@ -305,25 +305,29 @@ class Warehouse:
         run_id = f"{through.isoformat()}-seed-{uuid.uuid4().hex[:8]}"
         self._log(run_id, through, start, end, "started")
         lines = staged_lines.select(*ORDER_LINE_COLUMNS).where(F.col("entry_date") < ts_literal(end)).distinct()
+        cached: list = []
+
+        def history(snapshots, spec, days, name):
+            return self._write_state(dimension_history(snapshots, spec, days, cache=cached), name, run_id)
+
         with ThreadPoolExecutor(max_workers=3) as pool:
-            c_job = pool.submit(
-                lambda: self._write_state(dimension_history(customer_snapshots, CUSTOMER, c_days), "dim_customer", run_id)
-            )
-            p_job = pool.submit(
-                lambda: self._write_state(dimension_history(product_snapshots, PRODUCT, p_days), "dim_product", run_id)
-            )
+            c_job = pool.submit(history, customer_snapshots, CUSTOMER, c_days, "dim_customer")
+            p_job = pool.submit(history, product_snapshots, PRODUCT, p_days, "dim_product")
             h_job = pool.submit(hot_keys_by, staged_lines, FACT_KEYS)
             (c_path, customers), (p_path, products), hot = c_job.result(), p_job.result(), h_job.result()
+        for frame in cached:
+            frame.unpersist()
         firsts = lines.groupBy("order_number").agg(
             F.to_date(F.min("entry_date")).alias("_first_day"), F.to_date(F.min("order_date")).alias("effective_date")
         )
-        # the window of an order is the first extract day on or after its first entry day
+        # the window of an order is the first extract day on or after its first entry day;
+        # orders entered after the last extract belong to the last window
         extract_days = F.array(*[F.lit(d) for d in c_days]) if c_days else F.array().cast("array<date>")
         window_day = F.array_min(F.filter(extract_days, lambda d: d >= F.col("_first_day")))
-        windowed = firsts.select("order_number", "effective_date", window_day.alias("_window_day")).where(
-            F.col("_window_day").isNotNull()
+        windowed = firsts.select(
+            "order_number", "effective_date", F.coalesce(window_day, F.lit(through)).alias("_window_day")
         )
-        keyed = row_sequence(windowed, ["_window_day", "order_number"], name="order_sk")
+        keyed = row_sequence(stage(windowed, "orders"), ["_window_day", "order_number"], name="order_sk")
         orders_df = keyed.select(
             "order_sk", "order_number", F.lit(1).alias("version"), "effective_date", F.lit(OPEN_END).alias("expiry_date")
         )
