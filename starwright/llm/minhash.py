@@ -63,9 +63,11 @@ def shingles(text: str | None) -> np.ndarray:
 def minima(values: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The high 32 bits of the least value under each hash function."""
     least = np.full(len(a), 2**64 - 1, np.uint64)
-    for start in range(0, len(values), 2048):
-        block = values[start : start + 2048]
-        np.minimum(least, (a[:, None] * block + b[:, None]).min(axis=1), out=least)
+    # blocks small enough for the processor's cache
+    for start in range(0, len(values), 128):
+        hashed = values[start : start + 128, None] * a
+        hashed += b
+        np.minimum(least, hashed.min(axis=0), out=least)
     return (least >> np.uint64(32)).astype(np.uint32)
 
 
@@ -230,11 +232,12 @@ def _links(classes: DataFrame, sets: Callable[[DataFrame], DataFrame], percent:
     prints = live.select("node", F.col("signature").alias("payload"))
     full = stage(sets(live), "sets")
     likely = _signatures_near(percent)
-    stars = found = None
+    stars = found = pivots = None
     for turn in range(PIVOT_ROUNDS + 1):
         if turn:
-            # buckets that still hold several components
-            state = members.join(found, "node")
+            # every pair with a pivot is decided, so pivots leave their buckets; buckets whose
+            # other members are still in several components go on
+            state = members.join(pivots, "bucket").where("node <> b").drop("b").join(found, "node")
             parts = state.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
             members = stage(state.join(stage(parts.where("low < high").select("bucket"), "open"), "bucket"), "members")
         if members.isEmpty():
