@@ -15,12 +15,15 @@ import base64
 import os
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from .common import map_texts
+from .common import map_arrays, map_texts
 
 #: Contractions, letters, digits and other signs with a leading blank, and white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -77,10 +80,20 @@ class Codec:
             ids += self._encoding.encode_ordinary(piece)
         return ids
 
-    def decode(self, ids: list[int] | None) -> bytes:
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """Bytes of each list of ids; null lists give none, unknown ids are an error."""
         if self._tokens is None:
-            self._tokens = {rank: token for token, rank in self.ranks.items()}
-        return b"".join(map(self._tokens.__getitem__, ids or ()))
+            tokens = dict(zip(self.ranks.values(), self.ranks, strict=True))
+            self._tokens = pa.array([tokens.get(i) for i in range(max(tokens, default=-1) + 1)], pa.binary())
+        # the bytes of tokens taken in a row lie one after the other, so only the ends of the lists are needed
+        taken = self._tokens.take(ids.flatten())
+        if taken.null_count:
+            raise ValueError("an id has no token")
+        lengths = np.asarray(pc.fill_null(pc.list_value_length(ids), 0), dtype=np.int64)
+        ends = np.concatenate([[0], np.cumsum(pc.binary_length(taken), dtype=np.int64)])
+        at = ends[np.concatenate([[0], np.cumsum(lengths)])]
+        joined = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(at.tobytes()), taken.buffers()[2]])
+        return joined.cast(pa.binary())
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "ids") -> DataFrame:
@@ -94,6 +107,4 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: st
 def decode(tokens: DataFrame, ranks: dict[bytes, int], ids: str = "ids", decoded: str = "decoded") -> DataFrame:
     """Replace column ``ids`` by the bytes its tokens stand for; null ids give no bytes."""
     shared = tokens.sparkSession.sparkContext.broadcast(Codec(ranks))
-    return map_texts(
-        tokens, ids, lambda rows: ([shared.value.decode(r) for r in rows],), [(decoded, T.BinaryType())]
-    )
+    return map_arrays(tokens, ids, lambda rows: (shared.value.decode(rows),), [(decoded, T.BinaryType())])

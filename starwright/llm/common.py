@@ -39,24 +39,38 @@ def map_texts(
 ) -> DataFrame:
     """Replace column ``text`` by the columns that ``compute`` makes of it, row by row.
 
-    ``compute`` gets a list of texts (None for null) of bounded total length and
-    returns one sequence per field, as long as the list. All other columns stay,
-    but for those that have the name of a new field.
+    ``compute`` gets a list of texts (None for null) of bounded total length; the
+    rest is as for ``map_arrays``.
+    """
+    return map_arrays(df, text, lambda texts: compute(texts.to_pylist()), fields, limit)
+
+
+def map_arrays(
+    df: DataFrame,
+    column: str,
+    compute: Callable[[pa.Array], Sequence],
+    fields: list[tuple[str, T.DataType]],
+    limit: int = SLICE_CHARS,
+) -> DataFrame:
+    """Replace ``column`` (of texts or lists) by the columns that ``compute`` makes of its Arrow arrays.
+
+    ``compute`` returns one sequence per field, as long as the array. All other
+    columns stay, but for those that have the name of a new field.
     Rows are streamed in Arrow batches, so memory does not depend on the size of
     a partition, and a lost task is simply run again.
     """
-    df = df.drop(*(n for n, _ in fields if n != text))
-    kept = [f for f in df.schema.fields if f.name != text]
+    df = df.drop(*(n for n, _ in fields if n != column))
+    kept = [f for f in df.schema.fields if f.name != column]
     schema = T.StructType([*kept, *(T.StructField(n, t) for n, t in fields)])
     names = schema.names
     types = [to_arrow_type(t) for _, t in fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch.schema.get_field_index(text)
+            at = batch.schema.get_field_index(column)
             for start, stop in slices(batch.column(at), limit):
                 part = batch.slice(start, stop - start)
-                made = compute(part.column(at).to_pylist())
+                made = compute(part.column(at))
                 others = [part.column(i) for i in range(part.num_columns) if i != at]
                 arrays = [x if isinstance(x, pa.Array) else pa.array(x, t) for x, t in zip(made, types, strict=True)]
                 yield pa.RecordBatch.from_arrays([*others, *arrays], names)
