@@ -80,7 +80,10 @@ class Codec:
             ids += self._encoding.encode_ordinary(piece)
         return ids
 
-    def decode(self, ids: pa.ListArray) -> pa.Array:
+    def decode(self, ids: list[int] | None) -> bytes:
+        return self.decode_lists(pa.array([ids], pa.list_(pa.int32())))[0].as_py()
+
+    def decode_lists(self, ids: pa.ListArray) -> pa.Array:
         """Bytes of each list of ids; null lists give none, unknown ids are an error."""
         if self._tokens is None:
             tokens = dict(zip(self.ranks.values(), self.ranks, strict=True))
@@ -107,4 +110,4 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: st
 def decode(tokens: DataFrame, ranks: dict[bytes, int], ids: str = "ids", decoded: str = "decoded") -> DataFrame:
     """Replace column ``ids`` by the bytes its tokens stand for; null ids give no bytes."""
     shared = tokens.sparkSession.sparkContext.broadcast(Codec(ranks))
-    return map_arrays(tokens, ids, lambda rows: (shared.value.decode(rows),), [(decoded, T.BinaryType())])
+    return map_arrays(tokens, ids, lambda rows: (shared.value.decode_lists(rows),), [(decoded, T.BinaryType())])

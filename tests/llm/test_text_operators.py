@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -38,6 +39,15 @@ def test_token_ids_of_odd_rows(odd_docs):
     assert sorted(bytes(r.decoded).decode() for r in decoded) == sorted(t or "" for _, t in ODD)
 
 
+def test_decoding_slices_nulls_and_unknown_ids():
+    codec = bpe.Codec({b"a": 0, b"bc": 2})
+    ids = pa.array([[2], [0, 2, 0], None, [], [2, 2]], pa.list_(pa.int32()))
+    assert codec.decode_lists(ids.slice(1)).to_pylist() == [b"abca", b"", b"", b"bcbc"]
+    assert codec.decode_lists(ids.slice(0, 0)).to_pylist() == []
+    with pytest.raises(ValueError, match="no token"):
+        codec.decode([1])
+
+
 def test_near_duplicates_of_odd_rows(odd_docs):
     got = sorted(((r.doc_id or 0, r.n_shingles, r.component_id, r.kept) for r in minhash.near_duplicates(odd_docs).collect()), key=str)
     assert got == sorted(
