@@ -27,8 +27,7 @@ FREQUENT, GROUPS = 95, 32
 REMEMBERED = 500_000
 VOCABULARY = 1 + FREQUENT + GROUPS
 SIDE, WIDTH, HIDDEN = 2, 8, 32
-#: Every text is trained on at each of its STRIDE-th words, from one end to the other.
-STRIDE, BATCH, RATE = 4, 4_096, 0.05
+BATCH, RATE = 4_096, 0.05
 #: Models that are averaged in one group.
 AVERAGED = 200
 
@@ -99,8 +98,9 @@ class Network:
             p[np.arange(len(t)), t] -= 1
             p /= len(t)
             back = (p @ self.parts[3].T) * (1 - h * h)
-            embed = np.zeros_like(self.parts[0])
-            np.add.at(embed, n.ravel(), (back @ self.parts[1].T).reshape(-1, WIDTH))
+            cells = (n[:, :, None] * WIDTH + np.arange(WIDTH)).ravel()
+            embed = np.bincount(cells, (back @ self.parts[1].T).ravel(), VOCABULARY * WIDTH)
+            embed = embed.reshape(VOCABULARY, WIDTH).astype(np.float32)
             for part, slope, sums in zip(self.parts, (embed, x.T @ back, back.sum(0), h.T @ p, p.sum(0)), seen, strict=True):
                 sums += slope * slope
                 part -= RATE * slope / np.sqrt(sums)
@@ -124,8 +124,8 @@ def frequent_words(docs: DataFrame, text: str = "text") -> list[str]:
     return [r[0] for r in counts.orderBy(F.desc("count"), "word").limit(FREQUENT).collect()]
 
 
-def train(docs: DataFrame, tokens: Tokens, text: str = "text", rounds: int = 1) -> Network:
-    """Train over all texts, ``rounds`` times; without any words the network stays as it began."""
+def train(docs: DataFrame, tokens: Tokens, text: str = "text", rounds: int = 2) -> Network:
+    """Train on every word of all texts, ``rounds`` times; without any words the network stays as it began."""
     network = Network.new()
     for _ in range(rounds):
         start = docs.sparkSession.sparkContext.broadcast((tokens, network.pack()))
@@ -137,7 +137,7 @@ def train(docs: DataFrame, tokens: Tokens, text: str = "text", rounds: int = 1)
             for batch in batches:
                 for a, b in slices(batch.column(0)):
                     target, near, _ = known.windows(batch.column(0).slice(a, b - a).to_pylist())
-                    own.learn(target[::STRIDE], near[::STRIDE], seen)
+                    own.learn(target, near, seen)
                     words += len(target)
             if words:
                 yield pa.RecordBatch.from_pydict({"words": [float(words)], "model": [own.pack()]})

@@ -147,3 +147,12 @@ def test_pseudo_likelihood_learns_order():
         network.learn(target, near, seen)
     assert sizes.tolist() == [6000, 0] and network.log_chances(target, near).mean() > before / 4
     assert likelihood.Network.unpack(network.pack()).log_chances(target, near) == pytest.approx(network.log_chances(target, near))
+
+
+def test_every_word_is_trained_on(spark):
+    # with four words in turn, each position modulo four has its own word
+    text, tokens = "a b c d " * 20_000, likelihood.Tokens(["a", "b", "c", "d"])
+    network = likelihood.train(spark.createDataFrame([(text,)], "text string"), tokens)
+    target, near, _ = tokens.windows([text])
+    chances = network.log_chances(target, near)
+    assert min(chances[target == t].mean() for t in range(1, 5)) > -1
