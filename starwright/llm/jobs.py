@@ -134,5 +134,6 @@ def text_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 def text_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pseudo-likelihood of every text under a network trained on all of them."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
-    tokens = likelihood.Tokens(likelihood.frequent_words(docs))
-    return likelihood.score(docs, tokens, likelihood.train(docs, tokens))
+    lexicon = likelihood.Lexicon(likelihood.count_words(docs))
+    tokens = likelihood.Tokens(lexicon.frequent)
+    return likelihood.score(docs, tokens, likelihood.train(docs, tokens), lexicon)

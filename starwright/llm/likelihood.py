@@ -2,13 +2,17 @@
 
 The network predicts every token from the two before and the two after it; the sum
 of the log-probabilities scores a text. Tokens are the most frequent words of the
-corpus, and groups of the others by their last letters. Training is spread over
+corpus, and groups of the others by their last letters. A word of a group also has
+its own chance within the group, from the counts of all words of the corpus. These
+are a table that grows with the corpus; only the common ones are handed to every
+task, and the rare ones are joined to the texts that hold them. Training is spread over
 the corpus: every task starts from the same weights, learns from all its texts,
 and the results are averaged by the number of tokens behind them.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +26,11 @@ from ..sources.storage import stage
 from .common import map_texts, slices
 
 #: Words with a token of their own, and groups for the others; token 0 is the edge of a text.
-FREQUENT, GROUPS = 95, 32
+FREQUENT, GROUPS = 191, 64
+#: Words whose count every task knows; those of all others are joined.
+COMMON = 20_000
+#: Different words a task counts before it passes the counts on.
+COUNTED = 200_000
 #: Words whose token a task remembers before it starts afresh.
 REMEMBERED = 500_000
 VOCABULARY = 1 + FREQUENT + GROUPS
@@ -32,6 +40,11 @@ BATCH, RATE = 4_096, 0.05
 AVERAGED = 200
 
 
+def group(word: str) -> int:
+    """Token of a word that has none of its own, by its last two letters."""
+    return 1 + FREQUENT + sum(ord(c) * 31**i for i, c in enumerate(word[-2:])) % GROUPS
+
+
 class Tokens(dict):
     """Token of each lower-cased word, filled as words are asked for."""
 
@@ -46,7 +59,7 @@ class Tokens(dict):
         if len(self) > REMEMBERED:
             self.clear()
             self.update((w, 1 + i) for i, w in enumerate(self.frequent))
-        self[word] = token = 1 + FREQUENT + sum(ord(c) * 31**i for i, c in enumerate(word[-2:])) % GROUPS
+        self[word] = token = group(word)
         return token
 
     def windows(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -117,11 +130,46 @@ class Network:
         return cls(parts)
 
 
-def frequent_words(docs: DataFrame, text: str = "text") -> list[str]:
-    """The most frequent words over all texts, most frequent first."""
-    words = F.explode(F.split(F.lower(F.btrim(text)), r"\s+"))
-    counts = docs.select(words.alias("word")).where("word <> ''").groupBy("word").count()
-    return [r[0] for r in counts.orderBy(F.desc("count"), "word").limit(FREQUENT).collect()]
+def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Every lower-cased word of all texts with its group (``token``) and count (``n``)."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: Counter[str] = Counter()
+
+        def counted() -> pa.RecordBatch:
+            return pa.RecordBatch.from_pydict(
+                {"word": list(seen), "token": pa.array(map(group, seen), pa.int32()), "n": list(seen.values())}
+            )
+
+        for batch in batches:
+            for a, b in slices(batch.column(0)):
+                for t in batch.column(0).slice(a, b - a).to_pylist():
+                    seen.update((t or "").lower().split())
+                if len(seen) > COUNTED:
+                    yield counted()
+                    seen.clear()
+        if seen:
+            yield counted()
+
+    parts = docs.select(text).mapInArrow(count, "word string, token int, n long")
+    return stage(parts.groupBy("word", "token").agg(F.sum("n").alias("n")), "words")
+
+
+class Lexicon:
+    """Chance of each word within its group: ``common`` words are known here, the others' counts are in ``rare``."""
+
+    def __init__(self, counts: DataFrame):
+        top = counts.orderBy(F.desc("n"), "word").limit(COMMON).collect()
+        self.frequent = [r["word"] for r in top[:FREQUENT]]
+        grouped = counts.where(~F.col("word").isin(self.frequent)).groupBy("token").agg(F.sum("n").alias("n"))
+        self.totals = np.zeros(VOCABULARY)
+        for token, n in grouped.collect():
+            self.totals[token] = np.log(n)
+        self.common = dict.fromkeys(self.frequent, 0.0) | {r["word"]: float(np.log(r["n"])) for r in top[FREQUENT:]}
+        # a word that is not in the table counts as seen once, so those seen once can be left out
+        least = (top[-1]["n"], top[-1]["word"]) if len(top) == COMMON else (0, "")
+        later = (F.col("n") < least[0]) | ((F.col("n") == least[0]) & (F.col("word") > least[1]))
+        self.rare = counts.where(later & (F.col("n") > 1)).select("word", F.log("n").alias("log_n"))
 
 
 def train(docs: DataFrame, tokens: Tokens, text: str = "text", rounds: int = 2) -> Network:
@@ -162,16 +210,29 @@ def _average(models: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"words": [total], "model": [mean.astype(np.float32).tobytes()]})
 
 
-def score(docs: DataFrame, tokens: Tokens, network: Network, text: str = "text") -> DataFrame:
+def score(docs: DataFrame, tokens: Tokens, network: Network, lexicon: Lexicon, text: str = "text") -> DataFrame:
     """Replace ``text`` by ``n_words``, ``log_likelihood`` (a sum) and ``per_word`` (its mean; null without words)."""
-    shared = docs.sparkSession.sparkContext.broadcast((tokens, network))
+    shared = docs.sparkSession.sparkContext.broadcast((tokens, network, lexicon.common, lexicon.totals))
 
     def compute(texts: list) -> tuple:
-        known, model = shared.value
+        known, model, common, totals = shared.value
         target, near, sizes = known.windows(texts)
+        chances, rare, counts = model.log_chances(target, near) - totals[target], [], []
+        for t in texts:
+            words = (t or "").lower().split()
+            counts.extend(common.get(w, 0.0) for w in words)
+            rare.append([w for w in words if w not in common])
         owner = np.repeat(np.arange(len(sizes)), sizes)
-        total = np.bincount(owner, model.log_chances(target, near), len(sizes))
-        return sizes.tolist(), total.tolist(), [t / n if n else None for t, n in zip(total.tolist(), sizes.tolist(), strict=True)]
-
-    fields = [("n_words", T.LongType()), ("log_likelihood", T.DoubleType()), ("per_word", T.DoubleType())]
-    return map_texts(docs, text, compute, fields)
+        total = np.bincount(owner, chances + np.array(counts, np.float64), len(sizes))
+        return sizes.tolist(), total.tolist(), rare
+
+    fields = [("n_words", T.LongType()), ("total", T.DoubleType()), ("rare", T.ArrayType(T.StringType()))]
+    others = F.struct(*(c for c in docs.columns if c not in (text, "n_words", "log_likelihood", "per_word")))
+    rows = docs.select(others.alias("row"), F.col(text).alias("text"))
+    rows = stage(map_texts(rows, "text", compute, fields).withColumn("at", F.monotonically_increasing_id()), "scored")
+    held = rows.select("at", F.explode("rare").alias("word")).join(lexicon.rare, "word")
+    added = held.groupBy("at").agg(F.sum("log_n").alias("added"))
+    total = F.col("total") + F.coalesce("added", F.lit(0.0))
+    return rows.drop("rare").join(added, "at", "left").select(
+        "row.*", "n_words", total.alias("log_likelihood"), F.when(F.col("n_words") > 0, total / F.col("n_words")).alias("per_word")
+    )

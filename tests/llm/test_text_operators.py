@@ -156,3 +156,17 @@ def test_every_word_is_trained_on(spark):
     target, near, _ = tokens.windows([text])
     chances = network.log_chances(target, near)
     assert min(chances[target == t].mean() for t in range(1, 5)) > -1
+
+
+def test_words_of_a_group_have_their_own_chance(spark, monkeypatch):
+    # Made-up words with the same ending, less frequent than those with a token of their own; two are common.
+    monkeypatch.setattr(likelihood, "COMMON", likelihood.FREQUENT + 2)
+    frequent = " ".join(f"w{i}" for i in range(likelihood.FREQUENT)) + " "
+    words = {"king": 8, "ring": 4, "sing": 3, "wing": 1}
+    docs = spark.createDataFrame([(w, w) for w, n in words.items() for _ in range(n)] + [("none", None), ("all", frequent * 20)], "id string, text string")
+    lexicon = likelihood.Lexicon(likelihood.count_words(docs))
+    tokens, network = likelihood.Tokens(lexicon.frequent), likelihood.Network.new()
+    rows = likelihood.score(docs, tokens, network, lexicon).collect()
+    got = {r.id: r.log_likelihood for r in rows if r.id != "all"}
+    same = network.log_chances(*tokens.windows(["king"])[:2])[0]
+    assert len(rows) == 18 and got == pytest.approx({w: same + math.log(n / 16) for w, n in words.items()} | {"none": 0})
