@@ -95,6 +95,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def drawn(value: Column, share: Column | float) -> Column:
+    """Whether a value is in a sample of this share of all values, by its 64-bit hash; a share of 1 takes all."""
+    return (F.lit(share) >= 1) | (F.xxhash64(value) / F.lit(2.0**64) + 0.5 < share)
+
+
 def fold(doc_id: Column, folds: int) -> Column:
     """The fold of a document: crc32 of its id as text, modulo the number of folds."""
     return F.crc32(doc_id.cast("string").cast("binary")) % folds

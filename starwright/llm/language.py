@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .common import map_texts, mixed, word_hashes
+from .common import drawn, map_texts, mixed, word_hashes
 
 #: Hashed features, and the orders of the n-grams.
 BUCKET_BITS, ORDERS = 18, (2, 3, 4)
 BUCKETS = 2**BUCKET_BITS
-#: Labelled texts the model is fitted on, about, at most, and their greatest length in characters.
-FIT_DOCUMENTS, FIT_CHARS = 1_200, 3_000
+#: Different texts of each language the model is fitted on, about, at most, and their greatest length in characters.
+FIT_DOCUMENTS, FIT_CHARS = 750, 3_000
 #: Characters handled at once; the passes over word positions serve all texts of a slice.
 SLICE_CHARS = 4_000_000
 UNKNOWN = "und"
@@ -138,11 +138,14 @@ class Field:
 
 
 def fit(docs: DataFrame, lang: str = "lang", text: str = "text", documents: int = FIT_DOCUMENTS) -> Field:
-    """Fit on about ``documents`` labelled texts of ordinary length, drawn by a hash of the text."""
+    """Fit on about ``documents`` labelled texts of each language, of ordinary length, drawn by a hash of the text."""
     usable = docs.where(F.col(lang).isNotNull() & F.length(text).between(1, FIT_CHARS))
-    share = min(1.0, documents / max(1, usable.count()))
-    chosen = usable.where(F.pmod(F.xxhash64(F.col(text)), F.lit(100_000)) < int(100_000 * share))
-    rows = [(r[0], _WORD.findall(r[1].lower())) for r in chosen.select(lang, text).orderBy(F.xxhash64(text), text).collect()]
+    usable = usable.select(F.col(lang).alias("lang"), F.col(text).alias("text"))
+    # copies of a text are drawn together, so they count once
+    sizes = usable.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("n"))
+    chosen = usable.join(F.broadcast(sizes), "lang").where(drawn(F.col("text"), documents / F.col("n")))
+    chosen = chosen.select("lang", "text").distinct()
+    rows = [(r[0], _WORD.findall(r[1].lower())) for r in chosen.orderBy(F.xxhash64("text"), "text", "lang").collect()]
     rows = [r for r in rows if r[1]]
     field = Field(sorted({r[0] for r in rows}))
     if rows:

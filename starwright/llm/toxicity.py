@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..sources.storage import stage
-from .common import map_texts
+from .common import drawn, map_texts
 
 #: Letters that a digit or sign may stand for.
 READINGS = {
@@ -184,7 +184,7 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", documents: int =
     shared = context.broadcast(restorer)
     labels = labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic")
     share = min(1.0, documents / max(1, labels.count()))
-    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(10_000)) < int(10_000 * share))
+    chosen = labels.where(drawn(F.col("doc_id"), share))
     rows = docs.select("doc_id", F.col(text).alias("text")).join(chosen, "doc_id")
     rows = rows.select("toxic", (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 0).alias("held"), "text")
     rows = stage(rows, "labelled")

@@ -170,3 +170,12 @@ def test_words_of_a_group_have_their_own_chance(spark, monkeypatch):
     got = {r.id: r.log_likelihood for r in rows if r.id != "all"}
     same = network.log_chances(*tokens.windows(["king"])[:2])[0]
     assert len(rows) == 18 and got == pytest.approx({w: same + math.log(n / 16) for w, n in words.items()} | {"none": 0})
+
+
+def test_languages_are_fitted_however_rare(spark):
+    # Made-up texts: one language has a million and a half, the other three.
+    word = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    many = spark.range(1_500_000).select(F.lit("en").alias("lang"), F.concat(F.lit("the "), word).alias("text"))
+    few = spark.range(3).select(F.lit("de").alias("lang"), F.concat(F.lit("der "), word).alias("text"))
+    field = language.fit(many.union(few), documents=12)
+    assert field.labels == ["de", "en"] and field.predict(["der", "the"])[0] == ["de", "en"]
