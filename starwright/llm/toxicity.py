@@ -1,7 +1,7 @@
 """Toxicity of texts whose words may be disguised.
 
 Disguised words are restored first, as a noisy channel would have made them: a
-word with digits or signs among its letters, stretched letters, or letters set
+word with digits or signs beside its letters, doubled letters, or letters set
 apart by blanks becomes a lattice of readings, and a Viterbi search picks the
 most likely path under a character model of the corpus. The restored words are
 then weighed by how much more often labelled toxic texts hold them than others.
@@ -42,7 +42,8 @@ PRIOR = 10
 _WORD = re.compile(r"[^\W\d_]+")
 _APART = re.compile(r"[^\W_](?:[.*_-][^\W_]){2,}")
 _SIGNS = "[" + "".join(map(re.escape, READINGS)) + "]"
-_DISGUISED = re.compile(rf"{_SIGNS}[^\W\d_]|([^\W\d_])\1\1")
+_LETTER = r"[^\W\d_]"
+_DISGUISED = re.compile(rf"{_SIGNS}.*{_LETTER}|{_LETTER}.*{_SIGNS}|({_LETTER})\1")
 _EDGES = ".,;:!?\"'()[]{}|#*%&+-"
 _LETTERS = np.array([c if chr(c).isalpha() else 0 for c in range(ALPHABET - 1)] + [ALPHABET - 1], np.int64)
 
@@ -77,6 +78,10 @@ class Restorer:
 
     def __init__(self, model: np.ndarray):
         self.model = model
+        self.known: dict[str, list[str]] = {}
+
+    def __reduce__(self):
+        return Restorer, (self.model,)
 
     def lattice(self, word: str) -> Iterator[list[tuple[str, float]]]:
         """Readings of each run of equal characters, with their cost."""
@@ -108,7 +113,14 @@ class Restorer:
         return paths[max(end, key=end.get)][1]
 
     def words(self, token: str) -> list[str]:
-        """Plain words of a lower-cased token without white space."""
+        """Plain words of a lower-cased token without white space, remembered for the next text."""
+        if token not in self.known:
+            if len(self.known) > REMEMBERED:
+                self.known.clear()
+            self.known[token] = self._words(token)
+        return self.known[token]
+
+    def _words(self, token: str) -> list[str]:
         if token.isalpha() and not _DISGUISED.search(token):
             return [token]
         bare = token.strip(_EDGES)
@@ -116,7 +128,8 @@ class Restorer:
             bare = re.sub("[.*_-]", "", bare)
         # signs at the edges are first taken for punctuation, then for letters
         readings = [self.decode(x) for x in {bare, token.strip(".,;:?\"'")} if _DISGUISED.search(x)]
-        return [w for x in readings or [bare] for w in _WORD.findall(x)]
+        # the word as it stands is kept, as its signs or double letters may be its own
+        return list(dict.fromkeys(w for x in [bare, *readings] for w in _WORD.findall(x)))
 
 
 def tokens(text: str | None) -> set[str]:

@@ -179,3 +179,15 @@ def test_languages_are_fitted_however_rare(spark):
     few = spark.range(3).select(F.lit("de").alias("lang"), F.concat(F.lit("der "), word).alias("text"))
     field = language.fit(many.union(few), documents=12)
     assert field.labels == ["de", "en"] and field.predict(["der", "the"])[0] == ["de", "en"]
+
+
+def test_signs_at_the_end_and_doubled_letters_are_restored():
+    # Deliberately disguised words, made up for the test.
+    model = np.full((toxicity.ALPHABET, toxicity.ALPHABET), -6, np.float32)
+    for word in ("\0stupid\0", "\0ass\0", "\0hate\0"):
+        for a, b in zip(word, word[1:], strict=False):
+            model[ord(a), ord(b)] = model[ord(a), 0 if b == "\0" else ord(b)] = -0.5
+    restorer = toxicity.Restorer(model)
+    for disguised, plain in {"a55": "ass", "a$$": "ass", "hat3": "hate", "stuupid": "stupid", "hat3!": "hate"}.items():
+        assert plain in restorer.words(disguised)
+    assert "covid" in restorer.words("covid19") and "letter" in restorer.words("letter")
