@@ -191,3 +191,16 @@ def test_signs_at_the_end_and_doubled_letters_are_restored():
     for disguised, plain in {"a55": "ass", "a$$": "ass", "hat3": "hate", "stuupid": "stupid", "hat3!": "hate"}.items():
         assert plain in restorer.words(disguised)
     assert "covid" in restorer.words("covid19") and "letter" in restorer.words("letter")
+
+
+def test_sections_of_a_dialogue_make_the_whole(spark):
+    # A made-up talk; bob is silent in the second section and ann in the third.
+    said = [("system", "Be kind"), ("ann", "Hi"), ("bob", "Yo"), ("ann", "So?"), ("ann", "Well"), ("cy", "é"), ("bob", "Bye"), ("cy", None)]
+    turns = spark.createDataFrame([(1, i, *t) for i, t in enumerate(said)], "conv_id long, turn long, role string, text string")
+    whole = {r.speaker: r for r in chat.perspectives(turns).collect()}
+    parts = chat.perspectives(turns, section_turns=3).orderBy("speaker", "section").collect()
+    assert len(parts) == 9 and set(whole) == {"ann", "bob", "cy"}
+    for name, one in whole.items():
+        own = [r for r in parts if r.speaker == name]
+        assert "".join(r.text for r in own) == one.text and [x for r in own for x in r.learn] == one.learn
+        assert [r.system for r in own] == ["", *["<|system|>\nBe kind<|end|>\n"] * 2]
