@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.storage import stage
 from ..sources.tables import read_table
 from . import (
+    audit,
     bpe,
     chat,
     decontaminate,
     language,
     likelihood,
+    merkle,
     minhash,
+    pages,
     personal,
     pieces,
     quality,
@@ -137,3 +142,33 @@ def text_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
     lexicon = likelihood.Lexicon(likelihood.count_words(docs))
     tokens = likelihood.Tokens(lexicon.frequent)
     return likelihood.score(docs, tokens, likelihood.train(docs, tokens), lexicon)
+
+
+def dataset_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merkle leaf and proof of every document, and whether a lower-cased text of every fifth id is found out."""
+    docs = read_table(spark, source_dir, "documents")
+    text = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    fields = [merkle.framed(F.col(c)) for c in ("doc_id", "source", "lang", "n_chars")]
+    tampered = F.when(fold(F.col("doc_id"), 5) == 0, merkle.digest(*fields, merkle.framed(text)))
+    leaves = docs.select("doc_id", "source", merkle.digest(*fields, merkle.framed(F.col("text"))).alias("leaf"), tampered.alias("found"))
+    proved = merkle.manifest(leaves, "source", "doc_id", "leaf")
+    return proved.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        merkle.proof_digest(F.col("path")).alias("proof_sha256"),
+        merkle.folded(F.coalesce("found", "leaf"), F.col("path")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def filter_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What five text filters remove at each step of each of their 120 orders, by language."""
+    counts = audit.failure_counts(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "labels"))
+    return audit.all_orders(counts)
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    found = pages.main_text(read_table(spark, source_dir, "pages").select("page_id", "url", "html"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
