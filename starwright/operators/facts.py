@@ -177,13 +177,15 @@ def build_fact(
     calendar: DataFrame | None = None,
     calendar_days: int | None = None,
     hot: dict | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Sales fact rows: order, customer, product and date keys valid at order time.
 
     ``lines`` are distinct order lines. A line without a valid customer or
     product version, or outside the calendar, produces no row. ``hot`` maps
     ``customer_number`` and ``product_code`` to their hot values (see
-    :func:`hot_keys_by`); it is estimated from ``lines`` when not given.
+    :func:`hot_keys_by`); it is estimated from ``lines`` when not given. Columns
+    of ``dim_order`` listed in ``keep`` are added at the end.
     """
     base = lines.select("order_number", "customer_number", "product_code", "order_date", "order_amount")
     if hot is None:
@@ -191,7 +193,7 @@ def build_fact(
     with_customer = asof_lookup(base, dim_customer, "customer_number", ["customer_sk"], hot=hot.get("customer_number", []))
     with_product = asof_lookup(with_customer, dim_product, "product_code", ["product_sk"], hot=hot.get("product_code", []))
     with_order = skew_aware_join(
-        with_product, dim_order.select("order_number", "order_sk"), "order_number", hot=hot.get("order_number", [])
+        with_product, dim_order.select("order_number", "order_sk", *keep), "order_number", hot=hot.get("order_number", [])
     )
     if calendar is not None:
         dated = date_lookup(with_order, calendar, "order_date", ["date_sk"], calendar_days)
@@ -206,6 +208,7 @@ def build_fact(
         day_key.alias("order_date_sk"),
         F.col("order_amount").cast("decimal(18,2)"),
         F.to_date("order_date").alias("order_date"),
+        *keep,
     )
 
 

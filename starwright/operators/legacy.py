@@ -12,8 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.keys import row_sequence
+from ..functions.compare import same
+from ..functions.keys import max_key, row_sequence
 from ..schemas import OPEN_END
+from ..sources.storage import stage
+from .dimensions import DimSpec
 from .quality import has_overlap
 
 
@@ -79,3 +82,50 @@ def repair_history(dim: DataFrame, key: str, sk: str, attributes: Sequence[str])
     )
     keyed = row_sequence(positioned, [key, "version"], name=sk)
     return keyed.select(sk, key, *attributes, "version", "effective_date", "expiry_date")
+
+
+def splice_history(old: DataFrame, new: DataFrame, spec: DimSpec, day) -> DataFrame:
+    """Continue an older dimension with the history that extracts from ``day`` on give.
+
+    ``old`` holds clean history; of it, versions that began before ``day`` stay,
+    with their keys. ``new`` is the result of
+    :func:`~starwright.operators.dimensions.dimension_history` for the extracts.
+    The result equals loading them one by one onto ``old``:
+
+    * an open old version lives on if the first extract has its type 2 values, and
+      then expires when the new version it stands for does; otherwise it closes on ``day``;
+    * new versions count on from the key's last old one, and are numbered above
+      all old surrogate keys, by effective date and natural key;
+    * type 1 columns of old versions get the values of the extracts, unless the
+      key is in none of them.
+    """
+    key, sk = spec.natural_key, spec.surrogate_key
+    start, never = F.lit(day), F.lit(OPEN_END)
+    old = old.where(F.col("effective_date") < start).withColumn(
+        "expiry_date", F.when(F.col("expiry_date") == never, never).otherwise(F.least("expiry_date", start))
+    )
+    values = F.struct(*spec.scd2).alias("values")
+    last = old.groupBy(F.col(key).alias("_key")).agg(F.max(F.struct("version", "expiry_date", values)).alias("last"))
+    first = new.where("version = 1").select(
+        F.col(key).alias("_key"), F.struct("effective_date", "expiry_date", values, *spec.scd1).alias("first")
+    )
+    ends = last.join(first, "_key", "full")
+    pairs = [[F.col(f"{side}.values.{c}") for c in spec.scd2] for side in ("last", "first")]
+    goes_on = (F.col("last.expiry_date") == never) & (F.col("first.effective_date") == start) & same(*pairs)
+    ends = stage(ends.withColumn("goes_on", F.coalesce(goes_on, F.lit(False))), "spliced-keys")
+
+    seen = F.col("first").isNotNull()
+    closes = F.when(F.col("goes_on"), F.col("first.expiry_date")).otherwise(start)
+    kept = old.join(ends, F.col(key) == F.col("_key"), "left").select(
+        sk, key,
+        *(F.when(seen, F.col(f"first.{c}")).otherwise(F.col(c)).alias(c) if c in spec.scd1 else F.col(c) for c in spec.attributes),
+        "version", "effective_date",
+        F.when(F.col("expiry_date") == never, closes).otherwise(F.col("expiry_date")).alias("expiry_date"),
+    )
+    before = F.coalesce(F.col("last.version"), F.lit(0)) - F.col("goes_on").cast("int")
+    opened = new.join(ends, F.col(key) == F.col("_key")).where(~F.col("goes_on") | (F.col("version") > 1))
+    opened = stage(
+        opened.select(key, *spec.attributes, (F.col("version") + before).alias("version"), "effective_date", "expiry_date"), "opened"
+    )
+    keyed = row_sequence(opened, ["effective_date", key], name=sk, start=max_key(old, sk) + 1)
+    return kept.unionByName(keyed)

@@ -1,94 +1,49 @@
-"""Create the typed tables of the three layers: staging, warehouse and control.
-
-Each layer is a catalog database whose tables live under ``root/<layer>/``.
-``reset=True`` re-points every table at a new, empty generation folder; the
-old files are left in place for whoever owns them.
-"""
+"""Create a warehouse with all its tables, and fill it from nothing."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ..operators.calendar import date_dimension
-from ..schemas import (
-    COM_SALES_ORDER,
-    CUSTOMER,
-    DIM_CUSTOMER,
-    DIM_DATE,
-    DIM_ORDER,
-    DIM_PRODUCT,
-    FACT_SALES_ORDER,
-    PRODUCT,
-    SALES_ORDER,
-)
+from ..operators.facts import FACT_KEYS, hot_keys_by
+from ..schemas import CUSTOMER, PRODUCT
 from ..session import new_path
 from ..sources import imports, tables
-from pyspark.sql import types as T
-
-CDC_TIME = T.StructType([T.StructField("last_load", T.DateType()), T.StructField("current_load", T.DateType())])
-
-# layer -> (table, schema, partition column)
-LAYOUT = {
-    "staging": [("customer", CUSTOMER, None), ("product", PRODUCT, None), ("sales_order", SALES_ORDER, None)],
-    "warehouse": [
-        ("dim_customer", DIM_CUSTOMER, None),
-        ("dim_product", DIM_PRODUCT, None),
-        ("dim_order", DIM_ORDER, None),
-        ("dim_date", DIM_DATE, None),
-        ("fact_sales_order", FACT_SALES_ORDER, "order_date"),
-        ("com_sales_order", COM_SALES_ORDER, "order_date"),
-    ],
-    "control": [("cdc_time", CDC_TIME, None)],
-}
-
-
-def init_warehouse(spark: SparkSession, root: str, name: str, reset: bool = False) -> dict[str, str]:
-    """Create (or, with ``reset``, empty) every table; returns table name by short name."""
-    root = root.rstrip("/")
-    generation = uuid.uuid4().hex[:8] if reset else "g0"
-    names = {}
-    for layer, entries in LAYOUT.items():
-        db = f"{name}_{layer}"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
-        for table, schema, part in entries:
-            full = f"{db}.{table}"
-            if reset:
-                spark.sql(f"DROP TABLE IF EXISTS {full}")
-            ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
-            parts = f" PARTITIONED BY ({part})" if part else ""
-            spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {full} ({ddl}) USING parquet{parts} "
-                f"LOCATION '{root}/{layer}/{table}/{generation}'"
-            )
-            names[table] = full
-    return names
+from .sales import snapshot_days
+from .warehouse import Warehouse
 
 
 def bootstrap_listing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Create a warehouse, fill staging and the calendar, and list every table with its row count.
 
     Staging receives the latest customer and product extracts and all order
-    lines; the calendar is generated; the other tables start empty.
+    lines as they are, repeated ones included; the other tables start empty.
     """
-    name = f"wh_{uuid.uuid4().hex[:8]}"
-    names = init_warehouse(spark, new_path(spark, "bootstrap"), name)
+    wh = Warehouse.open(spark, new_path(spark, "bootstrap"))
     customers = imports.latest_extract(tables.customer_snapshots(spark, source_dir), CUSTOMER.fieldNames())
     products = imports.latest_extract(tables.product_snapshots(spark, source_dir), PRODUCT.fieldNames())
-    customers.write.insertInto(names["customer"], overwrite=True)
-    products.write.insertInto(names["product"], overwrite=True)
-    tables.order_lines(spark, source_dir).select(*SALES_ORDER.fieldNames()).write.insertInto(names["sales_order"], overwrite=True)
-    date_dimension(spark).write.insertInto(names["dim_date"], overwrite=True)
-    listing = None
-    for layer, entries in LAYOUT.items():
-        for table, schema, _ in entries:
-            counted = spark.table(names[table]).agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(layer).alias("layer"),
-                F.lit(table).alias("table_name"),
-                F.lit(len(schema.fields)).alias("columns"),
-                F.col("rows").cast("long"),
-            )
-            listing = counted if listing is None else listing.unionByName(counted)
-    return listing
+    wh.fill_staging(customers, products, tables.order_lines(spark, source_dir))
+    return wh.sizes()
+
+
+def full_run(spark: SparkSession, source_dir: str, through=None) -> tuple[Warehouse, DataFrame]:
+    """Import and load every extract day in order (up to ``through``), from an empty warehouse.
+
+    Returns the warehouse, and the size of each table after each load.
+    """
+    customers, products = tables.customer_snapshots(spark, source_dir), tables.product_snapshots(spark, source_dir)
+    lines = tables.order_lines(spark, source_dir)
+    wh = Warehouse.open(spark, new_path(spark, "warehouse"))
+    hot = hot_keys_by(lines, FACT_KEYS)
+    counts = []
+    for day in snapshot_days(customers):
+        if through is not None and day > through:
+            break
+        wh.import_day(customers, products, lines, day)
+        wh.load(day, hot=hot)
+        counts += [(day, r["table_name"], r["rows"]) for r in wh.sizes().collect()]
+    return wh, spark.createDataFrame(counts, "load_date date, table_name string, row_count bigint")
+
+
+def table_sizes_per_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of every table after each load of a warehouse built from nothing: one row per load day and table."""
+    return full_run(spark, source_dir)[1]

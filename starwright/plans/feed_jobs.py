@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..schemas import ORDER_LINE_COLUMNS
+from ..session import new_path
 from ..sources import feed, tables
 from ..sources.storage import stage
+from ..sources.versions import StoredTable
+from .warehouse import Warehouse
 
 
 def parsed_feed(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -33,12 +35,18 @@ def feed_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return feed.file_summary(parsed_feed(spark, source_dir))
 
 
+def merge_feed(spark: SparkSession, source_dir: str) -> StoredTable:
+    """Stage the order lines by order day, then merge the export records into the days they belong to."""
+    staged = Warehouse.open(spark, new_path(spark, "feed-merge")).staged_lines
+    staged.merge(tables.order_lines(spark, source_dir))
+    staged.merge(parsed_feed_orders(spark, source_dir))
+    return staged
+
+
 def staged_lines_with_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged order lines after merging the parsed export records, without copies.
 
-    The staged table keeps one row per distinct line; only records not staged
-    yet are added, so a second merge adds nothing.
+    The staged table keeps one row per distinct line. Only order days with a
+    record that is not staged yet are written anew, so a second merge writes nothing.
     """
-    staged = tables.order_lines(spark, source_dir).select(*ORDER_LINE_COLUMNS).distinct()
-    records = feed.good_records(parsed_feed(spark, source_dir))
-    return staged.unionByName(feed.new_lines(staged, records))
+    return merge_feed(spark, source_dir).read()

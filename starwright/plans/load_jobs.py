@@ -50,6 +50,11 @@ def backfilled_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     return backfill(spark, source_dir).fact()
 
 
+def rebuild_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per daily load and rebuilt order day, the fact rows gained and lost, to size backfills."""
+    return backfill(spark, source_dir).rebuild_impact()
+
+
 def backfilled_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     """The product-pair table the series of daily loads leaves (one-pass rebuild)."""
     return seeded(spark, source_dir).pairs()

@@ -62,3 +62,28 @@ SELECT d AS load_date,
   CAST(d + 1 AS TIMESTAMP) AS window_end
 FROM days
 """
+
+TABLE_SIZES_SQL = (
+    "WITH dc AS (" + CUSTOMER_DIMENSION_SQL + "),\n"
+    "dp AS (" + PRODUCT_DIMENSION_SQL + "),\n"
+    """lines AS (SELECT DISTINCT * FROM sales_order),
+days AS (SELECT DISTINCT snapshot_date AS d FROM customer_snapshot),
+f AS (SELECT l.order_number, l.entry_date, p.product_sk FROM lines l
+  JOIN dc c ON c.customer_number = l.customer_number AND """ + _VALID.format(d="c") + """
+  JOIN dp p ON p.product_code = l.product_code AND """ + _VALID.format(d="p") + """),
+pairs AS (SELECT greatest(a.entry_date, b.entry_date) AS entry_date
+  FROM f a JOIN f b ON a.order_number = b.order_number AND a.product_sk < b.product_sk),
+orders AS (SELECT order_number, min(entry_date) AS entry_date FROM lines GROUP BY order_number)
+SELECT d AS load_date, s.table_name, CAST(s.n AS BIGINT) AS row_count FROM days, LATERAL (
+  SELECT 'customer' AS table_name, (SELECT count(*) FROM (SELECT DISTINCT * FROM customer_snapshot WHERE snapshot_date = d)) AS n
+  UNION ALL SELECT 'product', (SELECT count(*) FROM (SELECT DISTINCT * FROM product_snapshot WHERE snapshot_date = d))
+  UNION ALL SELECT 'sales_order', (SELECT count(*) FROM lines WHERE entry_date < d + 1)
+  UNION ALL SELECT 'cdc_time', 1
+  UNION ALL SELECT 'dim_customer', (SELECT count(*) FROM dc WHERE effective_date <= d)
+  UNION ALL SELECT 'dim_product', (SELECT count(*) FROM dp WHERE effective_date <= d)
+  UNION ALL SELECT 'dim_order', (SELECT count(*) FROM orders WHERE entry_date < d + 1)
+  UNION ALL SELECT 'dim_date', (SELECT count(*) FROM range(DATE '2010-01-01', DATE '2050-01-02', INTERVAL 1 DAY))
+  UNION ALL SELECT 'fact_sales_order', (SELECT count(*) FROM f WHERE entry_date < d + 1)
+  UNION ALL SELECT 'com_sales_order', (SELECT count(*) FROM pairs WHERE entry_date < d + 1)) s
+"""
+)

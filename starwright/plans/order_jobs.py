@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import as_date, in_window, month_start, on_days, ts_literal
 from ..functions.draws import uniform
 from ..functions.keys import row_sequence
+from ..operators.baskets import association_rules
 from ..operators.facts import hot_keys_by, skew_aware_join
 from ..schemas import AMOUNT, ORDER_LINE_COLUMNS, TOTAL
 from ..sources import tables
@@ -235,3 +236,8 @@ def heavy_products(spark: SparkSession, source_dir: str, share: float = 0.01) ->
     return counts.where(F.col("lines") >= F.lit(share * total)).select(
         "product_code", F.col("lines").cast("double").alias("lines_est")
     )
+
+
+def basket_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which products are bought along with a set of products, for sets in at least one of 1,000 orders."""
+    return association_rules(tables.order_lines(spark, source_dir), "order_number", "product_code", 1000)

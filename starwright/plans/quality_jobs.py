@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import legacy
+from ..operators.dimensions import dimension_history
 from ..operators.quality import extract_report, has_delimiter
 from ..operators.relational import delete_where_in, update_where_in
 from ..schemas import CUSTOMER_ATTRS, OPEN_END
 from ..sources import tables
+from ..sources.storage import stage
 from . import sales
 
 
@@ -82,3 +84,11 @@ def legacy_repaired(spark: SparkSession, source_dir: str) -> DataFrame:
     """The legacy dimension rebuilt into clean, non-overlapping history."""
     dim = tables.legacy_customer_dimension(spark, source_dir)
     return legacy.repair_history(dim, "customer_number", "customer_sk", list(CUSTOMER_ATTRS))
+
+
+def customers_with_legacy_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer dimension with the older warehouse's history before the first extract."""
+    extracts = tables.customer_snapshots(spark, source_dir)
+    days = sales.snapshot_days(extracts)
+    history = stage(dimension_history(extracts, sales.CUSTOMER, days), "history")
+    return legacy.splice_history(stage(legacy_repaired(spark, source_dir), "legacy"), history, sales.CUSTOMER, days[0])

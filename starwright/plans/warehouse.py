@@ -1,18 +1,18 @@
-"""The warehouse and its daily load.
+"""The warehouse: staging tables, their imports, and the daily load.
 
-Layout under a root folder (one catalog database per warehouse):
+Layout under a root folder:
 
+    tables/<name>/           staged tables, calendar, facts and pairs, and the log of their versions
     dim_customer/run=<id>/   full customer dimension state written by run <id>
     dim_product/run=<id>/    full product dimension state
     dim_order/run=<id>/      order rows added by run <id> (the dimension is append-only)
     control/run=<id>-<status>/  one row per run and status: window, state folders, time
-    fact_sales_order/        catalog table partitioned by order_date
-    com_sales_order/         catalog table partitioned by order_date
 
-Every state goes to a new folder named by the run, so a load never overwrites
-what it reads and a failed or repeated run leaves earlier states intact. The
-control row marking a run as succeeded is written last; the next run starts
-from the newest succeeded row.
+Imports fill the staged tables, and loads read them. Every state goes to a new
+folder, so a load never overwrites what it reads, and a failed or repeated run
+leaves earlier states intact. Facts, pairs and their index become current
+together. The control row marking a run as succeeded is written last; the next
+run starts from the newest succeeded row.
 """
 
 from __future__ import annotations
@@ -25,8 +25,9 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ..functions.dates import as_date, midnight, ts_literal
+from ..functions.dates import as_date, in_window, midnight, ts_literal
 from ..functions.keys import row_sequence
 from ..operators.calendar import calendar_size, date_dimension
 from ..operators.dimensions import (
@@ -37,11 +38,33 @@ from ..operators.dimensions import (
     merge_dimension,
 )
 from ..operators.facts import FACT_KEYS, build_fact, hot_keys_by, product_pairs
-from ..schemas import COM_SALES_ORDER, FACT_SALES_ORDER, LOAD_CONTROL, OPEN_END, ORDER_LINE_COLUMNS, SALES_ORDER
-from ..sources.storage import create_partitioned_table, is_missing, replace_partitions, stage
+from .. import schemas
+from ..schemas import LOAD_CONTROL, OPEN_END, ORDER_LINE_COLUMNS
+from ..sources.storage import is_missing, stage
+from ..sources.versions import Store, StoredTable
 from .order_jobs import rebuild_days
 from .sales import CUSTOMER, PRODUCT
 
+#: Tables of each layer, in the order they are listed.
+LAYERS = {
+    "staging": {"customer": schemas.CUSTOMER, "product": schemas.PRODUCT, "sales_order": schemas.SALES_ORDER},
+    "warehouse": {
+        "dim_customer": schemas.DIM_CUSTOMER,
+        "dim_product": schemas.DIM_PRODUCT,
+        "dim_order": schemas.DIM_ORDER,
+        "dim_date": schemas.DIM_DATE,
+        "fact_sales_order": schemas.FACT_SALES_ORDER,
+        "com_sales_order": schemas.COM_SALES_ORDER,
+    },
+    "control": {"cdc_time": schemas.CDC_TIME},
+}
+#: First and last day of the calendar.
+CALENDAR = ("2010-1-1", "2050-1-1")
+
+# the day an order belongs to is stored with its fact rows, to find orders with lines on several days
+_FACT = T.StructType([*schemas.FACT_SALES_ORDER.fields, T.StructField("home_day", T.DateType())])
+_ORDER_DAYS = T.StructType([T.StructField("order_sk", T.LongType()), *_FACT.fields[-2:]])
+
 
 class LoadError(RuntimeError):
     """A daily load was refused before it changed anything."""
@@ -61,8 +84,9 @@ def load_window(load_date, previous: LoadWindow | None = None) -> LoadWindow:
     return LoadWindow(previous.end if previous is not None else None, end)
 
 
-def _ddl(schema) -> str:
-    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+def _load_day(load_date) -> dt.date:
+    """The day to load: yesterday, unless one is given."""
+    return dt.date.today() - dt.timedelta(days=1) if load_date is None else as_date(load_date)
 
 
 def days_filter(col, days) -> "F.Column":
@@ -89,28 +113,65 @@ def days_filter(col, days) -> "F.Column":
 class Warehouse:
     spark: SparkSession
     root: str
-    database: str
+    store: Store
 
     # ------------------------------------------------------------ creation
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str, database: str | None = None) -> "Warehouse":
-        """Open (creating if needed) the warehouse stored under ``root``."""
+    def open(cls, spark: SparkSession, root: str, reset: bool = False) -> "Warehouse":
+        """Open the warehouse stored under ``root``; a new one starts with a full calendar and empty tables.
+
+        ``reset`` empties all tables. Their earlier versions stay on disk.
+        """
         root = root.rstrip("/")
-        database = database or f"warehouse_{uuid.uuid5(uuid.NAMESPACE_URL, root).hex[:12]}"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-        wh = cls(spark, root, database)
-        create_partitioned_table(spark, wh.fact_table, _ddl(FACT_SALES_ORDER), "order_date", f"{root}/fact_sales_order")
-        create_partitioned_table(spark, wh.pairs_table, _ddl(COM_SALES_ORDER), "order_date", f"{root}/com_sales_order")
+        wh = cls(spark, root, Store(spark, f"{root}/tables"))
+        names = ["dim_date", *LAYERS["staging"], "fact_sales_order", "com_sales_order", "order_days"]
+        if reset:
+            wh._log("reset", dt.date.today(), None, None, "reset")
+            wh.store.commit({n: dict.fromkeys(wh._stored(n).parts()) for n in names})
+        calendar = wh._stored("dim_date")
+        if not calendar.parts():
+            calendar.replace(date_dimension(spark, *map(as_date, CALENDAR)))
         return wh
 
-    @property
-    def fact_table(self) -> str:
-        return f"{self.database}.fact_sales_order"
+    def _stored(self, name: str) -> StoredTable:
+        if name == "sales_order":
+            return StoredTable(self.store, name, schemas.SALES_ORDER, "order_day", F.to_date("order_date"))
+        if name in ("fact_sales_order", "com_sales_order", "order_days"):
+            schema = {"fact_sales_order": _FACT, "com_sales_order": schemas.COM_SALES_ORDER, "order_days": _ORDER_DAYS}[name]
+            return StoredTable(self.store, name, schema, "order_date")
+        return StoredTable(self.store, name, (LAYERS["staging"] | LAYERS["warehouse"])[name])
 
     @property
-    def pairs_table(self) -> str:
-        return f"{self.database}.com_sales_order"
+    def staged_lines(self) -> StoredTable:
+        """Staged order lines, stored by order day."""
+        return self._stored("sales_order")
+
+    def table(self, name: str) -> DataFrame:
+        """The current rows of a table of :data:`LAYERS`."""
+        if name == "cdc_time":
+            last = self.last_completed()
+            rows = [(last["window_start"] and last["window_start"].date(), last["load_date"])] if last else []
+            return self.spark.createDataFrame(rows, schemas.CDC_TIME)
+        own = {"dim_customer": self.customer_dimension, "dim_product": self.product_dimension, "dim_order": self.order_dimension, "fact_sales_order": self.fact}
+        return own[name]() if name in own else self._stored(name).read()
+
+    def create_views(self, prefix: str = "") -> None:
+        """Make all tables known to SQL of this session, as they are now."""
+        for tables in LAYERS.values():
+            for name in tables:
+                self.table(name).createOrReplaceTempView(prefix + name)
+
+    def sizes(self) -> DataFrame:
+        """Layer, name, columns and rows of every table."""
+        listing = None
+        for layer, tables in LAYERS.items():
+            for name, schema in tables.items():
+                counted = self.table(name).agg(F.count(F.lit(1)).alias("rows")).select(
+                    F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), F.lit(len(schema.fields)).alias("columns"), "rows"
+                )
+                listing = counted if listing is None else listing.unionByName(counted)
+        return listing
 
     # ------------------------------------------------------------ state
 
@@ -123,9 +184,11 @@ class Warehouse:
             return self.spark.createDataFrame([], LOAD_CONTROL)
 
     def completed(self) -> list:
-        """Succeeded runs, oldest first (one row per run, so a short list)."""
-        rows = self.control().where(F.col("status") == "succeeded").collect()
-        return sorted(rows, key=lambda r: (r["load_date"], r["finished_at"]))
+        """Succeeded runs since the last reset, oldest first (one row per run, so a short list)."""
+        rows = self.control().where(F.col("status").isin("succeeded", "reset")).collect()
+        reset = max((r["finished_at"] for r in rows if r["status"] == "reset"), default=dt.datetime.min)
+        done = (r for r in rows if r["status"] == "succeeded" and r["finished_at"] > reset)
+        return sorted(done, key=lambda r: (r["load_date"], r["finished_at"]))
 
     def last_completed(self):
         done = self.completed()
@@ -134,7 +197,7 @@ class Warehouse:
     def _read_state(self, path: str | None, spec, snapshot_schema) -> DataFrame:
         if path:
             return self.spark.read.parquet(path)
-        return empty_dimension(self.spark, spec, snapshot_schema)
+        return empty_dimension(self.spark, spec, snapshot_schema or (schemas.CUSTOMER if spec is CUSTOMER else schemas.PRODUCT))
 
     def customer_dimension(self, snapshot_schema=None) -> DataFrame:
         last = self.last_completed()
@@ -155,11 +218,37 @@ class Warehouse:
             )
         return self.spark.read.parquet(*paths)
 
-    def fact(self) -> DataFrame:
-        return self.spark.table(self.fact_table)
+    def fact(self, days=None) -> DataFrame:
+        """The sales fact; with ``days``, only the files of those order days are read."""
+        return self._stored("fact_sales_order").read(days).select(*schemas.FACT_SALES_ORDER.names)
+
+    def rebuild_impact(self) -> DataFrame:
+        """Fact rows that each load gained or lost on each order day it rebuilt.
+
+        Compares the day's rows just before and just after the load, both of which
+        are still stored. Equal rows are matched one to one, so ``rows_after`` is
+        ``rows_before + gained - lost``. Days without rows are listed as well.
+        """
+        columns = schemas.FACT_SALES_ORDER.names
+        loads = self.control().where("status = 'succeeded'").select("load_date", F.col("run_id").alias("note"))
+        earlier = F.lag("written").over(Window.partitionBy("part").orderBy("version"))
+        log = self.store.log().where("table = 'fact_sales_order' and part is not null").withColumn("earlier", earlier)
+        day = F.col("part").cast("date").alias("order_day")
+        changes = stage(log.join(loads, "note").select("note", "load_date", day, "written", "earlier"), "changes")
+        sides = F.array(*(F.struct(F.col(c).alias("written"), F.lit(c == "written").alias("now")) for c in ("written", "earlier")))
+        sides = changes.select("note", "order_day", F.inline(sides)).where("written is not null")
+        rows = self._stored("fact_sales_order").history().withColumn("order_day", F.col("order_date")).join(sides, ["written", "order_day"])
+        copies = rows.groupBy("note", "order_day", *columns).agg(F.count_if("now").alias("now"), F.count_if(~F.col("now")).alias("was"))
+        more = F.col("now") - F.col("was")
+        counted = copies.groupBy("note", "order_day").agg(
+            F.sum("was").alias("rows_before"), F.sum("now").alias("rows_after"),
+            F.sum(F.greatest(more, F.lit(0))).alias("gained"), F.sum(F.greatest(-more, F.lit(0))).alias("lost"),
+        )
+        numbers = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("rows_before", "rows_after", "gained", "lost")]
+        return changes.join(counted, ["note", "order_day"], "left").select("load_date", "order_day", *numbers)
 
     def pairs(self) -> DataFrame:
-        return self.spark.table(self.pairs_table)
+        return self._stored("com_sales_order").read()
 
     def _log(self, run_id: str, load_date, start, end, status: str, states=(None, None, None)) -> None:
         row = (
@@ -171,7 +260,7 @@ class Warehouse:
             states[1],
             states[2],
             status,
-            dt.datetime.now().replace(microsecond=0),
+            dt.datetime.now(),
         )
         self.spark.createDataFrame([row], LOAD_CONTROL).write.mode("overwrite").parquet(
             f"{self.root}/control/run={run_id}-{status}"
@@ -182,38 +271,84 @@ class Warehouse:
         df.write.mode("overwrite").parquet(path)
         return path, self.spark.read.parquet(path)
 
+    # ------------------------------------------------------------ imports
+
+    def fill_staging(self, customers: DataFrame, products: DataFrame, lines: DataFrame) -> None:
+        """Replace all staged tables by the given rows, repeated ones included."""
+        rows = {"customer": customers, "product": products, "sales_order": lines}
+        self.store.commit({n: self._stored(n).write(df, self._stored(n).parts()) for n, df in rows.items()})
+
+    def import_day(self, customer_snapshots: DataFrame, product_snapshots: DataFrame, lines: DataFrame, day) -> None:
+        """Bring the extracts of one day, and the order lines entered up to it, into staging.
+
+        Customers and products are replaced by the distinct rows of the day's
+        extracts. Of the order lines, each distinct one that is not staged yet is
+        added. Only lines entered since the day of the last import are read; that
+        day is read again, so lines that came later on it are not lost, and none
+        is staged twice. All three tables change at once.
+        """
+        day = as_date(day)
+        entered = in_window(F.col("entry_date"), self.staged_lines.mark(), day + dt.timedelta(days=1))
+        jobs = {
+            "customer": lambda: self._stored("customer").write(extract_for_day(customer_snapshots, CUSTOMER, day)),
+            "product": lambda: self._stored("product").write(extract_for_day(product_snapshots, PRODUCT, day)),
+            "sales_order": lambda: self.staged_lines.merged(lines.where(entered)),
+        }
+        self.store.state()
+        with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+            changes = dict(zip(jobs, pool.map(lambda job: job(), jobs.values())))
+        self.store.commit(changes, f"import {day}", {"sales_order": day.isoformat()})
+
+    def load(self, load_date=None, hot: dict | None = None) -> DataFrame:
+        """The daily load (of yesterday, if no day is given) from the staged tables; see :meth:`run_daily`."""
+        load_date = _load_day(load_date)
+        customers, products = (self.table(n).withColumn("snapshot_date", F.lit(load_date)) for n in ("customer", "product"))
+        return self.run_daily(customers, products, self.staged_lines, load_date, hot=hot)
+
     # ------------------------------------------------------------ loads
 
-    def _write_facts(self, lines: DataFrame, customers, products, orders, days, hot: dict) -> None:
+    def _days_together(self, days, index: DataFrame) -> list[dt.date]:
+        """``days`` and all other days of orders with lines on one of them and elsewhere."""
+        on_days = F.col("order_date").isin(days) | F.col("home_day").isin(days)
+        touched = index.where(on_days).select("order_sk").distinct()
+        found = index.join(touched, "order_sk", "left_semi").select(F.explode(F.array("order_date", "home_day"))).distinct()
+        return sorted({r[0] for r in found.collect()} | set(days))
+
+    def _write_facts(self, lines: DataFrame, customers, products, orders, days, hot: dict, run_id: str) -> None:
+        """Rebuild the facts of ``days`` from their lines, and the pairs of every day that shares an order with them."""
+        facts, pairs, index = (self._stored(n) for n in ("fact_sales_order", "com_sales_order", "order_days"))
         calendar = date_dimension(self.spark)
-        rebuilt = lines.where(days_filter(F.col("order_date"), days))
-        fact = build_fact(rebuilt, customers, products, orders, calendar, calendar_size(), hot=hot)
-        replace_partitions(fact, self.fact_table, "order_date", days)
-        # an order can have lines on other days too; its pairs across days belong to the table of all of them
-        stored = self.fact()
-        touched = stored.where(F.col("order_date").isin(list(days))).select("order_sk").distinct()
-        spanned = stored.join(touched, "order_sk", "left_semi").select("order_date").distinct()
-        pair_days = sorted({r[0] for r in spanned.collect()} | set(days))
-        paired = stored.where(F.col("order_date").isin(pair_days)).select("order_sk").distinct()
-        written = stored.join(paired, "order_sk", "left_semi")
+        homes = orders.withColumnRenamed("effective_date", "home_day")
+        fact = build_fact(lines, customers, products, homes, calendar, calendar_size(), hot=hot, keep=["home_day"])
+        new = {"fact_sales_order": facts.write(fact, days)}
+        # few orders have lines on other days than their own, so their index is small and tells which days belong together
+        away = facts.read(days, new["fact_sales_order"]).where("order_date != home_day").select(*_ORDER_DAYS.names).distinct()
+        new["order_days"] = index.write(away, days)
+        pair_days = read_days = days
+        if index.parts() or any(new["order_days"].values()):
+            known = index.read(changes=new["order_days"])
+            pair_days = self._days_together(days, known)
+            # a day's pairs are replaced as a whole, so its other orders need all their lines too
+            read_days = self._days_together(pair_days, known) if len(pair_days) > len(days) else pair_days
         hot_orders = []
         if hot.get("order_number"):
             hot_orders = [
                 r[0] for r in orders.where(F.col("order_number").isin(hot["order_number"])).select("order_sk").collect()
             ]
-        pairs = product_pairs(written, hot=hot_orders).where(F.col("order_date").isin(pair_days))
-        replace_partitions(pairs, self.pairs_table, "order_date", pair_days)
+        written = facts.read(read_days, new["fact_sales_order"])
+        new["com_sales_order"] = pairs.write(product_pairs(written, hot=hot_orders).where(F.col("order_date").isin(pair_days)), pair_days)
+        self.store.commit(new, run_id)
 
     def run_daily(
         self,
         customer_snapshots: DataFrame,
         product_snapshots: DataFrame,
-        staged_lines: DataFrame,
+        staged_lines: DataFrame | StoredTable,
         load_date=None,
         allow_empty: bool = False,
         hot: dict | None = None,
     ) -> DataFrame:
-        """One daily load (of today, if no day is given); returns the fact rows of the days it rebuilt.
+        """One daily load (of yesterday, if no day is given); returns the fact rows of the days it rebuilt.
 
         1. Refuse a load day before the last completed one. Repeating the last
            day reuses its recorded window, and changes nothing.
@@ -231,7 +366,9 @@ class Warehouse:
         loads over the same staged lines; it only steers the join plan.
         """
         spark = self.spark
-        load_date = dt.date.today() if load_date is None else as_date(load_date)
+        load_date = _load_day(load_date)
+        stored = staged_lines if isinstance(staged_lines, StoredTable) else None
+        staged_lines = stored.read() if stored else staged_lines
         done = self.completed()
         last = done[-1] if done else None
         if last is not None and load_date < last["load_date"]:
@@ -249,7 +386,6 @@ class Warehouse:
             staged: list = []
             c_prev = self._read_state(last["customer_state"] if last else None, CUSTOMER, customer_snapshots.schema)
             p_prev = self._read_state(last["product_state"] if last else None, PRODUCT, product_snapshots.schema)
-            lines = staged_lines.select(*ORDER_LINE_COLUMNS).where(F.col("entry_date") < ts_literal(end)).distinct()
             known = self._orders_of(done)
 
             def merge(prev, extract, spec, name):
@@ -270,12 +406,15 @@ class Warehouse:
                 frame.unpersist()
             orders = known.unionByName(added)
             days = sorted(r[0] for r in rebuild_days(staged_lines, load_date, start, end).collect())
-            self._write_facts(lines, customers, products, orders, days, hot)
+            # order lines stored by order day are read for those days only
+            lines = stored.read(days) if stored else staged_lines.where(days_filter(F.col("order_date"), days))
+            lines = lines.select(*ORDER_LINE_COLUMNS).where(F.col("entry_date") < ts_literal(end)).distinct()
+            self._write_facts(lines, customers, products, orders, days, hot, run_id)
         except Exception:
             self._log(run_id, load_date, start, end, "failed")
             raise
         self._log(run_id, load_date, start, end, "succeeded", (c_path, p_path, o_path))
-        return self.fact().where(F.col("order_date").isin(days))
+        return self.fact(days)
 
     def seed_from_history(
         self,
@@ -333,5 +472,5 @@ class Warehouse:
         )
         o_path, orders = self._write_state(orders_df, "dim_order", run_id)
         days = sorted(r[0] for r in lines.select(F.to_date("order_date")).distinct().collect())
-        self._write_facts(lines, customers, products, orders, days, hot)
+        self._write_facts(lines, customers, products, orders, days, hot, run_id)
         self._log(run_id, through, start, end, "succeeded", (c_path, p_path, o_path))

@@ -123,9 +123,9 @@ class StoredTable:
         """Values of the parts that have rows, in order."""
         return sorted(self._held())
 
-    def read(self, parts: Iterable | None = None) -> DataFrame:
-        """The current rows; with ``parts``, only the files of those parts."""
-        held = self._held()
+    def read(self, parts: Iterable | None = None, changes: Changes | None = None) -> DataFrame:
+        """The current rows; with ``parts``, only the files of those parts; with ``changes``, as if they were committed."""
+        held = {p: w for p, w in (self._held() | (changes or {})).items() if w is not None}
         if parts is not None:
             held = {p: held[p] for p in {str(p) for p in parts} if p in held}
         return self._files([f"written={w}" + (f"/{self.part}={p}" if self.part else "") for p, w in sorted(held.items())]).select(

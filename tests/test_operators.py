@@ -104,8 +104,10 @@ def test_invariants_zero_and_detected(spark, tiny):
 
 
 def test_bootstrap_lists_every_table(spark, tiny):
+    from starwright.plans.warehouse import LAYERS
+
     listing = {r.table_name: r for r in bootstrap.bootstrap_listing(spark, tiny).collect()}
-    assert set(listing) == {t for entries in bootstrap.LAYOUT.values() for t, _, _ in entries}
+    assert set(listing) == {t for tables in LAYERS.values() for t in tables}
     lines = spark.read.parquet(f"{tiny}/sales_order.parquet").count()
     assert listing["sales_order"].rows == lines
     assert listing["dim_date"].rows == 14611

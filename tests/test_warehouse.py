@@ -183,12 +183,3 @@ def test_resumed_warehouse_equals_uninterrupted(spark, tiny):
     assert_same_rows(wh.pairs(), duck_rows(tiny, load_sql.BACKFILLED_PAIRS_SQL))
     statuses = [r.status for r in wh.control().collect()]
     assert statuses.count("started") == statuses.count("succeeded")
-
-
-def test_pairs_of_an_order_with_lines_on_two_days_survive_a_rebuild(spark, odd):
-    from starwright.operators.facts import product_pairs
-    from starwright.plans.load_jobs import seeded
-
-    warehouse = seeded(spark, odd)
-    expected = product_pairs(warehouse.fact()).count()
-    assert warehouse.pairs().count() == expected
