@@ -2,7 +2,8 @@
 
 The network predicts every token from the two before and the two after it; the sum
 of the log-probabilities scores a text. Tokens are the most frequent words of the
-corpus, and groups of the others by their last letters. A word of a group also has
+corpus, and groups of the others by their last letters. Each is predicted in two
+steps, its class and its place in the class, so a large vocabulary has few outputs. A word of a group also has
 its own chance within the group, from the counts of all words of the corpus. These
 are a table that grows with the corpus; only the common ones are handed to every
 task, and the rare ones are joined to the texts that hold them. Training is spread over
@@ -26,8 +27,10 @@ from ..sources.storage import stage
 from .common import map_texts, slices
 
 #: Words with a token of their own, and groups for the others; token 0 is the edge of a text.
-FREQUENT, GROUPS = 191, 64
-#: Words whose count every task knows; those of all others are joined.
+FREQUENT, GROUPS = 1_919, 128
+#: Classes of tokens of about the same frequency, and tokens of a class.
+CLASSES, PLACES = 32, 64
+#: Most words whose count every task knows; those of all others are joined.
 COMMON = 20_000
 #: Different words a task counts before it passes the counts on.
 COUNTED = 200_000
@@ -45,6 +48,10 @@ def group(word: str) -> int:
     return 1 + FREQUENT + sum(ord(c) * 31**i for i, c in enumerate(word[-2:])) % GROUPS
 
 
+def words_of(texts: list[str | None]) -> list[list[str]]:
+    return [(t or "").lower().split() for t in texts]
+
+
 class Tokens(dict):
     """Token of each lower-cased word, filled as words are asked for."""
 
@@ -64,7 +71,10 @@ class Tokens(dict):
 
     def windows(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Targets, their neighbours, and the number of words of each text."""
-        split = [(t or "").lower().split() for t in texts]
+        return self.windows_of(words_of(texts))
+
+    def windows_of(self, split: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The same for texts given as their words."""
         sizes = np.array(list(map(len, split)), np.int64)
         edge = [0] * SIDE
         flat = np.array([x for words in split for x in (*edge, *map(self.__getitem__, words))] + edge, np.int64)
@@ -74,7 +84,7 @@ class Tokens(dict):
 
 
 class Network:
-    """Embeddings of the neighbours, one hidden layer, and a softmax over the vocabulary."""
+    """Embeddings of the neighbours, one hidden layer, and a softmax over classes and one over the places in a class."""
 
     def __init__(self, parts: list[np.ndarray]):
         self.parts = parts
@@ -82,39 +92,44 @@ class Network:
     @classmethod
     def new(cls, seed: int = 3) -> Network:
         rng = np.random.default_rng(seed)
-        shapes = [(VOCABULARY, WIDTH), (2 * SIDE * WIDTH, HIDDEN), (HIDDEN,), (HIDDEN, VOCABULARY), (VOCABULARY,)]
-        return cls([(rng.standard_normal(s) * (0.1 if len(s) > 1 else 0)).astype(np.float32) for s in shapes])
+        shapes = [(VOCABULARY, WIDTH), (2 * SIDE * WIDTH, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,), (HIDDEN, PLACES)]
+        parts = [(rng.standard_normal(s) * (0.1 if len(s) > 1 else 0)).astype(np.float32) for s in shapes]
+        return cls([*parts, np.zeros((CLASSES, PLACES), np.float32)])
 
-    def forward(self, near: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        embed, w1, b1, w2, b2 = self.parts
+    def forward(self, near: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Input, hidden layer, and what speaks for each class, and for each place in the class ``kind``."""
+        embed, w1, b1, by_class, b2, by_place, b3 = self.parts
         x = embed[near].reshape(len(near), -1)
         h = np.tanh(x @ w1 + b1)
-        z = h @ w2 + b2
-        z -= z.max(axis=1, keepdims=True)
-        return x, h, z
+        return x, h, h @ by_class + b2, h @ by_place + b3[kind]
 
     def log_chances(self, target: np.ndarray, near: np.ndarray) -> np.ndarray:
         found = [np.zeros(0)]
         for i in range(0, len(target), BATCH):
-            _, _, z = self.forward(near[i : i + BATCH])
-            own = z[np.arange(len(z)), target[i : i + BATCH]]
-            found.append(own - np.log(np.exp(z, out=z).sum(axis=1)))
+            choices = np.divmod(target[i : i + BATCH], PLACES)
+            levels = self.forward(near[i : i + BATCH], choices[0])[2:]
+            each = np.arange(len(choices[0]))
+            found.append(sum(z[each, own] - np.log(np.exp(z).sum(axis=1)) for z, own in zip(levels, choices, strict=True)))
         return np.concatenate(found)
 
     def learn(self, target: np.ndarray, near: np.ndarray, seen: list[np.ndarray]) -> None:
         """One pass of adaptive gradient steps; ``seen`` sums the squared gradients."""
         for i in range(0, len(target), BATCH):
-            t, n = target[i : i + BATCH], near[i : i + BATCH]
-            x, h, z = self.forward(n)
-            p = np.exp(z, out=z)
-            p /= p.sum(axis=1, keepdims=True)
-            p[np.arange(len(t)), t] -= 1
-            p /= len(t)
-            back = (p @ self.parts[3].T) * (1 - h * h)
+            choices, n = np.divmod(target[i : i + BATCH], PLACES), near[i : i + BATCH]
+            x, h, *levels = self.forward(n, choices[0])
+            each = np.arange(len(n))
+            for z, own in zip(levels, choices, strict=True):
+                np.exp(z, out=z)
+                z /= z.sum(axis=1, keepdims=True) * len(n)
+                z[each, own] -= 1 / len(n)
+            p, q = levels
+            back = (p @ self.parts[3].T + q @ self.parts[5].T) * (1 - h * h)
             cells = (n[:, :, None] * WIDTH + np.arange(WIDTH)).ravel()
             embed = np.bincount(cells, (back @ self.parts[1].T).ravel(), VOCABULARY * WIDTH)
             embed = embed.reshape(VOCABULARY, WIDTH).astype(np.float32)
-            for part, slope, sums in zip(self.parts, (embed, x.T @ back, back.sum(0), h.T @ p, p.sum(0)), seen, strict=True):
+            member = (choices[0] == np.arange(CLASSES)[:, None]).astype(np.float32)
+            slopes = (embed, x.T @ back, back.sum(0), h.T @ p, p.sum(0), h.T @ q, member @ q)
+            for part, slope, sums in zip(self.parts, slopes, seen, strict=True):
                 sums += slope * slope
                 part -= RATE * slope / np.sqrt(sums)
 
@@ -159,17 +174,25 @@ class Lexicon:
     """Chance of each word within its group: ``common`` words are known here, the others' counts are in ``rare``."""
 
     def __init__(self, counts: DataFrame):
-        top = counts.orderBy(F.desc("n"), "word").limit(COMMON).collect()
+        # sixteen steps for each doubling of a count, so few sizes whatever the corpus
+        size = F.floor(F.log2("n") * 16)
+        steps, held, least = counts.groupBy(size.alias("size")).agg(F.count("*").alias("words")).collect(), 0, np.inf
+        for step in sorted(steps, reverse=True):
+            held += step["words"]
+            if held > COMMON:
+                break
+            least = step["size"]
+        top = sorted(counts.where(size >= F.lit(float(least))).collect(), key=lambda r: (-r["n"], r["word"]))
         self.frequent = [r["word"] for r in top[:FREQUENT]]
-        grouped = counts.where(~F.col("word").isin(self.frequent)).groupBy("token").agg(F.sum("n").alias("n"))
         self.totals = np.zeros(VOCABULARY)
-        for token, n in grouped.collect():
-            self.totals[token] = np.log(n)
+        own = dict.fromkeys(range(1 + FREQUENT, VOCABULARY), 0)
+        for r in top[:FREQUENT]:
+            own[r["token"]] -= r["n"]
+        for token, n in counts.groupBy("token").agg(F.sum("n").alias("n")).collect():
+            self.totals[token] = np.log(max(1, n + own[token]))
         self.common = dict.fromkeys(self.frequent, 0.0) | {r["word"]: float(np.log(r["n"])) for r in top[FREQUENT:]}
         # a word that is not in the table counts as seen once, so those seen once can be left out
-        least = (top[-1]["n"], top[-1]["word"]) if len(top) == COMMON else (0, "")
-        later = (F.col("n") < least[0]) | ((F.col("n") == least[0]) & (F.col("word") > least[1]))
-        self.rare = counts.where(later & (F.col("n") > 1)).select("word", F.log("n").alias("log_n"))
+        self.rare = counts.where((size < F.lit(float(least))) & (F.col("n") > 1)).select("word", F.log("n").alias("log_n"))
 
 
 def train(docs: DataFrame, tokens: Tokens, text: str = "text", rounds: int = 2) -> Network:
@@ -216,10 +239,10 @@ def score(docs: DataFrame, tokens: Tokens, network: Network, lexicon: Lexicon, t
 
     def compute(texts: list) -> tuple:
         known, model, common, totals = shared.value
-        target, near, sizes = known.windows(texts)
+        split = words_of(texts)
+        target, near, sizes = known.windows_of(split)
         chances, rare, counts = model.log_chances(target, near) - totals[target], [], []
-        for t in texts:
-            words = (t or "").lower().split()
+        for words in split:
             counts.extend(common.get(w, 0.0) for w in words)
             rare.append([w for w in words if w not in common])
         owner = np.repeat(np.arange(len(sizes)), sizes)
