@@ -4,9 +4,10 @@ A long text is cut into overlapping chunks. Each chunk is split into pre-tokens
 on its own, side by side with the others; a chunk that starts inside a word
 begins with wrong boundaries, but soon has the same ones as the chunk before it.
 From the first boundary both share in their overlap on, both stay equal, so the
-text is stitched there and each piece is encoded by itself. Where an overlap has
-no common boundary (one endless run of letters), the earlier chunk is carried on
-until there is one. The ids equal those of the text encoded in one go.
+text is stitched there and each piece is encoded by itself. White space is split
+by what follows it, so no piece ends with any. Where an overlap has no common
+boundary of this kind (one endless run of letters), the earlier chunk is carried
+on until there is one. The ids equal those of the text encoded in one go.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from .common import map_arrays, map_texts
 #: Contractions, letters, digits and other signs with a leading blank, and white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPLIT = regex.compile(SPLIT)
+#: Characters that are white space to some engines only.
+_UNSURE = "\x1c\x1d\x1e\x1f"
 CHUNK, OVERLAP = 50_000, 1_000
 
 
@@ -53,7 +56,7 @@ def pieces(text: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> list[str]:
         split = list(pool.map(lambda s: boundaries(text, s, min(len(text), s + chunk + overlap)), starts))
     cuts, before = [0], split[0]
     for start, own in zip(starts[1:], split[1:], strict=True):
-        common = set(own).intersection(b for b in before if b > cuts[-1])
+        common = set(own).intersection(b for b in before if b > cuts[-1] and not (text[b - 1].isspace() or text[b] in _UNSURE))
         if common:
             cuts.append(min(common))
             before = own

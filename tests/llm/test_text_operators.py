@@ -33,6 +33,14 @@ def test_chunks_encode_like_the_whole_text(text, encoder):
     assert codec.decode(codec.encode(text)) == text.encode()
 
 
+def test_cuts_at_every_offset_of_mixed_white_space(encoder):
+    text = "word,\n\n  next \t\n\n 12\x1c!  \u3000\u3000end\r\n\r\n'll  go\n \nx" * 12
+    whole = encoder.encode_ordinary(text)
+    ranks = bpe.load_ranks()
+    for chunk in range(20, 120):
+        assert bpe.Codec(ranks, chunk, 15).encode(text) == whole
+
+
 def test_token_ids_of_odd_rows(odd_docs):
     ranks = bpe.load_ranks()
     decoded = bpe.decode(bpe.encode(odd_docs, ranks), ranks).collect()
@@ -204,3 +212,14 @@ def test_sections_of_a_dialogue_make_the_whole(spark):
         own = [r for r in parts if r.speaker == name]
         assert "".join(r.text for r in own) == one.text and [x for r in own for x in r.learn] == one.learn
         assert [r.system for r in own] == ["", *["<|system|>\nBe kind<|end|>\n"] * 2]
+
+
+def test_languages_with_long_texts_only_are_learned(spark):
+    long = "und der die das nicht mit eine wird auch sich " * 100
+    rows = [("de", long + str(i)) for i in range(3)] + [("en", f"the and of with that this from which {i}") for i in range(30)]
+    field = language.fit(spark.createDataFrame(rows, "lang string, text string"))
+    assert field.predict(["und das wird auch nicht", "this and that"])[0] == ["de", "en"]
+
+
+def test_words_of_single_letters_are_parted_by_wider_gaps():
+    assert {"you", "lose"} < toxicity.tokens("well y o u  l o s e now") and "a" in toxicity.tokens("a b")
