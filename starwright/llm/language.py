@@ -138,9 +138,14 @@ class Field:
 
 
 def fit(docs: DataFrame, lang: str = "lang", text: str = "text", documents: int = FIT_DOCUMENTS) -> Field:
-    """Fit on about ``documents`` labelled texts of each language, of ordinary length, drawn by a hash of the text."""
-    usable = docs.where(F.col(lang).isNotNull() & F.length(text).between(1, FIT_CHARS))
-    usable = usable.select(F.col(lang).alias("lang"), F.col(text).alias("text"))
+    """Fit on about ``documents`` labelled passages of each language, drawn by a hash of the passage.
+
+    A text of up to ``FIT_CHARS`` characters is one passage, and a longer one has
+    several, so a language with long texts only is learned as well.
+    """
+    passages = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{FIT_CHARS}}}"), F.lit(0))
+    passages = F.when(F.length(text) > FIT_CHARS, passages).otherwise(F.array(text))
+    usable = docs.where(F.col(lang).isNotNull() & (F.length(text) > 0)).select(F.col(lang).alias("lang"), F.explode(passages).alias("text"))
     # copies of a text are drawn together, so they count once
     sizes = usable.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("n"))
     chosen = usable.join(F.broadcast(sizes), "lang").where(drawn(F.col("text"), documents / F.col("n")))
