@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.storage import stage
-from .common import fold, let
+from .common import drawn, fold, let
 
 _BYTE = "0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 #: Kind: (sign a text must hold, pattern). Possessive, so that long runs need neither stack nor retries.
@@ -181,7 +181,7 @@ def fit(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", documents:
     classes no model is fitted.
     """
     share = min(1.0, documents / max(1, docs.count()))
-    some = docs.where(F.pmod(F.xxhash64(F.col(text)), F.lit(1_000_000)) < int(share * 1_000_000))
+    some = docs.where(drawn(F.col(text), share))
     t = F.col(text)
     spans = some.select(fold(t, 4).alias("part"), strict_spans(t).alias("strict"), candidates(t).alias("loose"))
     rows = spans.select("part", "strict", F.explode("loose").alias("c"))
