@@ -40,6 +40,8 @@ REMEMBERED = 500_000
 #: Texts with the usual share of toxic ones that are added to those with a term.
 PRIOR = 10
 _WORD = re.compile(r"[^\W\d_]+")
+#: Single characters with one blank between each two; wider gaps part words.
+_SPACED = re.compile(r"(?<!\S)\S(?:\s\S){2,}(?!\S)")
 _APART = re.compile(r"[^\W_](?:[.*_-][^\W_]){2,}")
 _SIGNS = "[" + "".join(map(re.escape, READINGS)) + "]"
 _LETTER = r"[^\W\d_]"
@@ -133,10 +135,16 @@ class Restorer:
 
 
 def tokens(text: str | None) -> set[str]:
-    """Lower-cased tokens of a text; three or more single characters in a row are one."""
-    found = (text or "").lower().split()
+    """Lower-cased tokens of a text; three or more single characters in a row are one.
+
+    Where wider gaps part such a row into words, these are tokens as well.
+    """
+    text = (text or "").lower()
+    found = text.split()
     single = bytes(len(t) == 1 for t in found)
     distinct, at = set(found), single.find(b"\1\1\1")
+    if at >= 0:
+        distinct.update("".join(run.split()) for run in _SPACED.findall(text))
     while at >= 0:
         end = single.find(b"\0", at)
         end = len(found) if end < 0 else end
@@ -197,7 +205,10 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", documents: int =
     shared = context.broadcast(restorer)
     labels = labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic")
     share = min(1.0, documents / max(1, labels.count()))
-    chosen = labels.where(drawn(F.col("doc_id"), share))
+    chosen = stage(labels.where(drawn(F.col("doc_id"), share)), "drawn-labels")
+    if chosen.count() <= 2 * documents:
+        # few ids and flags, so the texts need not be shuffled to meet them
+        chosen = F.broadcast(chosen)
     rows = docs.select("doc_id", F.col(text).alias("text")).join(chosen, "doc_id")
     rows = rows.select("toxic", (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 0).alias("held"), "text")
     rows = stage(rows, "labelled")
