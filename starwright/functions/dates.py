@@ -34,11 +34,6 @@ def ts_literal(value) -> Column:
     return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def day_start(col: Column) -> Column:
-    """Midnight of a date column, as a time-zone-free timestamp."""
-    return col.cast("timestamp_ntz")
-
-
 def date_key(col: Column) -> Column:
     """The day of a date or timestamp as the integer yyyymmdd."""
     d = F.to_date(col)

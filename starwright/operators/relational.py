@@ -6,18 +6,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.dates import in_window as _in_window
 from ..functions.dates import on_days as _on_days
 from ..schemas import OPEN_END
 
 
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select the schema's columns by name, cast to its types, in its order."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
 def current_rows(dim: DataFrame, expiry_col: str = "expiry_date", open_end=OPEN_END) -> DataFrame:
     """Rows of a versioned table that are still open."""
     return dim.where(F.col(expiry_col) == F.lit(open_end))
@@ -73,8 +67,3 @@ def update_where_in(
 def delete_where_in(df: DataFrame, keys: DataFrame, key: str, negate: bool = False) -> DataFrame:
     """``DELETE FROM df WHERE key [NOT] IN (keys)`` as a new DataFrame."""
     return missing_from(df, keys, key) if not negate else present_in(df, keys, key)
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Identical repeats count once."""
-    return df.distinct()

@@ -43,13 +43,6 @@ def stage(df: DataFrame, purpose: str = "stage", fmt: str = "parquet") -> DataFr
     return df.sparkSession.read.format(fmt).load(path)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "append", fmt: str = "parquet") -> None:
-    """Append to or replace the table stored at ``path``."""
-    if mode not in ("append", "overwrite"):
-        raise ValueError(mode)
-    df.write.mode(mode).format(fmt).save(path)
-
-
 def create_partitioned_table(
     spark: SparkSession, table: str, schema_ddl: str, partition_col: str, location: str, fmt: str = "parquet"
 ) -> None:
