@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import as_date, in_window, month_start, on_days, ts_literal
@@ -65,6 +65,64 @@ def top_pairs(counts: DataFrame, k: int = 100) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "product_code_1", "product_code_2", "orders")
 
 
+def reconcile_orders(export: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per order, how its exported products compare with its staged lines.
+
+    Both sides are stacked and summed by order and product, then by order, so no
+    join is needed and an order of any size is combined before it is shuffled.
+    A product differs if its amounts are unequal or the exported one is null.
+    """
+    key = ["order_number", "product_code"]
+    nothing = F.lit(None).cast(AMOUNT)
+    stacked = export.distinct().select(
+        *key, F.lit(True).alias("out"), F.col("product_amount").alias("out_amount"), nothing.alias("in_amount")
+    ).unionByName(lines.distinct().select(*key, F.lit(False).alias("out"), nothing.alias("out_amount"), F.col("order_amount").alias("in_amount")))
+    products = stacked.groupBy(*key).agg(
+        F.bool_or("out").alias("exported"),
+        F.bool_or(~F.col("out")).alias("staged"),
+        F.sum("out_amount").alias("out_amount"),
+        F.sum("in_amount").alias("in_amount"),
+    )
+    exported, staged = F.col("exported"), F.col("staged")
+    equal = F.coalesce(F.col("out_amount") == F.col("in_amount"), F.lit(False))
+
+    def total(column: str) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0)).cast(TOTAL)
+
+    return products.groupBy("order_number").agg(
+        F.count_if(exported).alias("exported"),
+        F.count_if(staged).alias("staged"),
+        F.count_if(exported & ~staged).alias("missing"),
+        F.count_if(staged & ~exported).alias("extra"),
+        F.count_if(exported & staged & ~equal).alias("differing"),
+        total("out_amount").alias("exported_amount"),
+        total("in_amount").alias("staged_amount"),
+    )
+
+
+def retention(lines: DataFrame) -> DataFrame:
+    """Customers by the month of their first order, and how many of them ordered in each later month.
+
+    Lines are summed to one row for each customer and month first; all later steps work on those.
+    """
+    months = lines.distinct().groupBy("customer_number", month_start(F.col("order_date")).alias("order_month")).agg(
+        F.sum("order_amount").alias("amount")
+    )
+    first = F.min("order_month").over(Window.partitionBy("customer_number"))
+    cells = months.withColumn("cohort_month", first).groupBy("cohort_month", "order_month").agg(
+        F.count(F.lit(1)).alias("active_customers"), F.sum("amount").cast(TOTAL).alias("amount")
+    )
+    # all customers of a cohort ordered in its first month
+    size = F.max(F.when(F.col("order_month") == F.col("cohort_month"), F.col("active_customers")))
+    return cells.select(
+        "cohort_month",
+        "order_month",
+        size.over(Window.partitionBy("cohort_month")).alias("cohort_customers"),
+        "active_customers",
+        "amount",
+    )
+
+
 def generate_orders(
     customers: DataFrame,
     products: DataFrame,
@@ -241,3 +299,13 @@ def heavy_products(spark: SparkSession, source_dir: str, share: float = 0.01) ->
 def basket_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which products are bought along with a set of products, for sets in at least one of 1,000 orders."""
     return association_rules(tables.order_lines(spark, source_dir), "order_number", "product_code", 1000)
+
+
+def export_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order, what the export of the source system and the staged lines do not share."""
+    return reconcile_orders(tables.order_export(spark, source_dir), tables.order_lines(spark, source_dir))
+
+
+def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many customers of each starting month come back in later months."""
+    return retention(tables.order_lines(spark, source_dir))

@@ -91,3 +91,28 @@ HEAVY_PRODUCTS_SQL = """
 SELECT product_code, CAST(count(*) AS DOUBLE) AS lines_est FROM sales_order GROUP BY product_code
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM sales_order)
 """
+
+EXPORT_RECONCILIATION_SQL = """
+WITH e AS (SELECT DISTINCT * FROM order_export),
+s AS (
+  SELECT order_number, product_code, sum(order_amount) AS amount
+  FROM (SELECT DISTINCT * FROM sales_order) GROUP BY ALL
+)
+SELECT coalesce(e.order_number, s.order_number) AS order_number,
+  count(e.product_code) AS exported, count(s.product_code) AS staged,
+  count(*) FILTER (s.product_code IS NULL) AS missing, count(*) FILTER (e.product_code IS NULL) AS extra,
+  count(*) FILTER (e.product_code IS NOT NULL AND s.product_code IS NOT NULL
+                   AND (product_amount IS NULL OR product_amount <> amount)) AS differing,
+  CAST(coalesce(sum(product_amount), 0) AS DECIMAL(28,2)) AS exported_amount,
+  CAST(coalesce(sum(amount), 0) AS DECIMAL(28,2)) AS staged_amount
+FROM e FULL JOIN s ON e.order_number = s.order_number AND e.product_code = s.product_code GROUP BY 1
+"""
+
+CUSTOMER_RETENTION_SQL = """
+WITH l AS (SELECT DISTINCT * FROM sales_order),
+c AS (SELECT customer_number, CAST(date_trunc('month', min(order_date)) AS DATE) AS cohort_month FROM l GROUP BY 1)
+SELECT cohort_month, CAST(date_trunc('month', order_date) AS DATE) AS order_month,
+  (SELECT count(*) FROM c AS o WHERE o.cohort_month = c.cohort_month) AS cohort_customers,
+  count(DISTINCT customer_number) AS active_customers, CAST(sum(order_amount) AS DECIMAL(28,2)) AS amount
+FROM l JOIN c USING (customer_number) GROUP BY 1, 2
+"""

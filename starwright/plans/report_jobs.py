@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.compare import changed
@@ -101,6 +101,23 @@ def one_customer_history(spark: SparkSession, source_dir: str, customer_number:
     return dim.where(F.col("customer_number") == customer_number).orderBy("version")
 
 
+def product_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All versions of every product, oldest first, and what opened each: a new name or category, or its return."""
+    dim = sales.product_history(spark, source_dir)
+    before = Window.partitionBy("product_code").orderBy("version")
+    later = F.col("version") > 1
+
+    def differs(column: str) -> Column:
+        return later & ~F.col(column).eqNullSafe(F.lag(column).over(before))
+
+    return dim.select(
+        *dim.columns,
+        differs("product_name").alias("name_changed"),
+        differs("product_category").alias("category_changed"),
+        (later & (F.lag("expiry_date").over(before) < F.col("effective_date"))).alias("returned"),
+    ).orderBy("product_code", "version")
+
+
 def customer_change_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per extract day: versions opened for new members, new versions, and versions closed."""
     snaps = tables.customer_snapshots(spark, source_dir)

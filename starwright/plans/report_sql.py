@@ -45,6 +45,14 @@ CUSTOMER_ONE_HISTORY_SQL = (
     "WITH dc AS (" + CUSTOMER_DIMENSION_SQL + ")\nSELECT * FROM dc WHERE customer_number = 1 ORDER BY version"
 )
 
+PRODUCT_VERSIONS_SQL = "WITH dp AS (" + PRODUCT_DIMENSION_SQL + """)
+SELECT dp.*,
+  b.version IS NOT NULL AND dp.product_name IS DISTINCT FROM b.product_name AS name_changed,
+  b.version IS NOT NULL AND dp.product_category IS DISTINCT FROM b.product_category AS category_changed,
+  coalesce(b.expiry_date < dp.effective_date, false) AS returned
+FROM dp LEFT JOIN dp AS b ON b.product_code = dp.product_code AND b.version = dp.version - 1
+"""
+
 CUSTOMER_CHANGES_PER_LOAD_SQL = (
     "WITH dc AS (" + CUSTOMER_DIMENSION_SQL + "),\n"
     """days AS (SELECT DISTINCT snapshot_date AS load_date FROM customer_snapshot)

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import ts_literal
-from .storage import is_missing
+from .storage import is_missing, stage
+from .versions import NO_VALUE, StoredTable
 
 
 class ImportRefused(RuntimeError):
@@ -107,6 +108,37 @@ def ingest_increment(
     return appended, new_mark
 
 
+def ingest_from_day(source: DataFrame, target: StoredTable, day_col: str) -> tuple[DataFrame, str | None]:
+    """Take what is new since the marked day, rows that came later on that day included.
+
+    A strict ``>`` mark loses rows that reach the source after an import but carry
+    the day it stopped at. Here the marked day is read again, and its rows are
+    compared with those stored for it; days before it stay unread. ``target``
+    must be cut into parts by ``day_col``, a date. Its new rows and the new mark
+    are one log entry, so an import that stops half-way has taken nothing, and a
+    repeated one takes nothing twice. Equal rows are one row. Rows without a day
+    are compared with all such rows stored. Returns the rows taken and the mark
+    left: the greatest day taken so far as text, None before any.
+    """
+    if target.part != day_col:
+        raise ValueError(f"{target.name} must be cut into parts by {day_col}")
+    mark, day = target.mark(), F.col(day_col)
+    rows = source.select(*target.schema.names)
+    if mark is not None:
+        rows = rows.where((day >= F.lit(dt.date.fromisoformat(mark))) | day.isNull())
+    rows = rows.distinct()
+    if target.parts():
+        # later days than the marked one have no stored rows
+        rows = rows.subtract(target.read([NO_VALUE] if mark is None else [mark, NO_VALUE]))
+    taken = stage(rows, "taken")
+    changes = target.merged(taken)
+    if changes:
+        newest = taken.agg(F.max(day_col)).first()[0]
+        mark = mark if newest is None else newest.isoformat()
+        target.store.commit({target.name: changes}, "import", {} if mark is None else {target.name: mark})
+    return taken, mark
+
+
 def split_bounds(lower: int, upper: int, n: int) -> list[tuple[int | None, int | None]]:
     """``n`` ranges over ``[lower, upper]``; the first and last are open-ended."""
     n = max(1, n)

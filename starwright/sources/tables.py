@@ -33,6 +33,10 @@ def order_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "order_feed")
 
 
+def order_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, "order_export")
+
+
 def legacy_customer_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "legacy_dim_customer")
 

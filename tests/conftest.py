@@ -13,6 +13,7 @@ TABLES = (
     "product_snapshot",
     "sales_order",
     "order_feed",
+    "order_export",
     "legacy_dim_customer",
     "load_runs",
 )
