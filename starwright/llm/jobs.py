@@ -140,8 +140,8 @@ def text_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pseudo-likelihood of every text under a network trained on all of them."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
     lexicon = likelihood.Lexicon(likelihood.count_words(docs))
-    tokens = likelihood.Tokens(lexicon.frequent)
-    return likelihood.score(docs, tokens, likelihood.train(docs, tokens), lexicon)
+    encoded = likelihood.encode(docs, lexicon)
+    return likelihood.score(encoded, likelihood.train(encoded, lexicon.counts), lexicon)
 
 
 def dataset_manifest(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ corpus, and groups of the others by their last letters. Each is predicted in two
 steps, its class and its place in the class, so a large vocabulary has few outputs. A word of a group also has
 its own chance within the group, from the counts of all words of the corpus. These
 are a table that grows with the corpus; only the common ones are handed to every
-task, and the rare ones are joined to the texts that hold them. Training is spread over
+task, and the rare ones are joined to the texts that hold them. Texts are turned
+into tokens once and stored; training and scoring read those. Training is spread over
 the corpus: every task starts from the same weights, learns from all its texts,
 and the results are averaged by the number of tokens behind them.
 """
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..sources.storage import stage
-from .common import map_texts, slices
+from .common import map_arrays, map_texts, slices
 
 #: Words with a token of their own, and groups for the others; token 0 is the edge of a text.
 FREQUENT, GROUPS = 1_919, 128
@@ -38,7 +40,8 @@ COUNTED = 200_000
 REMEMBERED = 500_000
 VOCABULARY = 1 + FREQUENT + GROUPS
 SIDE, WIDTH, HIDDEN = 2, 8, 32
-BATCH, RATE = 4_096, 0.05
+NEAR = np.array([k for k in range(-SIDE, SIDE + 1) if k])
+BATCH, RATE = 2_048, 0.05
 #: Models that are averaged in one group.
 AVERAGED = 200
 
@@ -71,65 +74,85 @@ class Tokens(dict):
 
     def windows(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Targets, their neighbours, and the number of words of each text."""
-        return self.windows_of(words_of(texts))
-
-    def windows_of(self, split: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The same for texts given as their words."""
+        split = words_of(texts)
         sizes = np.array(list(map(len, split)), np.int64)
-        edge = [0] * SIDE
-        flat = np.array([x for words in split for x in (*edge, *map(self.__getitem__, words))] + edge, np.int64)
-        at = np.flatnonzero(flat)
-        near = [k for k in range(-SIDE, SIDE + 1) if k]
-        return flat[at], np.stack([flat[at + k] for k in near], axis=1), sizes
+        return *windows(self.of(chain.from_iterable(split)), sizes), sizes
+
+    def of(self, words) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), np.uint16)
+
+
+def windows(tokens: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Targets and their neighbours for the tokens of texts of these sizes, one after the other."""
+    at = np.arange(len(tokens)) + SIDE * (1 + np.repeat(np.arange(len(sizes)), sizes))
+    flat = np.zeros(len(tokens) + SIDE * (len(sizes) + 1), np.int64)
+    flat[at] = tokens
+    return flat.take(at), flat.take(at[:, None] + NEAR)
 
 
 class Network:
-    """Embeddings of the neighbours, one hidden layer, and a softmax over classes and one over the places in a class."""
+    """Embeddings of the neighbours, one hidden layer, and a softmax over classes and one over the places in a class.
+
+    The last part is not trained: it holds the logarithm of how often each class,
+    and each place in it, is seen at all. The layers learn how the neighbours change that.
+    """
+
+    #: Which outputs belong to the classes and which to the places.
+    SOFTMAX = np.repeat(np.eye(2, dtype=np.float32), (CLASSES, PLACES), axis=0)
 
     def __init__(self, parts: list[np.ndarray]):
         self.parts = parts
 
     @classmethod
-    def new(cls, seed: int = 3) -> Network:
+    def new(cls, counts: np.ndarray | None = None, seed: int = 3) -> Network:
+        """Untrained network for tokens seen this often; without ``counts`` all are alike."""
         rng = np.random.default_rng(seed)
-        shapes = [(VOCABULARY, WIDTH), (2 * SIDE * WIDTH, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,), (HIDDEN, PLACES)]
+        shapes = [(VOCABULARY, WIDTH), (2 * SIDE * WIDTH, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES + PLACES)]
         parts = [(rng.standard_normal(s) * (0.1 if len(s) > 1 else 0)).astype(np.float32) for s in shapes]
-        return cls([*parts, np.zeros((CLASSES, PLACES), np.float32)])
-
-    def forward(self, near: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Input, hidden layer, and what speaks for each class, and for each place in the class ``kind``."""
-        embed, w1, b1, by_class, b2, by_place, b3 = self.parts
-        x = embed[near].reshape(len(near), -1)
-        h = np.tanh(x @ w1 + b1)
-        return x, h, h @ by_class + b2, h @ by_place + b3[kind]
+        seen = (np.ones(VOCABULARY) if counts is None else np.maximum(counts, 1)).reshape(CLASSES, PLACES)
+        by_class = np.broadcast_to(seen.sum(axis=1) / seen.sum(), (CLASSES, CLASSES))
+        by_place = seen / seen.sum(axis=1, keepdims=True)
+        return cls([*parts, np.log(np.hstack([by_class, by_place])).astype(np.float32)])
+
+    def forward(self, near: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Input, hidden layer, and what speaks for each class and for each place in the class ``kind``."""
+        embed, w1, b1, w2, known = self.parts
+        x = embed.take(near, axis=0).reshape(len(near), -1)
+        h = x @ w1
+        h += b1
+        np.maximum(h, 0, out=h)
+        z = h @ w2
+        z += known.take(kind, axis=0)
+        return x, h, z
 
     def log_chances(self, target: np.ndarray, near: np.ndarray) -> np.ndarray:
         found = [np.zeros(0)]
         for i in range(0, len(target), BATCH):
-            choices = np.divmod(target[i : i + BATCH], PLACES)
-            levels = self.forward(near[i : i + BATCH], choices[0])[2:]
-            each = np.arange(len(choices[0]))
-            found.append(sum(z[each, own] - np.log(np.exp(z).sum(axis=1)) for z, own in zip(levels, choices, strict=True)))
+            kind, place = np.divmod(target[i : i + BATCH], PLACES)
+            z, each = self.forward(near[i : i + BATCH], kind)[2], np.arange(len(kind))
+            own = z[each, kind] + z[each, CLASSES + place]
+            np.exp(z, out=z)
+            found.append(own - np.log(z @ self.SOFTMAX).sum(axis=1))
         return np.concatenate(found)
 
     def learn(self, target: np.ndarray, near: np.ndarray, seen: list[np.ndarray]) -> None:
         """One pass of adaptive gradient steps; ``seen`` sums the squared gradients."""
+        w1, w2 = self.parts[1], self.parts[3]
         for i in range(0, len(target), BATCH):
-            choices, n = np.divmod(target[i : i + BATCH], PLACES), near[i : i + BATCH]
-            x, h, *levels = self.forward(n, choices[0])
-            each = np.arange(len(n))
-            for z, own in zip(levels, choices, strict=True):
-                np.exp(z, out=z)
-                z /= z.sum(axis=1, keepdims=True) * len(n)
-                z[each, own] -= 1 / len(n)
-            p, q = levels
-            back = (p @ self.parts[3].T + q @ self.parts[5].T) * (1 - h * h)
+            n = near[i : i + BATCH]
+            kind, place = np.divmod(target[i : i + BATCH], PLACES)
+            x, h, z = self.forward(n, kind)
+            np.exp(z, out=z)
+            z *= (1 / len(n) / (z @ self.SOFTMAX)) @ self.SOFTMAX.T
+            row = np.arange(0, z.size, CLASSES + PLACES)
+            for own in (row + kind, row + CLASSES + place):
+                z.reshape(-1)[own] -= 1 / len(n)
+            back = z @ w2.T
+            back *= h > 0
             cells = (n[:, :, None] * WIDTH + np.arange(WIDTH)).ravel()
-            embed = np.bincount(cells, (back @ self.parts[1].T).ravel(), VOCABULARY * WIDTH)
-            embed = embed.reshape(VOCABULARY, WIDTH).astype(np.float32)
-            member = (choices[0] == np.arange(CLASSES)[:, None]).astype(np.float32)
-            slopes = (embed, x.T @ back, back.sum(0), h.T @ p, p.sum(0), h.T @ q, member @ q)
-            for part, slope, sums in zip(self.parts, slopes, seen, strict=True):
+            embed = np.bincount(cells, (back @ w1.T).ravel(), VOCABULARY * WIDTH)
+            slopes = (embed.reshape(VOCABULARY, WIDTH).astype(np.float32), x.T @ back, back.sum(0), h.T @ z)
+            for part, slope, sums in zip(self.parts, slopes, seen, strict=False):
                 sums += slope * slope
                 part -= RATE * slope / np.sqrt(sums)
 
@@ -185,35 +208,77 @@ class Lexicon:
         top = sorted(counts.where(size >= F.lit(float(least))).collect(), key=lambda r: (-r["n"], r["word"]))
         self.frequent = [r["word"] for r in top[:FREQUENT]]
         self.totals = np.zeros(VOCABULARY)
+        self.counts = np.zeros(VOCABULARY)
+        self.counts[1 : 1 + len(self.frequent)] = [r["n"] for r in top[:FREQUENT]]
         own = dict.fromkeys(range(1 + FREQUENT, VOCABULARY), 0)
         for r in top[:FREQUENT]:
             own[r["token"]] -= r["n"]
         for token, n in counts.groupBy("token").agg(F.sum("n").alias("n")).collect():
-            self.totals[token] = np.log(max(1, n + own[token]))
+            self.counts[token] = n + own[token]
+            self.totals[token] = np.log(max(1, self.counts[token]))
         self.common = dict.fromkeys(self.frequent, 0.0) | {r["word"]: float(np.log(r["n"])) for r in top[FREQUENT:]}
         # a word that is not in the table counts as seen once, so those seen once can be left out
         self.rare = counts.where((size < F.lit(float(least))) & (F.col("n") > 1)).select("word", F.log("n").alias("log_n"))
 
 
-def train(docs: DataFrame, tokens: Tokens, text: str = "text", rounds: int = 2) -> Network:
-    """Train on every word of all texts, ``rounds`` times; without any words the network stays as it began."""
-    network = Network.new()
+def encode(docs: DataFrame, lexicon: Lexicon, text: str = "text") -> DataFrame:
+    """Store for every text its tokens, its number of words, and what the counts say of its words.
+
+    ``known`` sums the log-chances of the common words within their groups;
+    ``rare`` lists the words whose counts are still to be joined. The other
+    columns are kept in ``row``.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((Tokens(lexicon.frequent), lexicon.common, lexicon.totals))
+
+    def compute(texts: list) -> tuple:
+        tokens, common, totals = shared.value
+        split = words_of(texts)
+        words = list(chain.from_iterable(split))
+        sizes = np.array(list(map(len, split)), np.int64)
+        ends = np.cumsum(sizes).tolist()
+        ids = tokens.of(words)
+        logs = np.array(list(map(common.get, words)), np.float64)  # not a number for rare words
+        missing = np.isnan(logs)
+        known = np.bincount(np.repeat(np.arange(len(sizes)), sizes), np.where(missing, 0, logs) - totals[ids], len(sizes))
+        rare: list[list[str]] = [[] for _ in split]
+        places = np.flatnonzero(missing)
+        for owner, place in zip(np.searchsorted(ends, places, side="right").tolist(), places.tolist(), strict=True):
+            rare[owner].append(words[place])
+        packed = [ids[end - size : end].tobytes() for size, end in zip(sizes.tolist(), ends, strict=True)]
+        return packed, sizes.tolist(), known.tolist(), rare
+
+    fields = [("ids", T.BinaryType()), ("n_words", T.LongType()), ("known", T.DoubleType()), ("rare", T.ArrayType(T.StringType()))]
+    others = [c for c in docs.columns if c not in (text, "n_words", "log_likelihood", "per_word")]
+    others = F.struct(*others, F.lit(True).alias("_stored"))  # so that there is a field if the texts come alone
+    rows = docs.select(others.alias("row"), F.col(text).alias("text"))
+    return stage(map_texts(rows, "text", compute, fields).withColumn("at", F.monotonically_increasing_id()), "tokens")
+
+
+def unpacked(ids: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Targets, their neighbours, and the number of words of each stored text."""
+    packed = ids.to_pylist()
+    sizes = np.array(list(map(len, packed)), np.int64) // 2
+    return *windows(np.frombuffer(b"".join(packed), np.uint16), sizes), sizes
+
+
+def train(encoded: DataFrame, counts: np.ndarray | None = None, rounds: int = 2) -> Network:
+    """Train on every token of all texts, ``rounds`` times; without any words the network stays as it began."""
+    network = Network.new(counts)
     for _ in range(rounds):
-        start = docs.sparkSession.sparkContext.broadcast((tokens, network.pack()))
+        start = encoded.sparkSession.sparkContext.broadcast(network.pack())
 
         def learn(batches: Iterator[pa.RecordBatch], start=start) -> Iterator[pa.RecordBatch]:
-            known, packed = start.value
-            own, words = Network.unpack(packed), 0
+            own, words = Network.unpack(start.value), 0
             seen = [np.full(p.shape, 1e-6, np.float32) for p in own.parts]
             for batch in batches:
                 for a, b in slices(batch.column(0)):
-                    target, near, _ = known.windows(batch.column(0).slice(a, b - a).to_pylist())
+                    target, near, _ = unpacked(batch.column(0).slice(a, b - a))
                     own.learn(target, near, seen)
                     words += len(target)
             if words:
                 yield pa.RecordBatch.from_pydict({"words": [float(words)], "model": [own.pack()]})
 
-        models = stage(docs.select(text).mapInArrow(learn, "words double, model binary"), "models")
+        models = stage(encoded.select("ids").mapInArrow(learn, "words double, model binary"), "models")
         count = models.count()
         if not count:
             return network
@@ -233,29 +298,19 @@ def _average(models: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"words": [total], "model": [mean.astype(np.float32).tobytes()]})
 
 
-def score(docs: DataFrame, tokens: Tokens, network: Network, lexicon: Lexicon, text: str = "text") -> DataFrame:
-    """Replace ``text`` by ``n_words``, ``log_likelihood`` (a sum) and ``per_word`` (its mean; null without words)."""
-    shared = docs.sparkSession.sparkContext.broadcast((tokens, network, lexicon.common, lexicon.totals))
+def score(encoded: DataFrame, network: Network, lexicon: Lexicon) -> DataFrame:
+    """The columns in ``row`` with ``n_words``, ``log_likelihood`` (a sum) and ``per_word`` (its mean; null without words)."""
+    shared = encoded.sparkSession.sparkContext.broadcast(network.pack())
 
-    def compute(texts: list) -> tuple:
-        known, model, common, totals = shared.value
-        split = words_of(texts)
-        target, near, sizes = known.windows_of(split)
-        chances, rare, counts = model.log_chances(target, near) - totals[target], [], []
-        for words in split:
-            counts.extend(common.get(w, 0.0) for w in words)
-            rare.append([w for w in words if w not in common])
+    def compute(ids: pa.Array) -> tuple:
+        target, near, sizes = unpacked(ids)
         owner = np.repeat(np.arange(len(sizes)), sizes)
-        total = np.bincount(owner, chances + np.array(counts, np.float64), len(sizes))
-        return sizes.tolist(), total.tolist(), rare
+        return (np.bincount(owner, Network.unpack(shared.value).log_chances(target, near), len(sizes)).tolist(),)
 
-    fields = [("n_words", T.LongType()), ("total", T.DoubleType()), ("rare", T.ArrayType(T.StringType()))]
-    others = F.struct(*(c for c in docs.columns if c not in (text, "n_words", "log_likelihood", "per_word")))
-    rows = docs.select(others.alias("row"), F.col(text).alias("text"))
-    rows = stage(map_texts(rows, "text", compute, fields).withColumn("at", F.monotonically_increasing_id()), "scored")
-    held = rows.select("at", F.explode("rare").alias("word")).join(lexicon.rare, "word")
+    rows = map_arrays(encoded.drop("rare"), "ids", compute, [("chance", T.DoubleType())])
+    held = encoded.select("at", F.explode("rare").alias("word")).join(lexicon.rare, "word")
     added = held.groupBy("at").agg(F.sum("log_n").alias("added"))
-    total = F.col("total") + F.coalesce("added", F.lit(0.0))
-    return rows.drop("rare").join(added, "at", "left").select(
+    total = F.col("chance") + F.col("known") + F.coalesce("added", F.lit(0.0))
+    return rows.join(added, "at", "left").select(
         "row.*", "n_words", total.alias("log_likelihood"), F.when(F.col("n_words") > 0, total / F.col("n_words")).alias("per_word")
-    )
+    ).drop("_stored")

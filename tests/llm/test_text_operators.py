@@ -159,9 +159,11 @@ def test_pseudo_likelihood_learns_order():
 
 def test_every_word_is_trained_on(spark):
     # with four words in turn, each position modulo four has its own word
-    text, tokens = "a b c d " * 20_000, likelihood.Tokens(["a", "b", "c", "d"])
-    network = likelihood.train(spark.createDataFrame([(text,)], "text string"), tokens)
-    target, near, _ = tokens.windows([text])
+    text = "a b c d " * 20_000
+    docs = spark.createDataFrame([(text,)], "text string")
+    lexicon = likelihood.Lexicon(likelihood.count_words(docs))
+    network = likelihood.train(likelihood.encode(docs, lexicon), lexicon.counts)
+    target, near, _ = likelihood.Tokens(lexicon.frequent).windows([text])
     chances = network.log_chances(target, near)
     assert min(chances[target == t].mean() for t in range(1, 5)) > -1
 
@@ -174,7 +176,7 @@ def test_words_of_a_group_have_their_own_chance(spark, monkeypatch):
     docs = spark.createDataFrame([(w, w) for w, n in words.items() for _ in range(n)] + [("none", None), ("all", frequent * 20)], "id string, text string")
     lexicon = likelihood.Lexicon(likelihood.count_words(docs))
     tokens, network = likelihood.Tokens(lexicon.frequent), likelihood.Network.new()
-    rows = likelihood.score(docs, tokens, network, lexicon).collect()
+    rows = likelihood.score(likelihood.encode(docs, lexicon), network, lexicon).collect()
     got = {r.id: r.log_likelihood for r in rows if r.id != "all"}
     same = network.log_chances(*tokens.windows(["king"])[:2])[0]
     assert len(rows) == 18 and got == pytest.approx({w: same + math.log(n / 16) for w, n in words.items()} | {"none": 0})
