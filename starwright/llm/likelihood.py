@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -48,7 +49,12 @@ AVERAGED = 200
 
 def group(word: str) -> int:
     """Token of a word that has none of its own, by its last two letters."""
-    return 1 + FREQUENT + sum(ord(c) * 31**i for i, c in enumerate(word[-2:])) % GROUPS
+    return _ending(word[-2:])
+
+
+@lru_cache(maxsize=100_000)
+def _ending(letters: str) -> int:
+    return 1 + FREQUENT + sum(ord(c) * 31**i for i, c in enumerate(letters)) % GROUPS
 
 
 def words_of(texts: list[str | None]) -> list[list[str]]:
@@ -237,13 +243,17 @@ def encode(docs: DataFrame, lexicon: Lexicon, text: str = "text") -> DataFrame:
         sizes = np.array(list(map(len, split)), np.int64)
         ends = np.cumsum(sizes).tolist()
         ids = tokens.of(words)
-        logs = np.array(list(map(common.get, words)), np.float64)  # not a number for rare words
-        missing = np.isnan(logs)
-        known = np.bincount(np.repeat(np.arange(len(sizes)), sizes), np.where(missing, 0, logs) - totals[ids], len(sizes))
         rare: list[list[str]] = [[] for _ in split]
-        places = np.flatnonzero(missing)
+        logs = -totals[ids]
+        # words with a token of their own are all of its group
+        places = np.flatnonzero(ids > FREQUENT)
         for owner, place in zip(np.searchsorted(ends, places, side="right").tolist(), places.tolist(), strict=True):
-            rare[owner].append(words[place])
+            log = common.get(words[place])
+            if log is None:
+                rare[owner].append(words[place])
+            else:
+                logs[place] += log
+        known = np.bincount(np.repeat(np.arange(len(sizes)), sizes), logs, len(sizes))
         packed = [ids[end - size : end].tobytes() for size, end in zip(sizes.tolist(), ends, strict=True)]
         return packed, sizes.tolist(), known.tolist(), rare
 
