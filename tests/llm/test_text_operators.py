@@ -182,6 +182,22 @@ def test_words_of_a_group_have_their_own_chance(spark, monkeypatch):
     assert len(rows) == 18 and got == pytest.approx({w: same + math.log(n / 16) for w, n in words.items()} | {"none": 0})
 
 
+def test_likelihood_of_odd_rows_and_of_no_rows(spark, odd_docs):
+    def scored(docs):
+        lexicon = likelihood.Lexicon(likelihood.count_words(docs))
+        encoded = likelihood.encode(docs, lexicon)
+        return likelihood.score(encoded, likelihood.train(encoded, lexicon.counts), lexicon)
+
+    found = scored(odd_docs)
+    assert found.columns == ["doc_id", "n_words", "log_likelihood", "per_word"]
+    rows = found.collect()
+    words = {(i, len((t or "").split())) for i, t in ODD}
+    assert len(rows) == len(ODD) and {(r.doc_id, r.n_words) for r in rows} == words
+    assert all((r.per_word is None) == (r.n_words == 0) and r.log_likelihood <= 0 for r in rows)
+    assert len({r.log_likelihood for r in rows if r.doc_id in (4, 5)}) == 1
+    assert scored(odd_docs.limit(0)).collect() == []
+
+
 def test_languages_are_fitted_however_rare(spark):
     # Made-up texts: one language has a million and a half, the other three.
     word = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
