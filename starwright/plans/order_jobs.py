@@ -18,6 +18,7 @@ from ..operators.baskets import association_rules
 from ..operators.facts import hot_keys_by, skew_aware_join
 from ..schemas import AMOUNT, ORDER_LINE_COLUMNS, TOTAL
 from ..sources import tables
+from ..sources.storage import stage
 from . import sales
 
 
@@ -227,7 +228,8 @@ def customer_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def numbered_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct lines numbered 1, 2, 3... in a fixed order, independent of partitioning."""
-    lines = sales.distinct_lines(spark, source_dir)
+    # stored first, as the numbering reads its input several times
+    lines = stage(sales.distinct_lines(spark, source_dir), "distinct-lines")
     order = ["order_number", "product_code", "entry_date", "order_amount", "customer_number", "order_date"]
     return row_sequence(lines, order, name="seq")
 

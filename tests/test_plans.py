@@ -42,3 +42,8 @@ def test_window_filters_reach_the_scan(spark, tiny):
 def test_scan_reads_only_needed_columns(spark, tiny):
     plan = _plan(order_jobs.distinct_customers_by_day(spark, tiny))
     assert "ReadSchema: struct<customer_number:bigint,order_date:timestamp_ntz>" in plan
+
+
+def test_numbering_does_not_repeat_the_deduplication(spark, tiny):
+    plan = _plan(order_jobs.numbered_lines(spark, tiny))
+    assert "Aggregate" not in plan
