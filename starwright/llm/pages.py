@@ -1,14 +1,15 @@
-"""Main text of web pages: declared roles first, then differences between neighbouring pages.
+"""Main text of web pages: differences between neighbouring pages, checked against declared roles.
 
-Markup often says what a part of a page is: an article, a menu, a footer, an
-advert. Where a page declares an article, its text is the result. A page
-without one is compared with the pages of its host whose URL paths come next to
+Every page is compared with the pages of its host whose URL paths come next to
 its own: the lines of each pair are aligned by longest common subsequence, and
 lines that both have are the template of the site and go.
 
-Shared lines of a declared article stay, as articles quote each other and have
-copies. For the same reason two pages with hardly any text of their own are
-copies, and say nothing about their template.
+Markup often says what a part of a page is: an article, a menu, a footer, an
+advert. Menus and adverts go even if no neighbour has the same. Shared lines of a
+declared article stay, as articles quote each other and have copies; for the
+same reason two pages with hardly any text of their own are copies, and say
+nothing about their template. A heading or lead beside the declared article is
+part of the text if the comparison tells it from the template.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.keys import row_sequence
+from ..operators.facts import HOT_SHARE, skew_aware_join
 from ..sources.storage import stage
 from .common import map_arrays, map_texts
 
@@ -97,19 +99,28 @@ def _role(name: str, attributes: str, outer: int) -> int:
 def lines(page: str) -> tuple[bool, list[str]]:
     """Lines of text of a page, and whether they are those of a declared article.
 
-    Without an article with text, they are all lines outside menus, adverts and
-    the like. Character references are decoded, white space is one space, and
-    empty lines are left out. Elements left open end with the element around them.
+    Without an article with text, they are all lines of ``marked_lines``.
+    """
+    found = marked_lines(page)
+    article = [text for inside, text in found if inside]
+    return bool(article), article or [text for _, text in found]
+
+
+def marked_lines(page: str) -> list[tuple[bool, str]]:
+    """Lines of text outside menus, adverts and the like, each with whether it is in a declared article.
+
+    Character references are decoded, white space is one space, and empty lines
+    are left out. Elements left open end with the element around them.
     """
-    found: dict[int, list[str]] = {_OPEN: [], _ARTICLE: []}
+    found: list[tuple[bool, str]] = []
     stack: list[tuple[str, int]] = []
     depth: Counter = Counter()
     role, line, at = _OPEN, [], 0
 
     def end_line() -> None:
         text = _SPACE.sub(" ", html.unescape("".join(line))).strip()
-        if text and role in found:
-            found[role].append(text)
+        if text and role in (_OPEN, _ARTICLE):
+            found.append((role == _ARTICLE, text))
         line.clear()
 
     def close(name: str) -> None:
@@ -142,7 +153,7 @@ def lines(page: str) -> tuple[bool, list[str]]:
         role = stack[-1][1] if stack else _OPEN
     line.append(page[at:])
     end_line()
-    return bool(found[_ARTICLE]), found[_ARTICLE] or found[_OPEN]
+    return found
 
 
 def common_lines(a: list, b: list) -> tuple[list[int], list[int]]:
@@ -187,19 +198,21 @@ def template_lines(a: list[tuple[int, int]], b: list[tuple[int, int]]) -> tuple[
     return in_a, in_b
 
 
-def _templates(found: DataFrame) -> DataFrame:
-    """Places of template lines (``shared``) for each host and digest of lines."""
+def _templates(found: DataFrame) -> tuple[DataFrame, list]:
+    """Places of template lines (``shared``) for each digest of host and lines, and the digests of many pages."""
     hashed = F.transform("lines", lambda x: F.struct(F.xxhash64(x).alias("h"), F.length(x).alias("n")))
     versions = stage(
         found.where(F.col("host").isNotNull() & (F.size("lines") > 0))
-        .groupBy("host", "digest").agg(F.min("path").alias("path"), F.first("lines").alias("lines"))
-        .select("host", "digest", "path", hashed.alias("lines")),
+        .groupBy("host", "digest").agg(F.min("path").alias("path"), F.first("lines").alias("lines"), F.count("*").alias("copies"))
+        .select("host", "digest", "path", "copies", hashed.alias("lines")),
         "page-lines",
     )
+    total = versions.agg(F.sum("copies")).first()[0] or 0
+    copied = [r["digest"] for r in versions.where(F.col("copies") > max(1.0, HOT_SHARE * total)).select("digest").collect()]
     placed = stage(row_sequence(versions, ["host", "path", "digest"], "n", rows_per_range=20_000), "page-order")
     before = placed.select((F.col("n") + 1).alias("n"), "host", F.struct("digest", "lines").alias("a"))
     pairs = placed.select("n", "host", F.struct("digest", "lines").alias("b")).join(before, ["n", "host"])
-    pairs = pairs.select("host", F.col("a.digest").alias("da"), F.col("b.digest").alias("db"), F.array("a.lines", "b.lines").alias("pair"))
+    pairs = pairs.select(F.col("a.digest").alias("da"), F.col("b.digest").alias("db"), F.array("a.lines", "b.lines").alias("pair"))
 
     def align(rows) -> list:
         made = [template_lines(*([(x["h"], x["n"]) for x in page] for page in pair)) for pair in rows.to_pylist()]
@@ -208,32 +221,34 @@ def _templates(found: DataFrame) -> DataFrame:
     places = T.ArrayType(T.IntegerType())
     aligned = map_arrays(pairs, "pair", align, [("in_a", places), ("in_b", places)])
     sides = F.array(F.struct(F.col("da").alias("digest"), F.col("in_a").alias("at")), F.struct(F.col("db").alias("digest"), F.col("in_b").alias("at")))
-    found = aligned.select("host", F.explode(sides).alias("s")).where(F.size("s.at") > 0)
-    return found.groupBy("host", "s.digest").agg(F.array_distinct(F.flatten(F.collect_list("s.at"))).alias("shared"))
+    found = aligned.select(F.explode(sides).alias("s")).where(F.size("s.at") > 0)
+    return found.groupBy("s.digest").agg(F.array_distinct(F.flatten(F.collect_list("s.at"))).alias("shared")), copied
 
 
 def main_text(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
     """Replace column ``page`` by ``text``, the main text of each page; all other columns stay.
 
-    Null and empty pages, and pages without text, give an empty text. A page
-    without a host, or the only one of its host, keeps all lines that no markup
-    marks as aside. Pages of a host with the same lines are one page when neighbours are sought.
+    Null and empty pages, and pages without text, give an empty text. A page that
+    shares no template with a neighbour keeps its declared article, or without one
+    all lines that no markup marks as aside. Pages of a host with the same lines
+    are one page when neighbours are sought.
     """
     rows = pages.select(F.struct(*(c for c in pages.columns if c not in (page, "text"))).alias("row"), F.col(url).alias("url"), F.col(page).alias("page"))
 
     def extract(texts: list) -> list:
-        made = [lines(t or "") for t in texts]
-        return [["\n".join(x) if whole else None for whole, x in made], [None if whole else x for whole, x in made]]
+        made = [marked_lines(t or "") for t in texts]
+        return [[[text for _, text in x] for x in made], [[inside for inside, _ in x] for x in made]]
 
-    found = map_texts(rows, "page", extract, [("text", T.StringType()), ("lines", T.ArrayType(T.StringType()))])
+    found = map_texts(rows, "page", extract, [("lines", T.ArrayType(T.StringType())), ("inside", T.ArrayType(T.BooleanType()))])
     parts = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)([^?#]*)"
     host = F.lower(F.regexp_extract("url", parts, 1))
     found = stage(
-        found.select("row", "text", "lines", F.when(host != "", host).alias("host"), F.regexp_extract("url", parts, 2).alias("path"),
-                     F.sha2(F.array_join("lines", "\n"), 256).alias("digest")),
+        found.select("row", "lines", "inside", F.when(host != "", host).alias("host"), F.regexp_extract("url", parts, 2).alias("path"),
+                     F.when(host != "", F.sha2(F.concat_ws("\n", host, "lines"), 256)).alias("digest")),
         "page-text",
     )
-    undeclared = found.where("text is null")
-    kept = F.filter("lines", lambda x, i: F.coalesce(~F.array_contains("shared", i), F.lit(True)))
-    compared = undeclared.join(_templates(undeclared), ["host", "digest"], "left").select("row", F.array_join(kept, "\n").alias("text"))
-    return found.where("text is not null").select("row", "text").unionByName(compared).select("row.*", "text")
+    templates, copied = _templates(found)
+    compared = skew_aware_join(found.select("row", "lines", "inside", "digest"), templates, "digest", hot=copied, how="left")
+    alone = F.col("shared").isNull() & F.array_contains("inside", True)
+    own = F.filter("lines", lambda x, i: F.col("inside")[i] | ~(alone | F.coalesce(F.array_contains("shared", i), F.lit(False))))
+    return compared.select("row", F.array_join(own, "\n").alias("text")).select("row.*", "text")

@@ -164,3 +164,16 @@ def test_lines_of_neighbouring_pages_go(spark):
         (5, around.format("Only page")), (6, around.format("No address")), (7, ""), (8, "Home"),
     ]
     assert pages.main_text(spark.createDataFrame([], "url string, html string")).select(F.col("text")).collect() == []
+
+
+def test_text_beside_an_article_is_told_from_the_template(spark):
+    """Pages made up for the test: headings stand above the declared articles, between lines that all pages have."""
+    story = "a story long enough to outweigh the lines of the template around it, which no markup declares"
+    page = "<div>Home</div><h1>{0}</h1><article><p>{0} {1}</p><p>Quoted by all</p></article><div>Written by us</div>"
+    names = ["First", "Second", "Third", "Third"]
+    rows = [(i, f"http://site.example/{n}", page.format(n, story)) for i, n in enumerate(names)]
+    rows.append((4, "http://alone.example/", page.format("Alone", story)))
+    got = pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {
+        **{i: f"{n}\n{n} {story}\nQuoted by all" for i, n in enumerate(names)}, 4: f"Alone {story}\nQuoted by all"
+    }
