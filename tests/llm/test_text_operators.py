@@ -9,6 +9,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from starwright.llm import bpe, chat, decontaminate, language, likelihood, minhash, personal, pieces, quality, toxicity
+from starwright.llm.common import drawn
 
 BASE = " ".join(f"w{i}" for i in range(200))
 ODD = [(1, None), (2, ""), (3, " \n "), (4, "one two"), (5, "One  TWO"), (6, BASE), (6, BASE), (7, BASE + " more"), (None, "alone")]
@@ -102,6 +103,22 @@ def test_personal_data_is_found_and_redacted(spark):
     assert rows[1].clean is None and rows[2].clean == "9" * 50_000
 
 
+@pytest.fixture(scope="module")
+def rare_numbers(spark):
+    """A large table of empty texts in which few texts, made up for the test, hold a phone number."""
+    numbers = spark.range(400).select(F.format_string("call +49 30 %07d now", F.col("id") + 1_000_000).alias("text"))
+    # texts that a sample of 40,000 documents by their hash would miss
+    rare = numbers.where(~drawn(F.col("text"), 0.25))
+    others = spark.range(400).select(F.format_string("order 49 30 %07d now", F.col("id") + 1_000_000).alias("text"))
+    texts = rare.unionByName(others).unionByName(spark.range(160_000).select(F.lit("").alias("text")))
+    return texts.select(F.monotonically_increasing_id().alias("doc_id"), "text", F.length("text").alias("n_chars"))
+
+
+def test_personal_data_is_learned_from_all_documents(rare_numbers):
+    judge = personal.fit(rare_numbers)
+    assert judge.trees and "phone" in judge.thresholds
+
+
 def test_piece_counts_are_those_of_the_longest_pieces():
     vocabulary = ["a", "b", "c", "a</w>", "b</w>", "c</w>", "ab", "abc", "bca</w>", "cab"]
     automaton = pieces.Automaton(vocabulary)
