@@ -1,6 +1,7 @@
 """Text operators on small made-up rows, against plain Python versions of the same rules."""
 
 import math
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from starwright.llm import bpe, chat, decontaminate, language, likelihood, minhash, personal, pieces, quality, toxicity
 from starwright.llm.common import drawn
 
@@ -119,6 +121,14 @@ def test_personal_data_is_learned_from_all_documents(rare_numbers):
     assert judge.trees and "phone" in judge.thresholds
 
 
+def test_redaction_learns_from_all_documents(spark, rare_numbers):
+    # a number without its plus sign, made up for the test; its text is not in the part that sets the threshold
+    text = next(t for t in (f"call 49 30 {n} now" for n in range(5550100, 5550200)) if crc32(t.encode()) % 4)
+    docs = rare_numbers.unionByName(spark.createDataFrame([(-1, text, len(text))], "doc_id long, text string, n_chars int"))
+    clean = corpus_pipeline.redact_personal_data(spark, docs, "")
+    assert [tuple(r) for r in clean.where("doc_id = -1").collect()] == [(-1, "call [PHONE] now", 16)]
+
+
 def test_piece_counts_are_those_of_the_longest_pieces():
     vocabulary = ["a", "b", "c", "a</w>", "b</w>", "c</w>", "ab", "abc", "bca</w>", "cab"]
     automaton = pieces.Automaton(vocabulary)
