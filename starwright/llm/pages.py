@@ -203,8 +203,8 @@ def _templates(found: DataFrame) -> tuple[DataFrame, list]:
     hashed = F.transform("lines", lambda x: F.struct(F.xxhash64(x).alias("h"), F.length(x).alias("n")))
     versions = stage(
         found.where(F.col("host").isNotNull() & (F.size("lines") > 0))
-        .groupBy("host", "digest").agg(F.min("path").alias("path"), F.first("lines").alias("lines"), F.count("*").alias("copies"))
-        .select("host", "digest", "path", "copies", hashed.alias("lines")),
+        .select("host", "digest", "path", hashed.alias("lines"))
+        .groupBy("host", "digest").agg(F.min("path").alias("path"), F.first("lines").alias("lines"), F.count("*").alias("copies")),
         "page-lines",
     )
     total = versions.agg(F.sum("copies")).first()[0] or 0
@@ -248,7 +248,10 @@ def main_text(pages: DataFrame, url: str = "url", page: str = "html") -> DataFra
         "page-text",
     )
     templates, copied = _templates(found)
-    compared = skew_aware_join(found.select("row", "lines", "inside", "digest"), templates, "digest", hot=copied, how="left")
+    # lines of an article stay whatever neighbours have, so only pages with others are joined
+    beside = F.exists("inside", lambda x: ~x)
+    compared = skew_aware_join(found.where(beside).select("row", "lines", "inside", "digest"), templates, "digest", hot=copied, how="left")
     alone = F.col("shared").isNull() & F.array_contains("inside", True)
     own = F.filter("lines", lambda x, i: F.col("inside")[i] | ~(alone | F.coalesce(F.array_contains("shared", i), F.lit(False))))
-    return compared.select("row", F.array_join(own, "\n").alias("text")).select("row.*", "text")
+    texts = compared.select("row", F.array_join(own, "\n").alias("text"))
+    return texts.unionByName(found.where(~beside).select("row", F.array_join("lines", "\n").alias("text"))).select("row.*", "text")
