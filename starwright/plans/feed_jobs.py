@@ -46,7 +46,7 @@ def merge_feed(spark: SparkSession, source_dir: str) -> StoredTable:
 def staged_lines_with_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged order lines after merging the parsed export records, without copies.
 
-    The staged table keeps one row per distinct line. Only order days with a
-    record that is not staged yet are written anew, so a second merge writes nothing.
+    The staged table keeps one row per distinct line. Records that are not staged
+    yet are stored beside the lines of their order day, so a second merge writes nothing.
     """
     return merge_feed(spark, source_dir).read()

@@ -9,6 +9,9 @@ all tables as they were, and every earlier version stays readable.
     <root>/<table>/written=<id>/<column>=<value>/    the rows of one write
     <root>/log/<version>-<id>/                       where the parts it changed are
 
+Rows that are only added lie beside those a part has already, so a part can
+consist of several writes.
+
 One writer at a time is assumed. A :class:`Store` reads the log once and then
 follows its own commits; open a new one to see what others wrote.
 """
@@ -27,12 +30,17 @@ from pyspark.sql import types as T
 
 from .storage import is_missing, stage
 
+#: A part that consists of this many writes is written anew as one.
+MOST_WRITES = 16
+#: Tasks that the new rows of one part can spread over.
+TASKS_A_PART = 4
+
 LOG = T.StructType(
     [
         T.StructField("version", T.LongType()),
         T.StructField("table", T.StringType()),
         T.StructField("part", T.StringType()),  # null: only a mark was saved
-        T.StructField("written", T.StringType()),  # null: the part has no rows any more
+        T.StructField("written", T.StringType()),  # joined by +; null: the part has no rows any more
         T.StructField("note", T.StringType()),
         T.StructField("mark", T.StringType()),
     ]
@@ -40,7 +48,7 @@ LOG = T.StructType(
 WHOLE = "all"
 NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
-#: Parts of a table that changed: the write that holds each one now, or None where it is empty.
+#: Parts of a table that changed: the writes that hold each one now, joined by +, or None where it is empty.
 Changes = dict[str, str | None]
 
 
@@ -66,7 +74,7 @@ class Store:
             return self.spark.createDataFrame([], LOG)
 
     def state(self) -> tuple[int, dict[str, dict[str, str]], dict[str, str]]:
-        """Newest version, the write that holds each part of each table, and the newest mark of each table."""
+        """Newest version, the writes that hold each part of each table, and the newest mark of each table."""
         if self._state is None:
             marked = F.when(F.col("mark").isNotNull(), F.struct("version", "mark"))
             # one short row for each part
@@ -128,13 +136,13 @@ class StoredTable:
         held = {p: w for p, w in (self._held() | (changes or {})).items() if w is not None}
         if parts is not None:
             held = {p: held[p] for p in {str(p) for p in parts} if p in held}
-        return self._files([f"written={w}" + (f"/{self.part}={p}" if self.part else "") for p, w in sorted(held.items())]).select(
-            *self.schema.names
-        )
+        folders = [f"written={w}" + (f"/{self.part}={p}" if self.part else "") for p, ws in sorted(held.items()) for w in ws.split("+")]
+        return self._files(folders).select(*self.schema.names)
 
     def history(self) -> DataFrame:
         """Rows of every version, each with the write it came from (``written``)."""
-        writes = self.store.log().where((F.col("table") == self.name) & F.col("written").isNotNull()).select("written").distinct()
+        writes = self.store.log().where((F.col("table") == self.name) & F.col("written").isNotNull())
+        writes = writes.select(F.explode(F.split("written", r"\+"))).distinct()
         return self._files([f"written={r[0]}" for r in writes.collect()]).select("written", *self.schema.names)
 
     def _files(self, folders: Sequence[str]) -> DataFrame:
@@ -150,10 +158,12 @@ class StoredTable:
 
     # ------------------------------------------------------------ writing
 
-    def write(self, rows: DataFrame, emptied: Iterable = ()) -> Changes:
+    def write(self, rows: DataFrame, emptied: Iterable = (), dealt: bool = False) -> Changes:
         """Store rows in a new folder; readers do not see them before they are committed.
 
         Parts listed in ``emptied`` that get no rows are empty from then on.
+        ``dealt`` says that the rows of a part lie in few tasks already, so they
+        are not shuffled again.
         """
         written = f"w{uuid.uuid4().hex[:15]}"
         path = f"{self.store.root}/{self.name}/written={written}"
@@ -163,7 +173,8 @@ class StoredTable:
             return {WHOLE: written}
         if self.part_of is not None:
             rows = rows.withColumn(self.part, self.part_of)
-        rows.hint("rebalance", self.part).write.partitionBy(self.part).parquet(path)
+        rows = rows if dealt else rows.hint("rebalance", self.part)
+        rows.write.partitionBy(self.part).parquet(path)
         files = self._files([f"written={written}"]).inputFiles()
         filled = {unquote(f.rsplit(f"/{self.part}=", 1)[1].split("/")[0]): written for f in files}
         return dict.fromkeys(str(p) for p in emptied) | filled
@@ -172,25 +183,55 @@ class StoredTable:
         """Replace the whole table; returns the new version."""
         return self.store.commit({self.name: self.write(rows, self.parts())}, note)
 
+    def added(self, rows: DataFrame) -> Changes:
+        """Write the rows that are not stored yet, each once, beside those of their parts, without committing it.
+
+        One shuffle brings equal rows together and the rows of a part into few
+        tasks, so it serves the comparison with the stored rows and the writing.
+        """
+        columns, value, held = self.schema.names, self._value(), self._held()
+        both = rows.select(*columns, F.lit(False).alias("_stored"))
+        if held:
+            both = both.unionByName(self.read(_names(rows.select(value))).withColumn("_stored", F.lit(True)))
+        place = F.pmod(F.xxhash64(*columns), F.lit(TASKS_A_PART)).cast("int")
+        both = both.withColumn("_part", value).withColumn("_place", place).repartition("_part", "_place")
+        fresh = both.groupBy("_part", "_place", *columns).agg(F.bool_or("_stored").alias("_stored")).where(~F.col("_stored"))
+        new = self.write(fresh, dealt=True)
+        if not self.part and self._files([f"written={new[WHOLE]}"]).isEmpty():
+            return {}
+        return {p: f"{held[p]}+{w}" if p in held else w for p, w in new.items()}
+
+    def newest(self, changes: Changes) -> DataFrame:
+        """The rows that the last write of each changed part holds."""
+        return self.read(changes, {p: w and w.rsplit("+", 1)[-1] for p, w in changes.items()})
+
+    def gathered(self, changes: Changes) -> Changes:
+        """``changes``, with each part that consists of many writes written anew as one."""
+        many = [p for p, w in changes.items() if w and w.count("+") >= MOST_WRITES]
+        return changes | (self.write(self.read(many, changes)) if many else {})
+
+    def _value(self) -> Column:
+        return self.part_of if self.part_of is not None else F.col(self.part) if self.part else F.lit(WHOLE)
+
     def merged(self, rows: DataFrame, keys: Sequence[str] | None = None) -> Changes:
         """Write what :meth:`merge` would change, without committing it."""
         columns = self.schema.names
         keys = list(keys or columns)
-        value = self.part_of if self.part_of is not None else F.col(self.part) if self.part else F.lit(WHOLE)
+        if keys == columns:
+            return self.gathered(self.added(rows))
+        value = self._value()
         rows = rows.select(*columns).distinct()
         if self._held():
             rows = stage(rows, "merged")
             rows = rows.subtract(self.read(_names(rows.select(value))))
         fresh = stage(rows, "fresh")
-        if keys != columns and fresh.groupBy(*keys).count().where("count > 1").limit(1).count():
+        if fresh.groupBy(*keys).count().where("count > 1").limit(1).count():
             raise MergeConflict(f"two different rows have the same {', '.join(keys)}")
         touched = _names(fresh.select(value))
         if not touched:
             return {}
-        kept = self.read(touched)
-        if keys != columns:
-            news = fresh.select(*(F.col(k).alias(f"_new_{k}") for k in keys))
-            kept = kept.join(news, [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys], "left_anti")
+        news = fresh.select(*(F.col(k).alias(f"_new_{k}") for k in keys))
+        kept = self.read(touched).join(news, [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys], "left_anti")
         return self.write(kept.unionByName(fresh))
 
     def merge(self, rows: DataFrame, keys: Sequence[str] | None = None, note: str | None = None) -> int:
@@ -198,8 +239,8 @@ class StoredTable:
 
         ``keys`` (all columns if not given: rows are only added) must fix the
         part of a row. Equal rows are one row, nulls are equal, and stored rows
-        that appear unchanged in ``rows`` are left alone. Only parts with a new
-        or changed row are written. Merging the same rows again writes nothing.
+        that appear unchanged in ``rows`` are left alone. Only parts with a
+        changed row are written anew. Merging the same rows again writes nothing.
         """
         changes = self.merged(rows, keys)
         if changes:

@@ -43,6 +43,18 @@ def test_merge_copies_only_touched_parts(spark, table):
     assert all("day=2024-01-02" in f for f in files(table.read()) - before)
 
 
+def test_added_rows_lie_beside_stored_ones(spark, table, monkeypatch):
+    monkeypatch.setattr("starwright.sources.versions.MOST_WRITES", 2)
+    table.merge(frame(spark, (1, at(1), 10), (2, at(1), 10)))
+    before = files(table.read())
+    table.merge(frame(spark, (2, at(1), 10), (3, at(1), 10)))
+    assert before < files(table.read())
+    # a part in many pieces becomes one again
+    table.merge(frame(spark, (4, at(1), 10)))
+    assert not before & files(table.read())
+    assert sorted(rows_of(table.read())) == [(n, at(1), 10) for n in (1, 2, 3, 4)]
+
+
 def test_merging_again_writes_nothing(spark, table):
     rows = frame(spark, (1, at(1), 10), (2, at(2), None))
     table.merge(rows)
