@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import ts_literal
-from .storage import is_missing, stage
-from .versions import NO_VALUE, StoredTable
+from .storage import is_missing
+from .versions import StoredTable
 
 
 class ImportRefused(RuntimeError):
@@ -126,16 +126,13 @@ def ingest_from_day(source: DataFrame, target: StoredTable, day_col: str) -> tup
     rows = source.select(*target.schema.names)
     if mark is not None:
         rows = rows.where((day >= F.lit(dt.date.fromisoformat(mark))) | day.isNull())
-    rows = rows.distinct()
-    if target.parts():
-        # later days than the marked one have no stored rows
-        rows = rows.subtract(target.read([NO_VALUE] if mark is None else [mark, NO_VALUE]))
-    taken = stage(rows, "taken")
-    changes = target.merged(taken)
+    # later days than the marked one have no stored rows to compare with
+    changes = target.added(rows)
+    taken = target.newest(changes)
     if changes:
         newest = taken.agg(F.max(day_col)).first()[0]
         mark = mark if newest is None else newest.isoformat()
-        target.store.commit({target.name: changes}, "import", {} if mark is None else {target.name: mark})
+        target.store.commit({target.name: target.gathered(changes)}, "import", {} if mark is None else {target.name: mark})
     return taken, mark
 
 

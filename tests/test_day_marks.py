@@ -37,6 +37,13 @@ def test_late_rows_of_the_marked_day_are_taken_once(spark, table):
     assert again.mark() == "2024-01-03" and sorted(rows_of(again.read()), key=str) == sorted({*rows, *late}, key=str)
 
 
+def test_taken_rows_are_written_once(spark, table):
+    take(spark, table, (1, 5, FIRST))
+    taken, _ = ingest_from_day(spark.createDataFrame([(1, 5, FIRST), (2, 5, FIRST)], SCHEMA), table, "entered")
+    assert rows_of(taken) == [(2, 5, FIRST)]
+    assert set(taken.inputFiles()) < set(table.read().inputFiles())
+
+
 def test_days_before_the_mark_stay_unread(spark, table, tmp_path):
     take(spark, table, (1, 5, SECOND))
     spark.createDataFrame([(9, 9, FIRST), (2, 5, SECOND)], SCHEMA).write.partitionBy("entered").parquet(f"{tmp_path}/source")
