@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from ..sources.storage import stage
 
+#: Stored baskets take few bytes but much work, so tasks are cut by their number.
+BASKETS_A_TASK = 200_000
+
 
 def association_rules(lines: DataFrame, basket: str, item: str, one_in: int) -> DataFrame:
     """Rules between items that are together in at least one of ``one_in`` baskets.
@@ -27,7 +30,9 @@ def association_rules(lines: DataFrame, basket: str, item: str, one_in: int) ->
     least = -(-total // one_in)
     # half a basket less, so that rounding never asks for one more
     share = max(0.0, (least - 0.5) / total) if total else 1.0
-    rules = FPGrowth(itemsCol="items", minSupport=share, minConfidence=0.0).fit(baskets).associationRules
+    tasks = max(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // BASKETS_A_TASK))
+    growth = FPGrowth(itemsCol="items", minSupport=share, minConfidence=0.0, numPartitions=tasks)
+    rules = growth.fit(baskets.repartition(tasks)).associationRules
     return rules.select(
         F.array_sort("antecedent").alias("antecedent"),
         F.col("consequent")[0].alias("consequent"),

@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 
+from starwright.operators import baskets as basket_rules
 from starwright.operators.baskets import association_rules
 from starwright.operators.dimensions import DimSpec, dimension_history, extract_for_day, merge_dimension
 from starwright.operators.legacy import splice_history
@@ -92,3 +93,18 @@ def test_rules_equal_a_search_of_all_sets(spark):
     assert max(len(antecedent) for antecedent, *_ in want) > 1
     assert sorted(got) == sorted(want)
     assert association_rules(frame.limit(0), "basket", "item", 20).collect() == []
+
+
+def test_many_baskets_are_counted_in_many_tasks(spark, monkeypatch):
+    tasks = []
+
+    class Watched(basket_rules.FPGrowth):
+        def fit(self, baskets):
+            tasks.append((baskets.rdd.getNumPartitions(), self.getNumPartitions()))
+            return super().fit(baskets)
+
+    monkeypatch.setattr(basket_rules, "FPGrowth", Watched)
+    monkeypatch.setattr(basket_rules, "BASKETS_A_TASK", 10)
+    lines = spark.range(400).selectExpr("id div 2 as basket", "id % 2 as item")
+    assert association_rules(lines, "basket", "item", 20).count() == 2
+    assert tasks == [(20, 20)]
