@@ -22,7 +22,7 @@ from ..operators.dimensions import (
     order_dimension,
     validate_extract,
 )
-from ..operators.facts import FACT_KEYS, build_fact, hot_keys_by
+from ..operators.facts import FACT_KEYS, build_fact, distinct_by_order, hot_keys_by
 from ..schemas import CUSTOMER_ATTRS, ORDER_LINE_COLUMNS, PRODUCT_ATTRS
 from ..session import new_path
 from ..sources import tables
@@ -125,9 +125,9 @@ def star_inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFr
         return c.result(), p.result(), o.result(), h.result()
 
 
-def star_fact(spark: SparkSession, source_dir: str, customers=None, products=None, orders=None, hot=None) -> DataFrame:
-    """Every distinct order line resolved against the final dimensions."""
-    lines = distinct_lines(spark, source_dir)
+def star_fact(spark: SparkSession, source_dir: str, customers=None, products=None, orders=None, hot=None, home_day=False) -> DataFrame:
+    """Every distinct order line resolved against the final dimensions; with ``home_day``, also the day its order belongs to."""
+    lines = tables.order_lines(spark, source_dir).select(*ORDER_LINE_COLUMNS)
     if customers is None and products is None and orders is None:
         customers, products, orders, hot = star_inputs(spark, source_dir)
     elif hot is None:
@@ -136,4 +136,5 @@ def star_fact(spark: SparkSession, source_dir: str, customers=None, products=Non
     products = products if products is not None else product_history(spark, source_dir)
     orders = orders if orders is not None else stage(order_dimension(lines), "dim-order")
     calendar, days = sales_calendar(spark)
-    return build_fact(lines, customers, products, orders, calendar, days, hot=hot)
+    orders, keep = orders.withColumnRenamed("effective_date", "home_day"), ["home_day"] if home_day else []
+    return build_fact(distinct_by_order(lines, hot), customers, products, orders, calendar, days, hot=hot, keep=keep)

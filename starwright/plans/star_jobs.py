@@ -105,10 +105,10 @@ def customer_key_assignment_step(spark: SparkSession, source_dir: str) -> DataFr
 # ---------------------------------------------------------------- facts
 
 
-def _stored_by_day(df: DataFrame, purpose: str) -> DataFrame:
+def _stored_by_day(df: DataFrame, purpose: str, dealt: bool = False) -> DataFrame:
     """Write ``df`` with one partition per order day, and return the stored table."""
     path = new_path(df.sparkSession, purpose)
-    write_partitions(df, path, "order_date")
+    write_partitions(df, path, "order_date", dealt=dealt)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
@@ -119,8 +119,8 @@ def sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_product_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pairs of an order's fact rows with different products, with both amounts, stored by order day."""
-    fact = stage(sales.star_fact(spark, source_dir), "fact")
-    return _stored_by_day(product_pairs(fact, hot=hot_keys_by(fact, ["order_sk"])["order_sk"]), "pairs")
+    fact = stage(sales.star_fact(spark, source_dir, home_day=True), "fact")
+    return _stored_by_day(product_pairs(fact, hot=hot_keys_by(fact, ["order_sk"])["order_sk"]), "pairs", dealt=True)
 
 
 def lines_with_customer_version(spark: SparkSession, source_dir: str) -> DataFrame:
