@@ -37,7 +37,7 @@ from ..operators.dimensions import (
     extract_for_day,
     merge_dimension,
 )
-from ..operators.facts import FACT_KEYS, build_fact, hot_keys_by, product_pairs
+from ..operators.facts import FACT_KEYS, build_fact, distinct_by_order, hot_keys_by, product_pairs
 from .. import schemas
 from ..schemas import LOAD_CONTROL, OPEN_END, ORDER_LINE_COLUMNS
 from ..sources.storage import is_missing, stage
@@ -315,10 +315,11 @@ class Warehouse:
         return sorted({r[0] for r in found.collect()} | set(days))
 
     def _write_facts(self, lines: DataFrame, customers, products, orders, days, hot: dict, run_id: str) -> None:
-        """Rebuild the facts of ``days`` from their lines, and the pairs of every day that shares an order with them."""
+        """Rebuild the facts of ``days`` from their distinct lines, and the pairs of every day that shares an order with them."""
         facts, pairs, index = (self._stored(n) for n in ("fact_sales_order", "com_sales_order", "order_days"))
         calendar = date_dimension(self.spark)
         homes = orders.withColumnRenamed("effective_date", "home_day")
+        lines = distinct_by_order(lines, hot)
         fact = build_fact(lines, customers, products, homes, calendar, calendar_size(), hot=hot, keep=["home_day"])
         new = {"fact_sales_order": facts.write(fact, days)}
         # few orders have lines on other days than their own, so their index is small and tells which days belong together
@@ -336,7 +337,8 @@ class Warehouse:
                 r[0] for r in orders.where(F.col("order_number").isin(hot["order_number"])).select("order_sk").collect()
             ]
         written = facts.read(read_days, new["fact_sales_order"])
-        new["com_sales_order"] = pairs.write(product_pairs(written, hot=hot_orders).where(F.col("order_date").isin(pair_days)), pair_days)
+        paired = product_pairs(written, hot=hot_orders).where(F.col("order_date").isin(pair_days))
+        new["com_sales_order"] = pairs.write(paired, pair_days, dealt=True)
         self.store.commit(new, run_id)
 
     def run_daily(
@@ -408,7 +410,7 @@ class Warehouse:
             days = sorted(r[0] for r in rebuild_days(staged_lines, load_date, start, end).collect())
             # order lines stored by order day are read for those days only
             lines = stored.read(days) if stored else staged_lines.where(days_filter(F.col("order_date"), days))
-            lines = lines.select(*ORDER_LINE_COLUMNS).where(F.col("entry_date") < ts_literal(end)).distinct()
+            lines = lines.select(*ORDER_LINE_COLUMNS).where(F.col("entry_date") < ts_literal(end))
             self._write_facts(lines, customers, products, orders, days, hot, run_id)
         except Exception:
             self._log(run_id, load_date, start, end, "failed")
