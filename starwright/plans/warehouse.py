@@ -445,7 +445,8 @@ class Warehouse:
         start = midnight(prior[-1] + dt.timedelta(days=1)) if prior else None
         run_id = f"{through.isoformat()}-seed-{uuid.uuid4().hex[:8]}"
         self._log(run_id, through, start, end, "started")
-        lines = staged_lines.select(*ORDER_LINE_COLUMNS).where(F.col("entry_date") < ts_literal(end)).distinct()
+        # copies change neither the first days of an order nor the list of days, so only the fact build drops them
+        lines = staged_lines.select(*ORDER_LINE_COLUMNS).where(F.col("entry_date") < ts_literal(end))
         cached: list = []
 
         def history(snapshots, spec, days, name):
