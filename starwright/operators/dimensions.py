@@ -372,6 +372,7 @@ def dimension_history(
     rows = (
         snapshots.where(F.col(day_col).isin(days))
         .select(F.col(day_col).alias("_day"), *spec.extract_columns)
+        .repartition(key)  # by key from the start, as all later steps need it
         .distinct()
     )
     if cache is not None:

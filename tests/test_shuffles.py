@@ -4,7 +4,9 @@ import datetime as dt
 
 import pytest
 
+from starwright.operators.dimensions import dimension_history
 from starwright.operators.facts import distinct_by_order, product_pairs
+from starwright.plans.sales import PRODUCT
 from tests.conftest import rows_of
 
 
@@ -41,3 +43,11 @@ def test_distinct_lines_join_their_orders_without_another_shuffle(spark, joined_
         joined = distinct_by_order(lines, hot).join(orders, "order_number")
         assert shuffles(joined) == count
         assert sorted(rows_of(joined)) == [(1, 5, 10), (1, 6, 10), (2, 5, 20)]
+
+
+def test_a_history_shuffles_the_extracts_once(spark):
+    days = [dt.date(2024, 1, 1), dt.date(2024, 1, 8)]
+    extracts = spark.createDataFrame([(1, "a", "x", d) for d in days], "product_code long, product_name string, product_category string, snapshot_date date")
+    history = dimension_history(extracts, PRODUCT, days, validate=False)
+    assert shuffles(history) == 1
+    assert history.count() == 1
