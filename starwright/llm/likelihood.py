@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -62,38 +62,41 @@ def words_of(texts: list[str | None]) -> list[list[str]]:
 
 
 class Tokens(dict):
-    """Token of each lower-cased word, filled as words are asked for."""
+    """Token of each lower-cased word, filled as words are asked for.
 
-    def __init__(self, frequent: list[str]):
+    ``after`` is added to the tokens of groups, to tell apart more words than have a token of their own.
+    """
+
+    def __init__(self, frequent: list[str], after: int = 0):
         super().__init__({w: 1 + i for i, w in enumerate(frequent)})
-        self.frequent = frequent
+        self.frequent, self.after = frequent, after
 
     def __reduce__(self):
-        return Tokens, (self.frequent,)
+        return Tokens, (self.frequent, self.after)
 
     def __missing__(self, word: str) -> int:
         if len(self) > REMEMBERED:
             self.clear()
             self.update((w, 1 + i) for i, w in enumerate(self.frequent))
-        self[word] = token = group(word)
+        self[word] = token = self.after + group(word)
         return token
 
     def windows(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Targets, their neighbours, and the number of words of each text."""
-        split = words_of(texts)
-        sizes = np.array(list(map(len, split)), np.int64)
-        return *windows(self.of(chain.from_iterable(split)), sizes), sizes
+        return windows([self.of(words).astype(np.uint16).tobytes() for words in words_of(texts)])
 
     def of(self, words) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint16)
+        return np.fromiter(map(self.__getitem__, words), np.int32)
 
 
-def windows(tokens: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Targets and their neighbours for the tokens of texts of these sizes, one after the other."""
-    at = np.arange(len(tokens)) + SIDE * (1 + np.repeat(np.arange(len(sizes)), sizes))
-    flat = np.zeros(len(tokens) + SIDE * (len(sizes) + 1), np.int64)
-    flat[at] = tokens
-    return flat.take(at), flat.take(at[:, None] + NEAR)
+def windows(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Targets, their neighbours, and the number of words of texts given as the bytes of their tokens."""
+    sizes = np.array(list(map(len, packed)), np.int64) // 2
+    edge = bytes(2 * SIDE)
+    flat = np.frombuffer(edge + edge.join(packed) + edge, np.uint16)
+    words = flat[SIDE : len(flat) - SIDE] != 0
+    near = np.stack([flat[SIDE + k : len(flat) - SIDE + k][words] for k in NEAR], axis=1)
+    return flat[SIDE : len(flat) - SIDE][words], near, sizes
 
 
 class Network:
@@ -108,6 +111,13 @@ class Network:
 
     def __init__(self, parts: list[np.ndarray]):
         self.parts = parts
+        self.rooms: dict[str, np.ndarray] = {}
+
+    def room(self, name: str, *shape: int) -> np.ndarray:
+        """Memory for a result of one batch, used again by the next: new memory costs as much time as the arithmetic."""
+        if name not in self.rooms:
+            self.rooms[name] = np.empty((BATCH, *shape[1:]), np.float32)
+        return self.rooms[name][: shape[0]]
 
     @classmethod
     def new(cls, counts: np.ndarray | None = None, seed: int = 3) -> Network:
@@ -123,12 +133,13 @@ class Network:
     def forward(self, near: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Input, hidden layer, and what speaks for each class and for each place in the class ``kind``."""
         embed, w1, b1, w2, known = self.parts
-        x = embed.take(near, axis=0).reshape(len(near), -1)
-        h = x @ w1
+        n = len(near)
+        x = embed.take(near, axis=0, out=self.room("x", n, 2 * SIDE, WIDTH), mode="clip").reshape(n, -1)
+        h = np.matmul(x, w1, out=self.room("h", n, HIDDEN))
         h += b1
         np.maximum(h, 0, out=h)
-        z = h @ w2
-        z += known.take(kind, axis=0)
+        z = np.matmul(h, w2, out=self.room("z", n, CLASSES + PLACES))
+        z += known.take(kind, axis=0, out=self.room("known", n, CLASSES + PLACES), mode="clip")
         return x, h, z
 
     def log_chances(self, target: np.ndarray, near: np.ndarray) -> np.ndarray:
@@ -145,19 +156,19 @@ class Network:
         """One pass of adaptive gradient steps; ``seen`` sums the squared gradients."""
         w1, w2 = self.parts[1], self.parts[3]
         for i in range(0, len(target), BATCH):
-            n = near[i : i + BATCH]
+            n = near[i : i + BATCH].astype(np.intp)
             kind, place = np.divmod(target[i : i + BATCH], PLACES)
             x, h, z = self.forward(n, kind)
             np.exp(z, out=z)
-            z *= (1 / len(n) / (z @ self.SOFTMAX)) @ self.SOFTMAX.T
+            z *= np.matmul(1 / len(n) / (z @ self.SOFTMAX), self.SOFTMAX.T, out=self.room("known", *z.shape))
             row = np.arange(0, z.size, CLASSES + PLACES)
             for own in (row + kind, row + CLASSES + place):
                 z.reshape(-1)[own] -= 1 / len(n)
-            back = z @ w2.T
+            back = np.matmul(z, w2.T, out=self.room("back", len(n), HIDDEN))
             back *= h > 0
-            cells = (n[:, :, None] * WIDTH + np.arange(WIDTH)).ravel()
-            embed = np.bincount(cells, (back @ w1.T).ravel(), VOCABULARY * WIDTH)
-            slopes = (embed.reshape(VOCABULARY, WIDTH).astype(np.float32), x.T @ back, back.sum(0), h.T @ z)
+            moved = np.matmul(back, w1.T, out=self.room("moved", len(n), 2 * SIDE * WIDTH)).reshape(-1, WIDTH)
+            embed = np.stack([np.bincount(n.ravel(), column, VOCABULARY) for column in moved.T], axis=1)
+            slopes = (embed.astype(np.float32), x.T @ back, back.sum(0), h.T @ z)
             for part, slope, sums in zip(self.parts, slopes, seen, strict=False):
                 sums += slope * slope
                 part -= RATE * slope / np.sqrt(sums)
@@ -234,26 +245,27 @@ def encode(docs: DataFrame, lexicon: Lexicon, text: str = "text") -> DataFrame:
     ``rare`` lists the words whose counts are still to be joined. The other
     columns are kept in ``row``.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((Tokens(lexicon.frequent), lexicon.common, lexicon.totals))
+    # one look-up of a word gives a number, and two arrays tell its token and its log-chance
+    common = list(lexicon.common)
+    token = np.arange(-len(common), VOCABULARY)
+    token[1 : 1 + len(common)] = [1 + i if i < len(lexicon.frequent) else group(w) for i, w in enumerate(common)]
+    chance = -lexicon.totals[np.maximum(token, 0)]
+    chance[1 : 1 + len(common)] += list(lexicon.common.values())
+    shared = docs.sparkSession.sparkContext.broadcast((Tokens(common, len(common)), token.astype(np.uint16), chance))
 
     def compute(texts: list) -> tuple:
-        tokens, common, totals = shared.value
+        numbers, token, chance = shared.value
         split = words_of(texts)
         words = list(chain.from_iterable(split))
         sizes = np.array(list(map(len, split)), np.int64)
         ends = np.cumsum(sizes).tolist()
-        ids = tokens.of(words)
-        rare: list[list[str]] = [[] for _ in split]
-        logs = -totals[ids]
-        # words with a token of their own are all of its group
-        places = np.flatnonzero(ids > FREQUENT)
-        for owner, place in zip(np.searchsorted(ends, places, side="right").tolist(), places.tolist(), strict=True):
-            log = common.get(words[place])
-            if log is None:
-                rare[owner].append(words[place])
-            else:
-                logs[place] += log
-        known = np.bincount(np.repeat(np.arange(len(sizes)), sizes), logs, len(sizes))
+        found = numbers.of(words)
+        ids = token[found]
+        known = np.bincount(np.repeat(np.arange(len(sizes)), sizes), chance[found], len(sizes))
+        places = np.flatnonzero(found > len(numbers.frequent))
+        others = [words[i] for i in places.tolist()]
+        cuts = [0, *np.searchsorted(places, ends).tolist()]
+        rare = [others[a:b] for a, b in pairwise(cuts)]
         packed = [ids[end - size : end].tobytes() for size, end in zip(sizes.tolist(), ends, strict=True)]
         return packed, sizes.tolist(), known.tolist(), rare
 
@@ -264,13 +276,6 @@ def encode(docs: DataFrame, lexicon: Lexicon, text: str = "text") -> DataFrame:
     return stage(map_texts(rows, "text", compute, fields).withColumn("at", F.monotonically_increasing_id()), "tokens")
 
 
-def unpacked(ids: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Targets, their neighbours, and the number of words of each stored text."""
-    packed = ids.to_pylist()
-    sizes = np.array(list(map(len, packed)), np.int64) // 2
-    return *windows(np.frombuffer(b"".join(packed), np.uint16), sizes), sizes
-
-
 def train(encoded: DataFrame, counts: np.ndarray | None = None, rounds: int = 2) -> Network:
     """Train on every token of all texts, ``rounds`` times; without any words the network stays as it began."""
     network = Network.new(counts)
@@ -282,7 +287,7 @@ def train(encoded: DataFrame, counts: np.ndarray | None = None, rounds: int = 2)
             seen = [np.full(p.shape, 1e-6, np.float32) for p in own.parts]
             for batch in batches:
                 for a, b in slices(batch.column(0)):
-                    target, near, _ = unpacked(batch.column(0).slice(a, b - a))
+                    target, near, _ = windows(batch.column(0).slice(a, b - a).to_pylist())
                     own.learn(target, near, seen)
                     words += len(target)
             if words:
@@ -313,12 +318,13 @@ def score(encoded: DataFrame, network: Network, lexicon: Lexicon) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(network.pack())
 
     def compute(ids: pa.Array) -> tuple:
-        target, near, sizes = unpacked(ids)
+        target, near, sizes = windows(ids.to_pylist())
         owner = np.repeat(np.arange(len(sizes)), sizes)
         return (np.bincount(owner, Network.unpack(shared.value).log_chances(target, near), len(sizes)).tolist(),)
 
     rows = map_arrays(encoded.drop("rare"), "ids", compute, [("chance", T.DoubleType())])
-    held = encoded.select("at", F.explode("rare").alias("word")).join(lexicon.rare, "word")
+    # a task's share of the counts is small beside the words that ask for them, so those need not be sorted
+    held = encoded.select("at", F.explode("rare").alias("word")).join(lexicon.rare.hint("shuffle_hash"), "word")
     added = held.groupBy("at").agg(F.sum("log_n").alias("added"))
     total = F.col("chance") + F.col("known") + F.coalesce("added", F.lit(0.0))
     return rows.join(added, "at", "left").select(

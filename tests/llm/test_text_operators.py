@@ -218,6 +218,14 @@ def test_words_of_a_group_have_their_own_chance(spark, monkeypatch):
     assert len(rows) == 18 and got == pytest.approx({w: same + math.log(n / 16) for w, n in words.items()} | {"none": 0})
 
 
+def test_rare_words_are_joined_without_sorting_them(odd_docs, monkeypatch):
+    monkeypatch.setattr(likelihood, "COMMON", 2)
+    lexicon = likelihood.Lexicon(likelihood.count_words(odd_docs))
+    scored = likelihood.score(likelihood.encode(odd_docs, lexicon), likelihood.Network.new(), lexicon)
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin [word" in plan
+
+
 def test_likelihood_of_odd_rows_and_of_no_rows(spark, odd_docs):
     def scored(docs):
         lexicon = likelihood.Lexicon(likelihood.count_words(docs))
