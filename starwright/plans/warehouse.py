@@ -292,7 +292,7 @@ class Warehouse:
         jobs = {
             "customer": lambda: self._stored("customer").write(extract_for_day(customer_snapshots, CUSTOMER, day)),
             "product": lambda: self._stored("product").write(extract_for_day(product_snapshots, PRODUCT, day)),
-            "sales_order": lambda: self.staged_lines.merged(lines.where(entered)),
+            "sales_order": lambda: self.staged_lines.merged(lines, where=entered),
         }
         self.store.state()
         with ThreadPoolExecutor(max_workers=len(jobs)) as pool:

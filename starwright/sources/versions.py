@@ -183,23 +183,32 @@ class StoredTable:
         """Replace the whole table; returns the new version."""
         return self.store.commit({self.name: self.write(rows, self.parts())}, note)
 
-    def added(self, rows: DataFrame) -> Changes:
+    def beside(self, changes: Changes, parts: Iterable) -> Changes:
+        """``changes``, where the rows written for ``parts`` do not replace those stored there, but are added to them."""
+        held = self._held()
+        return changes | {p: "+".join(filter(None, (held.get(p), changes.get(p)))) or None for p in map(str, parts)}
+
+    def added(self, rows: DataFrame, where: Column | None = None) -> Changes:
         """Write the rows that are not stored yet, each once, beside those of their parts, without committing it.
 
+        With ``where``, only rows for which it is true are taken, and compared only with such stored rows.
+
         One shuffle brings equal rows together and the rows of a part into few
         tasks, so it serves the comparison with the stored rows and the writing.
         """
         columns, value, held = self.schema.names, self._value(), self._held()
+        where = F.lit(True) if where is None else where
+        rows = rows.where(where)
         both = rows.select(*columns, F.lit(False).alias("_stored"))
         if held:
-            both = both.unionByName(self.read(_names(rows.select(value))).withColumn("_stored", F.lit(True)))
+            both = both.unionByName(self.read(_names(rows.select(value))).where(where).withColumn("_stored", F.lit(True)))
         place = F.pmod(F.xxhash64(*columns), F.lit(TASKS_A_PART)).cast("int")
         both = both.withColumn("_part", value).withColumn("_place", place).repartition("_part", "_place")
         fresh = both.groupBy("_part", "_place", *columns).agg(F.bool_or("_stored").alias("_stored")).where(~F.col("_stored"))
         new = self.write(fresh, dealt=True)
         if not self.part and self._files([f"written={new[WHOLE]}"]).isEmpty():
             return {}
-        return {p: f"{held[p]}+{w}" if p in held else w for p, w in new.items()}
+        return self.beside(new, new)
 
     def newest(self, changes: Changes) -> DataFrame:
         """The rows that the last write of each changed part holds."""
@@ -213,12 +222,13 @@ class StoredTable:
     def _value(self) -> Column:
         return self.part_of if self.part_of is not None else F.col(self.part) if self.part else F.lit(WHOLE)
 
-    def merged(self, rows: DataFrame, keys: Sequence[str] | None = None) -> Changes:
-        """Write what :meth:`merge` would change, without committing it."""
+    def merged(self, rows: DataFrame, keys: Sequence[str] | None = None, where: Column | None = None) -> Changes:
+        """Write what :meth:`merge` would change, for the rows for which ``where`` is true, without committing it."""
         columns = self.schema.names
         keys = list(keys or columns)
         if keys == columns:
-            return self.gathered(self.added(rows))
+            return self.gathered(self.added(rows, where))
+        rows = rows if where is None else rows.where(where)
         value = self._value()
         rows = rows.select(*columns).distinct()
         if self._held():

@@ -109,3 +109,18 @@ def test_a_table_without_parts_is_replaced_whole(spark):
     assert table.read().count() == 2
     table.replace(frame(spark))
     assert rows_of(table.read()) == []
+
+
+def test_added_rows_are_compared_with_the_stored_ones_of_their_range(spark, table, monkeypatch):
+    table.merge(frame(spark, (1, at(1, 1), 10), (2, at(1, 5), 10)))
+    compared, plain = [], StoredTable.write
+
+    def watched(self, rows, *args, **kwargs):
+        compared.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return plain(self, rows, *args, **kwargs)
+
+    monkeypatch.setattr(StoredTable, "write", watched)
+    rows = frame(spark, (2, at(1, 5), 10), (3, at(1, 6), 10), (4, at(1, 2), 10))
+    table.store.commit({"t": table.merged(rows, where=F.col("at") >= at(1, 4))})
+    assert sorted(r.id for r in table.read().collect()) == [1, 2, 3]
+    assert compared[0].count("2024-01-01 04:00:00") >= 2
