@@ -234,18 +234,24 @@ class Warehouse:
         earlier = F.lag("written").over(Window.partitionBy("part").orderBy("version"))
         log = self.store.log().where("table = 'fact_sales_order' and part is not null").withColumn("earlier", earlier)
         day = F.col("part").cast("date").alias("order_day")
-        changes = stage(log.join(loads, "note").select("note", "load_date", day, "written", "earlier"), "changes")
-        sides = F.array(*(F.struct(F.col(c).alias("written"), F.lit(c == "written").alias("now")) for c in ("written", "earlier")))
-        sides = changes.select("note", "order_day", F.inline(sides)).where("written is not null")
-        rows = self._stored("fact_sales_order").history().withColumn("order_day", F.col("order_date")).join(sides, ["written", "order_day"])
-        copies = rows.groupBy("note", "order_day", *columns).agg(F.count_if("now").alias("now"), F.count_if(~F.col("now")).alias("was"))
-        more = F.col("now") - F.col("was")
-        counted = copies.groupBy("note", "order_day").agg(
-            F.sum("was").alias("rows_before"), F.sum("now").alias("rows_after"),
-            F.sum(F.greatest(more, F.lit(0))).alias("gained"), F.sum(F.greatest(-more, F.lit(0))).alias("lost"),
+        now, was = (F.coalesce(F.split(c, r"\+"), F.array().cast("array<string>")) for c in ("written", "earlier"))
+        changes = stage(log.join(loads, "note").select("note", "load_date", day, now.alias("now"), was.alias("was")), "changes")
+        # rows of a write that a day keeps are neither gained nor lost, so only writes that replace others are compared
+        replaced = (F.size(F.array_except("now", "was")) > 0) & (F.size(F.array_except("was", "now")) > 0)
+        writes = changes.select("note", "order_day", "now", "was", replaced.alias("replaced"), F.explode(F.array_union("now", "was")).alias("written"))
+        writes = writes.select("note", "order_day", "replaced", "written", *(F.array_contains(c, F.col("written")).alias(c) for c in ("now", "was")))
+        rows = self._stored("fact_sales_order").history().withColumn("order_day", F.col("order_date"))
+        sizes = rows.groupBy("written", "order_day").agg(F.count(F.lit(1)).alias("n"))
+        counted = writes.join(sizes, ["written", "order_day"]).groupBy("note", "order_day").agg(
+            F.sum(F.when(F.col("was"), F.col("n"))).alias("rows_before"), F.sum(F.when(F.col("now"), F.col("n"))).alias("rows_after"),
+            F.sum(F.when(F.col("now") & F.col("was"), F.col("n"))).alias("kept"),
         )
-        numbers = [F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("rows_before", "rows_after", "gained", "lost")]
-        return changes.join(counted, ["note", "order_day"], "left").select("load_date", "order_day", *numbers)
+        copies = rows.join(writes.where("replaced and now != was"), ["written", "order_day"]).groupBy("note", "order_day", *columns)
+        both = copies.agg(F.least(F.count_if("now"), F.count_if("was")).alias("n")).groupBy("note", "order_day").agg(F.sum("n").alias("same"))
+        joined = changes.join(counted, ["note", "order_day"], "left").join(both, ["note", "order_day"], "left")
+        before, after, kept, same = (F.coalesce(F.col(c), F.lit(0)) for c in ("rows_before", "rows_after", "kept", "same"))
+        numbers = {"rows_before": before, "rows_after": after, "gained": after - kept - same, "lost": before - kept - same}
+        return joined.select("load_date", "order_day", *(n.cast("long").alias(c) for c, n in numbers.items()))
 
     def pairs(self) -> DataFrame:
         return self._stored("com_sales_order").read()
